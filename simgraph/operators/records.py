@@ -163,7 +163,8 @@ def curation_trace(records: DataFrame, ids: Sequence[str], fields: str | None =
     as ``path, line_no``; they decide last among exact copies.
 
     The result has one row per input row: ``ids``, the record columns with a
-    null entry as '', ``domains`` (valid, distinct, sorted), ``status``,
+    null entry as '', ``first_field`` (the row's first field, null for a blank
+    line), ``domains`` (valid, distinct, sorted), ``status``,
     ``rule`` (null for a kept record), ``bad_characters`` and ``bad_domains``.
     Curation requires sequence and InterPro, keeps one record per entry, then
     validates the sequence and the domains and filters the length.  The dedupe
@@ -173,12 +174,16 @@ def curation_trace(records: DataFrame, ids: Sequence[str], fields: str | None =
     if fields is not None:
         arr = F.col(fields)
         short = F.size(arr) < 6
+        blank = (F.size(arr) == 1) & (F.get(arr, 0) == "")
         rows = records.select(
             *ids, short.alias("_short"),
+            F.when(~blank, F.get(arr, 0)).alias("first_field"),
             *[F.when(~short, F.get(arr, i)).alias(c) for i, c in enumerate(RECORD_COLUMNS)],
         )
     else:
-        rows = records.select(*ids, F.lit(False).alias("_short"), *RECORD_COLUMNS)
+        rows = records.select(
+            *ids, F.lit(False).alias("_short"), F.col("entry").alias("first_field"), *RECORD_COLUMNS
+        )
 
     complete = ~F.col("_short") & is_present("sequence") & is_present("interpro")
     rows = rows.withColumn("_complete", complete)
@@ -205,6 +210,7 @@ def curation_trace(records: DataFrame, ids: Sequence[str], fields: str | None =
         key.alias("entry"),
         *[c for c in RECORD_COLUMNS if c != "entry"],
         F.col("entry").alias("raw_entry"),
+        "first_field",
         domains.alias("domains"),
         status().alias("status"),
         rule.alias("rule"),

@@ -1,0 +1 @@
+"""Plans: the graph presets, end-to-end jobs and ready-made queries over a table folder."""

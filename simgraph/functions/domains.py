@@ -13,7 +13,8 @@ STANDARD_AMINO_ACIDS = "ACDEFGHIKLMNPQRSTVWY"
 # A well-formed InterPro id is 'IPR' followed by ASCII digits.
 VALID_DOMAIN_PATTERN = r"\AIPR[0-9]+\z"
 
-_EMPTY_LIST = F.array().cast("array<string>")
+def _empty_list() -> Column:
+    return F.array().cast("array<string>")
 
 
 def _col(c: Column | str) -> Column:
@@ -37,7 +38,7 @@ def split_domains(text: Column | str, keep_empty: bool = False, separator: str =
     pieces = F.split(text, _regex_quote(separator), -1)
     if not keep_empty:
         pieces = F.array_remove(pieces, "")
-    return F.when(text.isNull(), _EMPTY_LIST).otherwise(pieces)
+    return F.when(text.isNull(), _empty_list()).otherwise(pieces)
 
 
 def domain_set(domains: Column | str) -> Column:
@@ -63,7 +64,7 @@ def bad_sequence_characters(sequence: Column | str) -> Column:
     seq = _col(sequence)
     chars = F.array_remove(F.split(seq, "", -1), "")
     bad = F.filter(chars, lambda ch: ~F.lit(STANDARD_AMINO_ACIDS).contains(ch))
-    return F.when(seq.isNull(), _EMPTY_LIST).otherwise(F.array_sort(F.array_distinct(bad)))
+    return F.when(seq.isNull(), _empty_list()).otherwise(F.array_sort(F.array_distinct(bad)))
 
 
 def bad_domain_tokens(text: Column | str) -> Column:

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from simgraph.functions import domain_set, split_domains
+from simgraph import functions as fn
 from simgraph.operators import graph as g
 from simgraph.operators import records as rec
 from simgraph.operators import similarity as sim
@@ -80,10 +80,10 @@ def scan_json_parts(spark: SparkSession, tables: str) -> DataFrame:
 
 # ---------------------------------------------------------------- record operators
 
-def split_domains_query(spark: SparkSession, tables: str) -> DataFrame:
+def split_domains(spark: SparkSession, tables: str) -> DataFrame:
     """Each record's InterPro text and its list of domain tokens."""
     pe = _entries(spark, tables)
-    return pe.select("entry", "interpro", split_domains("interpro").alias("domains"))
+    return pe.select("entry", "interpro", fn.split_domains("interpro").alias("domains"))
 
 
 def drop_incomplete(spark: SparkSession, tables: str) -> DataFrame:
@@ -204,8 +204,8 @@ def all_pairs(spark: SparkSession, tables: str) -> DataFrame:
 def _link_sets(spark: SparkSession, tables: str) -> DataFrame:
     nodes = _node_rows(spark, tables).select(
         "id",
-        domain_set(split_domains(F.col("domains"), separator="|")).alias("set"),
-        F.size(split_domains(F.col("domains"), separator="|")).alias("size"),
+        fn.domain_set(fn.split_domains(F.col("domains"), separator="|")).alias("set"),
+        F.size(fn.split_domains(F.col("domains"), separator="|")).alias("size"),
     )
     links = _link_rows(spark, tables)
     src = nodes.select(F.col("id").alias("source"), F.col("set").alias("set_s"), F.col("size").alias("size_source"))

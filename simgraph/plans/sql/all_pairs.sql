@@ -1,0 +1,12 @@
+-- Every pair of clustering records with a.entry < b.entry, scored.
+WITH recs AS (
+  SELECT row_number() OVER () AS rid, entry AS id,
+         list_sort(list_distinct(list_filter(string_split(interpro, ';'), lambda x: x <> ''))) AS s
+  FROM protein_entries
+  WHERE entry IS NOT NULL AND interpro IS NOT NULL
+)
+SELECT a.id AS src, b.id AS dst, CAST(len(list_intersect(a.s, b.s)) AS INTEGER) AS intersection_size,
+       CAST(len(a.s) + len(b.s) - len(list_intersect(a.s, b.s)) AS INTEGER) AS union_size,
+       CASE WHEN len(a.s) + len(b.s) = 0 THEN 0.0
+            ELSE len(list_intersect(a.s, b.s))::DOUBLE / (len(a.s) + len(b.s) - len(list_intersect(a.s, b.s))) END AS jaccard
+FROM recs a JOIN recs b ON a.id < b.id

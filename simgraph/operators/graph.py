@@ -150,6 +150,7 @@ def pagerank(
     rounds: int = PAGERANK_ROUNDS,
     reset_probability: float = RESET_PROBABILITY,
     undirected: bool = False,
+    checkpoint_every: int = 3,
 ) -> DataFrame:
     """Fixed-round PageRank, unweighted, repeated edges counted.
 
@@ -158,7 +159,9 @@ def pagerank(
     passes nothing on.  Ranks are finally scaled to sum to the vertex count.
     With ``undirected`` every edge is followed both ways.  The edge table is
     reduced once to ``(src, dst, share)`` and checkpointed hash-partitioned by
-    ``src``, so rounds shuffle only the ranks.  Returns ``id, pagerank``.
+    ``src``, so rounds shuffle only the ranks.  Ranks are checkpointed every
+    ``checkpoint_every`` rounds and after the last, so a lost executor
+    recomputes at most that many rounds.  Returns ``id, pagerank``.
     """
     links = edges.select("src", "dst")
     if undirected:
@@ -172,15 +175,15 @@ def pagerank(
     ids = _checkpoint(vertices.select("id").distinct().repartition("id"))
     ranks = ids.select("id", F.lit(1.0).alias("rank"))
     damping = 1.0 - reset_probability
-    for _ in range(rounds):
+    for done in range(1, rounds + 1):
         sent = shares.join(ranks.withColumnRenamed("id", "src"), "src").groupBy(
             F.col("dst").alias("id")
         ).agg(F.sum(F.col("rank") * F.col("share")).alias("received"))
-        ranks = _checkpoint(
-            ids.join(sent, "id", "left").select(
-                "id", (F.lit(reset_probability) + F.lit(damping) * F.coalesce("received", F.lit(0.0))).alias("rank")
-            )
+        ranks = ids.join(sent, "id", "left").select(
+            "id", (F.lit(reset_probability) + F.lit(damping) * F.coalesce("received", F.lit(0.0))).alias("rank")
         )
+        if done % checkpoint_every == 0 or done == rounds:
+            ranks = _checkpoint(ranks)
     totals = ranks.agg(F.sum("rank").alias("total"), F.count(F.lit(1)).alias("n")).first()
     if not totals["n"]:
         return ranks.select("id", F.col("rank").alias("pagerank"))

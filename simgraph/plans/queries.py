@@ -260,8 +260,11 @@ def best_known_match(spark: SparkSession, tables: str) -> DataFrame:
     pe = _entries(spark, tables)
     best = presets.capped_annotation_edges(pe, k=1)
     known = rec.drop_incomplete(pe, rec.ANNOTATION_REQUIRED).where(rec.status() == rec.KNOWN)
-    ec = known.groupBy(F.col("entry").alias("target")).agg(
-        F.array_sort(F.collect_set("ec_number")).alias("ec_numbers")
+    # Distinct (entry, EC number) pairs first: a map-side combined aggregation, so an
+    # entry repeated in many rows reaches the final grouping as a handful of values.
+    ec = (
+        known.select(F.col("entry").alias("target"), "ec_number").distinct()
+        .groupBy("target").agg(F.array_sort(F.collect_list("ec_number")).alias("ec_numbers"))
     )
     return best.join(ec, "target", "left").select("source", "target", "weight", "ec_numbers")
 

@@ -174,8 +174,18 @@ def merge_node_parts(part_lines: DataFrame, root: str, width: int = 6) -> tuple[
 
 
 def part_lines_in(part_lines: DataFrame, marker: str) -> DataFrame:
-    """Lines of ``part-*`` files under folders named ``marker``; fails if there are none."""
-    parts = ex.part_file_lines(part_lines, marker)
+    """Lines of ``part-*`` files under folders named ``marker``.
+
+    Fails when there is no such folder, or when a folder holds files but no
+    part file (for example only a success marker).  The check is one small
+    aggregation per folder; at most 20 folder names reach the Spark driver.
+    """
+    files = ex.marker_folder_lines(part_lines, marker)
+    per_folder = files.groupBy("folder").agg(F.count_if(F.col("is_part")).alias("part_lines"))
+    bare = per_folder.where(F.col("part_lines") == 0).select("folder").limit(20).collect()
+    if bare:
+        raise NoGoodPartFile(f"no part file in: {', '.join(r['folder'] for r in bare)}")
+    parts = files.where("is_part").drop("is_part")
     if not parts.limit(1).count():
         raise NoGoodPartFile(f"no part file in any {marker} folder")
     return parts

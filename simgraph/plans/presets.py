@@ -77,6 +77,32 @@ def annotation_bucket_edges(records: DataFrame, buckets: int = 100) -> DataFrame
     return sim.bucket_edges(unknown, known, threshold=ANNOTATION_THRESHOLD, buckets=buckets)
 
 
+def ec_votes(records: DataFrame, threshold: float = ANNOTATION_THRESHOLD) -> DataFrame:
+    """EC numbers proposed for each unannotated protein by the annotated proteins it resembles.
+
+    Each Unknown → Known edge above the threshold proposes every EC number of
+    its target: the EC text split at ';', trimmed, empty pieces dropped.  One
+    row per source and EC number: ``votes`` = the number of distinct target
+    ids proposing it and ``best_weight`` = the highest weight among them.
+    Both groupings combine on the map side, so a target repeated in many rows
+    or a source with many links is reduced before it is shuffled.
+    """
+    edges = annotation_edges(records, threshold=threshold)
+    complete = rec.drop_incomplete(records, rec.ANNOTATION_REQUIRED).where(rec.status() == rec.KNOWN)
+    numbers = complete.select(
+        F.col("entry").alias("target"),
+        F.explode(F.split(F.col("ec_number"), ";")).alias("_ec"),
+    ).select("target", F.trim(F.col("_ec")).alias("ec_number")).where(F.col("ec_number") != "").distinct()
+    per_target = (
+        edges.join(numbers, "target")
+        .groupBy("source", "ec_number", "target")
+        .agg(F.max("weight").alias("weight"))
+    )
+    return per_target.groupBy("source", "ec_number").agg(
+        F.count(F.lit(1)).alias("votes"), F.max("weight").alias("best_weight")
+    )
+
+
 # ---------------------------------------------------------------- curated (R)
 
 def curated_edges(curated: DataFrame, threshold: float = CURATED_THRESHOLD,

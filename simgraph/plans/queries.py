@@ -269,6 +269,11 @@ def best_known_match(spark: SparkSession, tables: str) -> DataFrame:
     return best.join(ec, "target", "left").select("source", "target", "weight", "ec_numbers")
 
 
+def ec_votes(spark: SparkSession, tables: str) -> DataFrame:
+    """EC numbers proposed for each unannotated protein by its similar annotated proteins."""
+    return presets.ec_votes(_entries(spark, tables))
+
+
 def edges_symmetric(spark: SparkSession, tables: str) -> DataFrame:
     """Curated records linked both ways above Jaccard 0.5 within a size band, with self-loops."""
     return presets.curated_edges(rec.curate_records(_entries(spark, tables)))

@@ -138,6 +138,12 @@ def test_merge_fails_without_good_files(spark, out_dir):
         jobs.merge_edge_parts(_lines(spark, rows), out_dir)
 
 
+def test_merge_fails_on_folder_without_part_file(spark, out_dir):
+    rows = [("a/nodes_csv/part-00000", 1, "P1,n,g,o,IPR1,Known"), ("b/nodes_csv/_SUCCESS", 1, "")]
+    with pytest.raises(jobs.NoGoodPartFile, match="b/nodes_csv"):
+        jobs.merge_node_parts(_lines(spark, rows), out_dir)
+
+
 def test_read_text_files_numbers_lines(spark, tmp_path):
     (tmp_path / "a.tsv").write_text(HEADER + "\nP1\tN\tn\tg\to\tACD\t\tIPR1;\n")
     lines = tsv.read_text_files(spark, str(tmp_path / "a.tsv")).collect()

@@ -9,6 +9,24 @@ from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
+# Settings the library's plans are designed for.  Adaptive execution picks
+# broadcast joins from measured sizes (a side is broadcast only when its
+# shuffled size is below the threshold), coalesces small shuffle partitions and
+# splits skewed ones, so a hot domain, entry or signature is spread over many
+# tasks.  Size spark.sql.shuffle.partitions to about the largest shuffled
+# input divided by 256 MB; adaptive execution coalesces what is not needed.
+RECOMMENDED_CONF = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
+    # Similarity verification costs far more CPU than its input bytes suggest, so
+    # small inputs should still spread over every core instead of merging into
+    # one partition; large inputs are bounded by the advisory size above.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
+    "spark.sql.files.maxPartitionBytes": "256m",
+}
+
 
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.

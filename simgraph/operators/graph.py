@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from simgraph.session import shared_dir
+from simgraph.session import checkpointed
 
 # PageRank constants: probability of a random jump and the number of rounds.
 RESET_PROBABILITY = 0.15
@@ -22,11 +22,6 @@ PAGERANK_ROUNDS = 10
 MAX_COMPONENT_ROUNDS = 64
 
 
-def _checkpoint(df: DataFrame) -> DataFrame:
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def node_degrees(edges: DataFrame) -> DataFrame:
     """Edges in plus edges out per vertex; a self-loop counts twice, repeats count.
 
@@ -119,9 +114,9 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
     component is a star around its smallest vertex.  Every round is
     checkpointed.  Returns ``id, component``.
     """
-    pairs = _checkpoint(_undirected(edges))
+    pairs = checkpointed(_undirected(edges))
     for _ in range(max_rounds):
-        pairs = _checkpoint(_small_star(_large_star(pairs)))
+        pairs = checkpointed(_small_star(_large_star(pairs)))
         if _unsettled(pairs) == 0:
             break
     else:
@@ -171,8 +166,8 @@ def pagerank(
     shares = counted.join(outdeg, "src").select(
         "src", "dst", (F.col("times") / F.col("outdeg")).alias("share")
     )
-    shares = _checkpoint(shares.repartition("src"))
-    ids = _checkpoint(vertices.select("id").distinct().repartition("id"))
+    shares = checkpointed(shares.repartition("src"))
+    ids = checkpointed(vertices.select("id").distinct().repartition("id"))
     ranks = ids.select("id", F.lit(1.0).alias("rank"))
     damping = 1.0 - reset_probability
     for done in range(1, rounds + 1):
@@ -183,7 +178,7 @@ def pagerank(
             "id", (F.lit(reset_probability) + F.lit(damping) * F.coalesce("received", F.lit(0.0))).alias("rank")
         )
         if done % checkpoint_every == 0 or done == rounds:
-            ranks = _checkpoint(ranks)
+            ranks = checkpointed(ranks)
     totals = ranks.agg(F.sum("rank").alias("total"), F.count(F.lit(1)).alias("n")).first()
     if not totals["n"]:
         return ranks.select("id", F.col("rank").alias("pagerank"))
@@ -208,7 +203,7 @@ def neighbourhood(seeds: DataFrame, vertices: DataFrame, edges: DataFrame, hops:
     for hop in range(1, hops + 1):
         step = frontier.join(both, frontier.id == both.a).select("seed", F.col("b").alias("id")).distinct()
         new = step.join(reached, ["seed", "id"], "left_anti").withColumn("hops", F.lit(hop))
-        new = _checkpoint(new)
+        new = checkpointed(new)
         reached = reached.unionByName(new)
         frontier = new
     return reached

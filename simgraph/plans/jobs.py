@@ -17,7 +17,7 @@ from simgraph.operators import records as rec
 from simgraph.operators import sinks
 from simgraph.operators import stats
 from simgraph.plans import presets
-from simgraph.session import shared_dir
+from simgraph.session import checkpointed
 from simgraph.sources import exports as ex
 from simgraph.sources import tsv
 
@@ -26,11 +26,6 @@ EDGE_SCHEMA = "source string, target string, weight double"
 SYMMETRIC_EDGE_SCHEMA = "src string, dst string, weight double"
 
 
-def _persist(df: DataFrame) -> DataFrame:
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def annotation_graph_job(tsv_lines: DataFrame, root: str, sample_fraction: float = 0.05,
                          sample_seed: int = 42) -> DataFrame:
     """Link unannotated proteins of TSV exports to annotated ones and export the graph.
@@ -42,7 +37,7 @@ def annotation_graph_job(tsv_lines: DataFrame, root: str, sample_fraction: float
     """
     spark = tsv_lines.sparkSession
     root = root.rstrip("/")
-    records = _persist(tsv.parse_records(tsv.scan_tsv_lines(tsv_lines)))
+    records = checkpointed(tsv.parse_records(tsv.scan_tsv_lines(tsv_lines)))
     nodes = presets.annotation_nodes(records)
     edges = presets.capped_annotation_edges(records)
 
@@ -72,7 +67,7 @@ def curated_graph_job(tsv_lines: DataFrame, root: str) -> DataFrame:
     """
     spark = tsv_lines.sparkSession
     root = root.rstrip("/")
-    trace = _persist(rec.curation_trace(tsv.scan_tsv_lines(tsv_lines), ["path", "line_no"], fields="fields"))
+    trace = checkpointed(rec.curation_trace(tsv.scan_tsv_lines(tsv_lines), ["path", "line_no"], fields="fields"))
     curated = trace.where(F.col("rule").isNull()).select(*rec.RECORD_COLUMNS, "domains", "status")
 
     sinks.write_jsonl(curated.select(
@@ -109,10 +104,10 @@ def cluster_analysis_job(records: DataFrame, root: str) -> DataFrame:
     component, pagerank`` for every vertex.
     """
     root = root.rstrip("/")
-    edges = _persist(presets.clustering_edges(records))
-    vertices = _persist(presets.clustering_vertices(records))
+    edges = checkpointed(presets.clustering_edges(records))
+    vertices = checkpointed(presets.clustering_vertices(records))
     degrees = g.node_degrees(edges)
-    components = _persist(g.connected_components(vertices, edges))
+    components = checkpointed(g.connected_components(vertices, edges))
     ranks = g.pagerank(vertices, edges)
 
     sinks.export_result_tables(edges, degrees, components, f"{root}/tables")
@@ -160,7 +155,7 @@ def merge_node_parts(part_lines: DataFrame, root: str, width: int = 6) -> tuple[
     """
     root = root.rstrip("/")
     parts = part_lines_in(part_lines, "nodes_csv")
-    report = _persist(ex.csv_file_report(parts, width))
+    report = checkpointed(ex.csv_file_report(parts, width))
     folders = report.groupBy("folder").agg(F.count_if("good").alias("good_files"))
     empty = folders.where(F.col("good_files") == 0).select("folder").limit(20).collect()
     if empty or not folders.limit(1).count():

@@ -19,7 +19,7 @@ from simgraph.operators import similarity as sim
 from simgraph.operators import sinks
 from simgraph.operators import stats
 from simgraph.plans import jobs, presets
-from simgraph.session import fresh_output_dir, read_table
+from simgraph.session import checkpointed, fresh_output_dir, read_table
 from simgraph.sources import exports as ex
 from simgraph.sources import tsv
 
@@ -386,7 +386,7 @@ def high_degree_subgraph(spark: SparkSession, tables: str) -> DataFrame:
 
 def _clustering_graph(spark: SparkSession, tables: str) -> tuple[DataFrame, DataFrame]:
     pe = _entries(spark, tables)
-    return presets.clustering_vertices(pe), jobs._persist(presets.clustering_edges(pe))
+    return presets.clustering_vertices(pe), checkpointed(presets.clustering_edges(pe))
 
 
 def connected_components(spark: SparkSession, tables: str) -> DataFrame:

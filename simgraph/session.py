@@ -51,6 +51,17 @@ def shared_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` written to the shared folder and read back, with its lineage cut.
+
+    Used for tables that a job reads more than once and for every round of an
+    iterative algorithm: a lost executor then recomputes from the last written
+    table instead of from the start.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def fresh_output_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder below the shared folder for one run's exports."""
     return f"{shared_dir(spark).rstrip('/')}/simgraph-exports/{name}-{uuid.uuid4().hex}"

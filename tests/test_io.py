@@ -150,6 +150,23 @@ def test_read_text_files_numbers_lines(spark, tmp_path):
     assert [(r.line_no, r.line[:2]) for r in lines] == [(1, "En"), (2, "P1")]
 
 
+def test_read_text_files_numbers_lines_across_splits(spark, tmp_path):
+    body = "".join(f"row{i}\tx\r\n" if i % 3 == 0 else f"row{i}\ty\n" for i in range(60000))
+    (tmp_path / "big.tsv").write_text(HEADER + "\n" + body)
+    (tmp_path / "small.tsv").write_text("h\n\nlast")
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "100k")
+    try:
+        lines = tsv.read_text_files(spark, str(tmp_path)).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+    big = sorted((r.line_no, r.line) for r in lines if r.path.endswith("big.tsv"))
+    assert [n for n, _ in big] == list(range(1, 60002))
+    assert big[1] == (2, "row0\tx\r") and big[-1] == (60001, "row59999\ty")
+    small = sorted((r.line_no, r.line) for r in lines if r.path.endswith("small.tsv"))
+    assert small == [(1, "h"), (2, ""), (3, "last")]
+
+
 def test_load_nodes_csv_keeps_empty_pieces(spark):
     rows = spark.createDataFrame([("P", "n", "g", "o", "IPR1||IPR1", "Known"), ("Q", "n", "g", "o", None, None)],
                                  "id string, name string, gene string, organism string, domains string, status string")

@@ -96,12 +96,13 @@ def histogram(values: DataFrame, column: str, bins: int = HISTOGRAM_BINS) -> Dat
     position = F.floor((F.col("x") - lo_c) * F.lit(bins) / span_c)
     binned = data.select(F.least(position, F.lit(bins - 1)).cast("int").alias("bin"))
     counts = binned.groupBy("bin").agg(F.count(F.lit(1)).alias("count"))
-    lo_f, width = float(lo), (float(hi) - float(lo)) / bins
+    # lower = lo + bin * (hi - lo) / bins, in doubles and in this order.
+    lo_f, span_f = float(lo), float(hi) - float(lo)
     edges = spark.range(bins).select(F.col("id").cast("int").alias("bin"))
     return edges.join(F.broadcast(counts), "bin", "left").select(
         "bin",
-        (F.lit(lo_f) + F.col("bin") * F.lit(width)).alias("lower"),
-        (F.lit(lo_f) + (F.col("bin") + 1) * F.lit(width)).alias("upper"),
+        (F.lit(lo_f) + F.col("bin").cast("double") * F.lit(span_f) / F.lit(float(bins))).alias("lower"),
+        (F.lit(lo_f) + (F.col("bin") + 1).cast("double") * F.lit(span_f) / F.lit(float(bins))).alias("upper"),
         F.coalesce("count", F.lit(0)).cast("bigint").alias("count"),
     )
 

@@ -1,4 +1,4 @@
-"""Reference SQL: what a query returns, stated in DuckDB's dialect.
+"""SQL statements of what each ready-made query returns, in DuckDB's dialect.
 
 Each ``sql/<query>.sql`` file reads the tables as views named after them
 (``protein_entries``, ``tsv_lines``, ``node_rows`` ...).  The SQL uses plain
@@ -11,8 +11,8 @@ from __future__ import annotations
 from importlib import resources
 
 
-def reference_sql() -> dict[str, str]:
-    """Query name → SQL text, for every query that has reference SQL."""
+def query_sql() -> dict[str, str]:
+    """Query name → SQL text, for every query that has a SQL statement."""
     folder = resources.files("simgraph.plans").joinpath("sql")
     out = {}
     for item in sorted(folder.iterdir(), key=lambda p: p.name):

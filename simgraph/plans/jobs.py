@@ -104,8 +104,7 @@ def cluster_analysis_job(records: DataFrame, root: str) -> DataFrame:
     component, pagerank`` for every vertex.
     """
     root = root.rstrip("/")
-    edges = checkpointed(presets.clustering_edges(records))
-    vertices = checkpointed(presets.clustering_vertices(records))
+    vertices, edges = presets.clustering_graph(records)
     degrees = g.node_degrees(edges)
     components = checkpointed(g.connected_components(vertices, edges))
     ranks = g.pagerank(vertices, edges)

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from simgraph.functions import domain_set, split_domains
 from simgraph.operators import records as rec
 from simgraph.operators import similarity as sim
+from simgraph.session import checkpointed
 
 # Preset thresholds.
 ANNOTATION_THRESHOLD = 0.7
@@ -40,14 +41,23 @@ def annotation_nodes(records: DataFrame) -> DataFrame:
     return rec.build_nodes(records)
 
 
-def _annotation_sides(records: DataFrame, keep_empty: bool) -> tuple[DataFrame, DataFrame]:
+def _annotation_sides(records: DataFrame, keep_empty: bool,
+                      with_domains: bool = False) -> tuple[DataFrame, DataFrame]:
+    """Unknown and Known sides: ``id, set, status`` (and the split ``domains`` on request).
+
+    The compact node table is written once to the shared folder: the join
+    reads it several times (distinct sets, token frequencies, expansion back
+    to rows), and the record table, with its long sequences, is scanned once.
+    """
     complete = rec.drop_incomplete(records, rec.ANNOTATION_REQUIRED)
-    nodes = complete.select(
+    columns = [
         F.col("entry").alias("id"),
-        split_domains("interpro").alias("domains"),
         domain_set(split_domains("interpro", keep_empty)).alias(sim.SET),
         rec.status().alias("status"),
-    )
+    ]
+    if with_domains:
+        columns.append(split_domains("interpro").alias("domains"))
+    nodes = checkpointed(complete.select(*columns))
     unknown = nodes.where(F.col("status") == rec.UNKNOWN)
     known = nodes.where(F.col("status") == rec.KNOWN)
     return unknown, known
@@ -73,7 +83,7 @@ def capped_annotation_edges(records: DataFrame, k: int = ANNOTATION_EDGES_PER_SO
 
 def annotation_bucket_edges(records: DataFrame, buckets: int = 100) -> DataFrame:
     """Unknown → Known edges above 0.7 found only inside shared hash buckets."""
-    unknown, known = _annotation_sides(records, False)
+    unknown, known = _annotation_sides(records, False, with_domains=True)
     return sim.bucket_edges(unknown, known, threshold=ANNOTATION_THRESHOLD, buckets=buckets)
 
 
@@ -115,11 +125,11 @@ def curated_edges(curated: DataFrame, threshold: float = CURATED_THRESHOLD,
 # ---------------------------------------------------------------- clustering (D)
 
 def clustering_records(records: DataFrame, keep_empty: bool = False) -> DataFrame:
-    """Records with entry and InterPro not null: ``id, set``."""
+    """Records with entry and InterPro not null: ``id, set``, written once to the shared folder."""
     kept = rec.drop_incomplete(records, rec.CLUSTERING_REQUIRED, allow_empty=True)
-    return kept.select(
+    return checkpointed(kept.select(
         F.col("entry").alias("id"), domain_set(split_domains("interpro", keep_empty)).alias(sim.SET)
-    )
+    ))
 
 
 def clustering_vertices(records: DataFrame) -> DataFrame:
@@ -130,7 +140,21 @@ def clustering_vertices(records: DataFrame) -> DataFrame:
 
 def clustering_edges(records: DataFrame, keep_empty: bool = False) -> DataFrame:
     """Each pair of rows once, smaller to larger id, Jaccard >= 0.2 with 2 shared domains."""
+    return _clustering_edges_of(clustering_records(records, keep_empty))
+
+
+def _clustering_edges_of(table: DataFrame) -> DataFrame:
     return sim.ordered_pair_edges(
-        clustering_records(records, keep_empty),
-        threshold=CLUSTERING_THRESHOLD, inclusive=True, min_overlap=CLUSTERING_MIN_OVERLAP,
+        table, threshold=CLUSTERING_THRESHOLD, inclusive=True, min_overlap=CLUSTERING_MIN_OVERLAP,
     )
+
+
+def clustering_graph(records: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Vertices ``id`` and edges ``src, dst, weight`` of the clustering graph.
+
+    Both come from one compact record table, and both are written to the
+    shared folder, since degrees, components and ranks each read them again.
+    """
+    table = clustering_records(records)
+    vertices = checkpointed(table.select("id").distinct())
+    return vertices, checkpointed(_clustering_edges_of(table))

@@ -19,7 +19,7 @@ from simgraph.operators import similarity as sim
 from simgraph.operators import sinks
 from simgraph.operators import stats
 from simgraph.plans import jobs, presets
-from simgraph.session import checkpointed, fresh_output_dir, read_table
+from simgraph.session import fresh_output_dir, read_table
 from simgraph.sources import exports as ex
 from simgraph.sources import tsv
 
@@ -375,8 +375,8 @@ def duplicate_edges(spark: SparkSession, tables: str) -> DataFrame:
 
 def isolated_nodes(spark: SparkSession, tables: str) -> DataFrame:
     """Clustering vertices without edges."""
-    pe = _entries(spark, tables)
-    return g.isolated_nodes(presets.clustering_vertices(pe), presets.clustering_edges(pe))
+    vertices, edges = presets.clustering_graph(_entries(spark, tables))
+    return g.isolated_nodes(vertices, edges)
 
 
 def high_degree_subgraph(spark: SparkSession, tables: str) -> DataFrame:
@@ -385,8 +385,7 @@ def high_degree_subgraph(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def _clustering_graph(spark: SparkSession, tables: str) -> tuple[DataFrame, DataFrame]:
-    pe = _entries(spark, tables)
-    return presets.clustering_vertices(pe), checkpointed(presets.clustering_edges(pe))
+    return presets.clustering_graph(_entries(spark, tables))
 
 
 def connected_components(spark: SparkSession, tables: str) -> DataFrame:

@@ -87,6 +87,18 @@ def annotation_bucket_edges(records: DataFrame, buckets: int = 100) -> DataFrame
     return sim.bucket_edges(unknown, known, threshold=ANNOTATION_THRESHOLD, buckets=buckets)
 
 
+def domain_frequencies(records: DataFrame) -> DataFrame:
+    """Annotation nodes carrying each domain token: ``domain, proteins``.
+
+    Counts node rows whose distinct domain set holds the token, repeats of a
+    node counted.  The most frequent tokens are the hot keys of the similarity
+    join, which is why it orders each set rarest first.
+    """
+    complete = rec.drop_incomplete(records, rec.ANNOTATION_REQUIRED)
+    tokens = complete.select(F.explode(domain_set(split_domains("interpro"))).alias("domain"))
+    return tokens.groupBy("domain").agg(F.count(F.lit(1)).alias("proteins"))
+
+
 def ec_votes(records: DataFrame, threshold: float = ANNOTATION_THRESHOLD) -> DataFrame:
     """EC numbers proposed for each unannotated protein by the annotated proteins it resembles.
 
@@ -118,7 +130,7 @@ def ec_votes(records: DataFrame, threshold: float = ANNOTATION_THRESHOLD) -> Dat
 def curated_edges(curated: DataFrame, threshold: float = CURATED_THRESHOLD,
                   size_tolerance: int | None = CURATED_SIZE_TOLERANCE) -> DataFrame:
     """Symmetric edges with self-loops over curated records (unique entries)."""
-    sets = curated.select(F.col("entry").alias("id"), F.col("domains").alias(sim.SET))
+    sets = checkpointed(curated.select(F.col("entry").alias("id"), F.col("domains").alias(sim.SET)))
     return sim.symmetric_edges(sets, threshold=threshold, size_tolerance=size_tolerance)
 
 

@@ -269,6 +269,11 @@ def best_known_match(spark: SparkSession, tables: str) -> DataFrame:
     return best.join(ec, "target", "left").select("source", "target", "weight", "ec_numbers")
 
 
+def domain_frequencies(spark: SparkSession, tables: str) -> DataFrame:
+    """Number of annotation nodes carrying each domain token."""
+    return presets.domain_frequencies(_entries(spark, tables))
+
+
 def ec_votes(spark: SparkSession, tables: str) -> DataFrame:
     """EC numbers proposed for each unannotated protein by its similar annotated proteins."""
     return presets.ec_votes(_entries(spark, tables))

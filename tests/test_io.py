@@ -45,12 +45,17 @@ def test_scan_tsv_header_quotes_and_nulls(spark):
         ("f", 2, 'P1\tN\t"a\tb ""c"""\t\to\tACD'),
         ("f", 3, ""),
         ("f", 4, HEADER),
+        ("f", 5, 'P2\tN\t"lipid receptor, "isoform" 2\tgene\to'),
+        ("f", 6, 'P3\tN\t"unclosed\tname\tgene'),
     ]
     got = {r.line_no: r for r in tsv.scan_tsv_header(_lines(spark, rows)).collect()}
-    assert set(got) == {2, 4}
+    assert set(got) == {2, 4, 5, 6}
     assert got[2].protein_names == 'a\tb "c"'
     assert got[2].gene_names is None and got[2].interpro is None
     assert got[4].entry == "Entry"
+    # The quoted part ends at its closing quote; the rest up to the tab is kept as written.
+    assert (got[5].protein_names, got[5].gene_names) == ('lipid receptor, isoform" 2', "gene")
+    assert (got[6].protein_names, got[6].gene_names) == ("unclosed\tname\tgene", None)
 
 
 def test_csv_round_trip_keeps_commas_quotes_and_space(spark, out_dir):

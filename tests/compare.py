@@ -27,6 +27,8 @@ def run_sql(con: duckdb.DuckDBPyConnection, sql: str) -> tuple[list[str], list[t
 
 
 def _norm(value, digits: int):
+    if hasattr(value, "asDict"):
+        return _norm(value.asDict(recursive=True), digits)
     if isinstance(value, float):
         if math.isnan(value):
             return "NaN"
@@ -35,9 +37,7 @@ def _norm(value, digits: int):
         return tuple(_norm(v, digits) for v in value)
     if isinstance(value, dict):
         return tuple((k, _norm(v, digits)) for k, v in value.items())
-    if hasattr(value, "asDict"):
-        return _norm(value.asDict(recursive=True), digits)
-    if value == "" :
+    if value == "":
         return None if _EMPTY_AS_NULL[0] else value
     return value
 

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from simgraph.functions import domain_set, split_domains
+from simgraph.operators import graph as g
 from simgraph.operators import records as rec
 from simgraph.operators import similarity as sim
 from simgraph.session import checkpointed
@@ -125,6 +126,53 @@ def ec_votes(records: DataFrame, threshold: float = ANNOTATION_THRESHOLD) -> Dat
     )
 
 
+def annotation_families(records: DataFrame, threshold: float = ANNOTATION_THRESHOLD) -> DataFrame:
+    """Families of the annotation graph: its connected components of two or more proteins.
+
+    Vertices are the distinct node ids, edges the uncapped Unknown → Known
+    edges above the threshold, direction ignored.  One row per component:
+    ``component`` (its smallest id), ``proteins`` (vertices), ``annotated``
+    (vertices with a Known node row), ``edges`` (edge rows), and the EC number
+    carried by most annotated members (``top_ec``, ties by smaller text, null
+    when none) with ``top_ec_proteins``.  Every summary is a map-side combined
+    aggregation; the most common EC number is a ``min`` over
+    ``(-count, ec)`` structs, so no family is ever gathered into one list.
+    """
+    complete = rec.drop_incomplete(records, rec.ANNOTATION_REQUIRED)
+    rows = checkpointed(complete.select(
+        F.col("entry").alias("id"), rec.status().alias("status"), F.col("ec_number")
+    ))
+    vertices = rows.select("id").distinct()
+    edges = checkpointed(annotation_edges(records, threshold=threshold).select(
+        F.col("source").alias("src"), F.col("target").alias("dst")
+    ))
+    components = checkpointed(g.connected_components(vertices, edges))
+    known = rows.where(F.col("status") == rec.KNOWN)
+    annotated = known.select("id").distinct().withColumn("_known", F.lit(1))
+    members = components.join(annotated, "id", "left").groupBy("component").agg(
+        F.count(F.lit(1)).alias("proteins"), F.count("_known").alias("annotated")
+    )
+    edge_counts = edges.join(components.withColumnRenamed("id", "src"), "src").groupBy("component").agg(
+        F.count(F.lit(1)).alias("edges")
+    )
+    numbers = known.select(
+        "id", F.explode(F.split(F.col("ec_number"), ";")).alias("_ec")
+    ).select("id", F.trim(F.col("_ec")).alias("ec")).where(F.col("ec") != "").distinct()
+    ec_counts = numbers.join(components, "id").groupBy("component", "ec").agg(F.count(F.lit(1)).alias("n"))
+    top = ec_counts.groupBy("component").agg(F.min(F.struct((-F.col("n")).alias("neg"), "ec")).alias("_top"))
+    return (
+        members.where(F.col("proteins") >= 2)
+        .join(edge_counts, "component", "left")
+        .join(top, "component", "left")
+        .select(
+            "component", "proteins", "annotated",
+            F.coalesce("edges", F.lit(0)).cast("bigint").alias("edges"),
+            F.col("_top.ec").alias("top_ec"),
+            (-F.col("_top.neg")).cast("bigint").alias("top_ec_proteins"),
+        )
+    )
+
+
 # ---------------------------------------------------------------- curated (R)
 
 def curated_edges(curated: DataFrame, threshold: float = CURATED_THRESHOLD,

@@ -269,6 +269,11 @@ def best_known_match(spark: SparkSession, tables: str) -> DataFrame:
     return best.join(ec, "target", "left").select("source", "target", "weight", "ec_numbers")
 
 
+def annotation_families(spark: SparkSession, tables: str) -> DataFrame:
+    """Connected families of the annotation graph with their annotated share and most common EC number."""
+    return presets.annotation_families(_entries(spark, tables))
+
+
 def domain_frequencies(spark: SparkSession, tables: str) -> DataFrame:
     """Number of annotation nodes carrying each domain token."""
     return presets.domain_frequencies(_entries(spark, tables))

@@ -33,15 +33,26 @@ def organism_counts(nodes: DataFrame) -> DataFrame:
 
 
 def sequence_length_stats(records: DataFrame) -> DataFrame:
-    """Count, mean, population standard deviation, max and min of sequence length."""
+    """Count, mean, population standard deviation, max and min of sequence length.
+
+    The deviation is ``sqrt((n * sum(x^2) - sum(x)^2) / n^2)`` with the sums
+    and the numerator in exact 38-digit integers, so it does not depend on
+    how rows are split between tasks.
+    """
     length = F.length("sequence")
-    return records.agg(
+    exact = length.cast("decimal(38,0)")
+    totals = records.agg(
         F.count(F.lit(1)).alias("records"),
         F.avg(length).alias("mean"),
-        F.stddev_pop(length).alias("stddev"),
+        F.sum(exact).alias("_s"),
+        F.sum(exact * exact).alias("_q"),
         F.max(length).alias("max_length"),
         F.min(length).alias("min_length"),
     )
+    n = F.col("records").cast("decimal(38,0)")
+    spread = (n * F.col("_q") - F.col("_s") * F.col("_s")).cast("double")
+    stddev = F.sqrt(F.try_divide(spread, (n * n).cast("double")))
+    return totals.select("records", "mean", stddev.alias("stddev"), "max_length", "min_length")
 
 
 def edge_weight_stats(edges: DataFrame) -> DataFrame:

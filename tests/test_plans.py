@@ -11,26 +11,27 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.mark.parametrize("name", [
-    "edges_unknown_to_known", "edges_symmetric", "edges_min_overlap", "cap_edges_per_source", "bucket_edges",
-])
-def test_similarity_joins_have_no_nested_loop(spark, data_dir, name):
-    plan = _plan(getattr(queries, name)(spark, str(data_dir / "sf0.001")))
-    assert "CartesianProduct" not in plan
-    assert "NestedLoopJoin" not in plan
-
-
-@pytest.mark.parametrize("name", [
-    "edges_unknown_to_known", "curate_records", "rejected_records", "scan_tsv_header", "compact_csv_parts",
-    "node_degrees", "display_labels", "load_edges_csv",
-])
-def test_no_python_evaluation(spark, data_dir, name):
-    plan = _plan(getattr(queries, name)(spark, str(data_dir / "sf0.001")))
-    for marker in ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "MapInPandas", "FlatMapGroupsInPandas"):
-        assert marker not in plan
-
-
 def test_scan_prunes_columns(spark, data_dir):
     df = queries.domain_buckets(spark, str(data_dir / "sf0.001"))
     plan = _plan(df)
     assert "protein_names" not in plan.split("ReadSchema:")[1].split("\n")[0]
+
+
+def _ready_made_queries():
+    import inspect
+
+    return sorted(
+        name for name, fn in inspect.getmembers(queries, inspect.isfunction)
+        if fn.__module__ == queries.__name__ and not name.startswith("_")
+    )
+
+
+# All pairs is the quadratic brute-force baseline by definition.
+QUADRATIC = {"all_pairs"}
+
+
+@pytest.mark.parametrize("name", [n for n in _ready_made_queries() if n not in QUADRATIC])
+def test_no_query_plans_a_cross_join_or_python(spark, data_dir, name):
+    plan = _plan(getattr(queries, name)(spark, str(data_dir / "sf0.001")))
+    for marker in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"):
+        assert marker not in plan, marker

@@ -100,3 +100,31 @@ def test_jaccard_of_two_empty_sets_is_zero(spark):
     pairs = spark.createDataFrame([([], []), (["a"], ["a", "b"])], "x array<string>, y array<string>")
     got = [(r.intersection_size, r.union_size, r.jaccard) for r in sim.jaccard_scores(pairs, "x", "y").collect()]
     assert got == [(0, 0, 0.0), (1, 2, 0.5)]
+
+
+def test_hot_signature_and_hot_token_keep_every_edge(spark):
+    # A third of the rows share one domain set, and one token is in every set.
+    rows = [(f"h{i:03d}", ["IPR0", "IPR1", "IPR2"]) for i in range(120)]
+    rows += [(f"r{i:03d}", ["IPR0", f"IPR{10 + i % 40}", f"IPR{60 + i % 7}"]) for i in range(240)]
+    table = _table(spark, rows)
+    got = Counter((r.src, r.dst) for r in sim.ordered_pair_edges(table, threshold=0.2, min_overlap=2).collect())
+    want = Counter()
+    for ia, a in rows:
+        for ib, b in rows:
+            if ia < ib:
+                i, u = _score(a, b)
+                if _passes(i, u, 0.2, True, 2):
+                    want[(ia, ib)] += 1
+    assert got == want
+    assert sum(1 for a, b in got if a.startswith("h") and b.startswith("h")) == 120 * 119 // 2
+
+
+def test_capped_join_keeps_k_per_source_inside_a_hot_family(spark):
+    family = [(f"k{i:03d}", ["IPR1", "IPR2", "IPR3"]) for i in range(200)]
+    sources = [(f"u{i}", ["IPR1", "IPR2", "IPR3"]) for i in range(3)] + [("u9", ["IPR7"])]
+    capped = sim.capped_bipartite_edges(_table(spark, sources), _table(spark, family), threshold=0.7, k=5)
+    got = {}
+    for r in capped.collect():
+        got.setdefault(r.source, []).append(r.target)
+    assert sorted(got) == ["u0", "u1", "u2"]
+    assert all(sorted(v) == [f"k{i:03d}" for i in range(5)] for v in got.values())

@@ -20,7 +20,8 @@ Vernica, Carey and Li, SIGMOD 2010):
 Thresholds, prefix lengths and size bounds are computed in exact decimal
 arithmetic; the weight is one double division of two integers.  Results are
 then expanded from signatures back to records, where repeated records repeat
-edges.
+edges; a signature held by many records is expanded cell by cell
+(:func:`expand_pairs`), so no task emits more than a bounded number of edges.
 """
 
 from __future__ import annotations
@@ -139,6 +140,77 @@ def _distinct_sets(rows: DataFrame) -> DataFrame:
     return rows.select(SET).distinct()
 
 
+# Rows per salt group when a domain set held by many rows is joined back to
+# its rows: a set pair whose sides hold m_a and m_b rows is cut into cells of
+# at most this many rows per side, so one task emits at most its square.
+EXPANSION_GROUP_ROWS = 2048
+
+
+def _groups(rows: DataFrame, set_col: str, group_rows: int) -> DataFrame:
+    counts = rows.groupBy(set_col).agg(F.count(F.lit(1)).alias("_m"))
+    return counts.select(set_col, F.greatest(F.ceil(F.col("_m") / F.lit(group_rows)), F.lit(1)).cast("int").alias("_g"))
+
+
+def expand_pairs(pairs: DataFrame, left: DataFrame, right: DataFrame, group_rows: int | None = None) -> DataFrame:
+    """Join set pairs back to the rows holding each set.
+
+    ``pairs`` holds distinct ``set_a, set_b`` and any payload, ``left`` holds
+    ``set_a`` and ``right`` holds ``set_b`` plus their row columns.  Returns one
+    row per pair, left row of ``set_a`` and right row of ``set_b``.
+
+    The output of a pair is the product of its row counts, which can dwarf its
+    input when a set is held by many rows (a family of identical records), and
+    adaptive execution sizes tasks by input bytes only.  One small aggregation
+    (a single number reaches the Spark driver) finds the largest family; when
+    none holds more than ``group_rows`` rows the pairs take two plain joins.
+    Otherwise pairs whose sets are small still do, and the others are cut
+    into a grid: each side's rows get a salt, deterministic for
+    a deterministic input, the pair is repeated for every cell of salts, and
+    the rows meet cell by cell, so one task emits at most ``group_rows``
+    squared rows however large the family.
+    """
+    group_rows = group_rows or EXPANSION_GROUP_ROWS
+    ga = _groups(left, "set_a", group_rows).withColumnRenamed("_g", "_ga")
+    gb = _groups(right, "set_b", group_rows).withColumnRenamed("_g", "_gb")
+    # One small aggregation decides whether any set needs the grid at all.
+    widest = ga.select(F.max("_ga").alias("g")).unionByName(gb.select(F.max("_gb").alias("g"))).agg(
+        F.max("g").alias("g")
+    ).first()["g"]
+    if widest is None or widest <= 1:
+        return pairs.join(left, "set_a").join(right, "set_b")
+    sized = pairs.join(ga, "set_a").join(gb, "set_b")
+    small = (F.col("_ga") == 1) & (F.col("_gb") == 1)
+
+    plain = sized.where(small).drop("_ga", "_gb").join(left, "set_a").join(right, "set_b")
+
+    cells = (
+        sized.where(~small)
+        .withColumn("_sa", F.explode(F.sequence(F.lit(0), F.col("_ga") - 1)))
+        .withColumn("_sb", F.explode(F.sequence(F.lit(0), F.col("_gb") - 1)))
+        .drop("_ga", "_gb")
+    )
+    salted_a = (
+        left.withColumn("_row", F.monotonically_increasing_id())
+        .join(ga.where(F.col("_ga") > 1), "set_a")
+        .select(*left.columns, F.pmod(F.col("_row"), F.col("_ga")).cast("int").alias("_sa"))
+    )
+    salted_b = (
+        right.withColumn("_row", F.monotonically_increasing_id())
+        .join(gb.where(F.col("_gb") > 1), "set_b")
+        .select(*right.columns, F.pmod(F.col("_row"), F.col("_gb")).cast("int").alias("_sb"))
+    )
+    # A side of one group has the single salt 0 and needs no numbering.
+    whole_a = left.join(ga.where(F.col("_ga") == 1), "set_a").drop("_ga").withColumn("_sa", F.lit(0))
+    whole_b = right.join(gb.where(F.col("_gb") == 1), "set_b").drop("_gb").withColumn("_sb", F.lit(0))
+    rows_a = salted_a.unionByName(whole_a)
+    rows_b = salted_b.unionByName(whole_b)
+    cell_key = ["set_a", "set_b", "_sa", "_sb"]
+    with_a = cells.join(rows_a, ["set_a", "_sa"])
+    with_b = cells.select(*cell_key).join(rows_b, ["set_b", "_sb"])
+    gridded = with_a.join(with_b, cell_key).drop("_sa", "_sb")
+    return plain.unionByName(gridded)
+
+
 def bipartite_edges(
     sources: DataFrame, targets: DataFrame, *, threshold: float, inclusive: bool = False, min_overlap: int = 1
 ) -> DataFrame:
@@ -153,7 +225,7 @@ def bipartite_edges(
     )
     src = sources.select(F.col("id").alias("source"), F.col(SET).alias("set_a"))
     dst = targets.select(F.col("id").alias("target"), F.col(SET).alias("set_b"))
-    return pairs.join(src, "set_a").join(dst, "set_b").select("source", "target", "weight")
+    return expand_pairs(pairs, src, dst).select("source", "target", "weight")
 
 
 def capped_bipartite_edges(
@@ -204,7 +276,7 @@ def ordered_pair_edges(
     b = records.select(F.col("id").alias("id_b"), F.col(SET).alias("set_b"))
     ia, ib = F.col("id_a"), F.col("id_b")
     same = F.col("set_a") == F.col("set_b")
-    expanded = pairs.join(a, "set_a").join(b, "set_b").where((~same & (ia != ib)) | (same & (ia < ib)))
+    expanded = expand_pairs(pairs, a, b).where((~same & (ia != ib)) | (same & (ia < ib)))
     return expanded.select(F.least(ia, ib).alias("src"), F.greatest(ia, ib).alias("dst"), "weight")
 
 
@@ -229,7 +301,7 @@ def symmetric_edges(
     b = records.select(F.col("id").alias("id_b"), F.col(SET).alias("set_b"))
     ia, ib = F.col("id_a"), F.col("id_b")
     same = F.col("set_a") == F.col("set_b")
-    expanded = pairs.join(a, "set_a").join(b, "set_b").where(~same | (ia != ib))
+    expanded = expand_pairs(pairs, a, b).where(~same | (ia != ib))
     directions = F.when(
         same, F.array(F.struct(ia.alias("src"), ib.alias("dst")))
     ).otherwise(
@@ -283,5 +355,5 @@ def bucket_edges(
                          domain_bucket(F.col("domains"), buckets).alias("bucket_a"))
     dst = targets.select(F.col("id").alias("target"), F.col(SET).alias("set_b"),
                          domain_bucket(F.col("domains"), buckets).alias("bucket_b"))
-    expanded = pairs.join(src, "set_a").join(dst, "set_b")
+    expanded = expand_pairs(pairs, src, dst)
     return expanded.where(F.col("bucket_a") == F.col("bucket_b")).select("source", "target", "weight")

@@ -102,8 +102,10 @@ def test_jaccard_of_two_empty_sets_is_zero(spark):
     assert got == [(0, 0, 0.0), (1, 2, 0.5)]
 
 
-def test_hot_signature_and_hot_token_keep_every_edge(spark):
-    # A third of the rows share one domain set, and one token is in every set.
+def test_hot_signature_and_hot_token_keep_every_edge(spark, monkeypatch):
+    # A third of the rows share one domain set, and one token is in every set;
+    # cells of 16 rows split the family of 120 into an 8 x 8 grid.
+    monkeypatch.setattr(sim, "EXPANSION_GROUP_ROWS", 16)
     rows = [(f"h{i:03d}", ["IPR0", "IPR1", "IPR2"]) for i in range(120)]
     rows += [(f"r{i:03d}", ["IPR0", f"IPR{10 + i % 40}", f"IPR{60 + i % 7}"]) for i in range(240)]
     table = _table(spark, rows)
@@ -128,3 +130,31 @@ def test_capped_join_keeps_k_per_source_inside_a_hot_family(spark):
         got.setdefault(r.source, []).append(r.target)
     assert sorted(got) == ["u0", "u1", "u2"]
     assert all(sorted(v) == [f"k{i:03d}" for i in range(5)] for v in got.values())
+
+
+@SETTINGS
+@given(rows=rows_strategy, right=rows_strategy, t=st.sampled_from([0.2, 0.5, 0.7]))
+def test_grid_expansion_equals_brute_force(spark, monkeypatch, rows, right, t):
+    # Cells of two rows per side force every repeated set through the salted grid.
+    monkeypatch.setattr(sim, "EXPANSION_GROUP_ROWS", 2)
+    rows = rows + [("h", ["IPR1", "IPR2"])] * 5
+    right = right + [("k", ["IPR1", "IPR2"])] * 3
+    got = Counter((r.src, r.dst, round(r.weight, 12)) for r in
+                  sim.ordered_pair_edges(_table(spark, rows), threshold=t, min_overlap=1).collect())
+    want = Counter()
+    for ia, a in rows:
+        for ib, b in rows:
+            if ia < ib:
+                i, u = _score(a, b)
+                if _passes(i, u, t, True, 1):
+                    want[(ia, ib, round(i / u, 12))] += 1
+    assert got == want
+    got_b = Counter((r.source, r.target, round(r.weight, 12)) for r in
+                    sim.bipartite_edges(_table(spark, rows), _table(spark, right), threshold=t).collect())
+    want_b = Counter()
+    for ia, a in rows:
+        for ib, b in right:
+            i, u = _score(a, b)
+            if _passes(i, u, t, False, 1):
+                want_b[(ia, ib, round(i / u, 12))] += 1
+    assert got_b == want_b

@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from simgraph.operators.similarity import expand_pairs
 from simgraph.session import checkpointed
 
 # PageRank constants: probability of a random jump and the number of rounds.
@@ -213,12 +214,16 @@ def resolve_edge_endpoints(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     """Match both ends of each edge to node rows; dangling edges drop, repeated ids multiply.
 
     ``edges`` has ``source, target`` and ``nodes`` has ``id`` plus any
-    columns; node columns come back prefixed ``source_`` and ``target_``.
+    columns; node columns come back prefixed ``source_`` and ``target_``, after
+    the edge's own columns.
     """
     extra = [c for c in nodes.columns if c != "id"]
-    src = nodes.select(F.col("id").alias("source"), *[F.col(c).alias(f"source_{c}") for c in extra])
-    dst = nodes.select(F.col("id").alias("target"), *[F.col(c).alias(f"target_{c}") for c in extra])
-    return edges.join(src, "source").join(dst, "target")
+    src = nodes.select(F.col("id").alias("set_a"), *[F.col(c).alias(f"source_{c}") for c in extra])
+    dst = nodes.select(F.col("id").alias("set_b"), *[F.col(c).alias(f"target_{c}") for c in extra])
+    keyed = edges.withColumn("set_a", F.col("source")).withColumn("set_b", F.col("target"))
+    # An id repeated in many node rows multiplies every edge that names it; the
+    # expansion splits such ids into cells so no task emits an unbounded share.
+    return expand_pairs(keyed, src, dst).drop("set_a", "set_b")
 
 
 def nodes_by_edge_attribute(

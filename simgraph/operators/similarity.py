@@ -154,9 +154,10 @@ def _groups(rows: DataFrame, set_col: str, group_rows: int) -> DataFrame:
 def expand_pairs(pairs: DataFrame, left: DataFrame, right: DataFrame, group_rows: int | None = None) -> DataFrame:
     """Join set pairs back to the rows holding each set.
 
-    ``pairs`` holds distinct ``set_a, set_b`` and any payload, ``left`` holds
-    ``set_a`` and ``right`` holds ``set_b`` plus their row columns.  Returns one
-    row per pair, left row of ``set_a`` and right row of ``set_b``.
+    ``pairs`` holds ``set_a, set_b`` (any key type) and any payload, ``left``
+    holds ``set_a`` and ``right`` holds ``set_b`` plus their row columns.
+    Returns one row per pair row, left row of ``set_a`` and right row of
+    ``set_b``; a null key matches nothing.
 
     The output of a pair is the product of its row counts, which can dwarf its
     input when a set is held by many rows (a family of identical records), and
@@ -206,7 +207,8 @@ def expand_pairs(pairs: DataFrame, left: DataFrame, right: DataFrame, group_rows
     rows_b = salted_b.unionByName(whole_b)
     cell_key = ["set_a", "set_b", "_sa", "_sb"]
     with_a = cells.join(rows_a, ["set_a", "_sa"])
-    with_b = cells.select(*cell_key).join(rows_b, ["set_b", "_sb"])
+    # Distinct cells, so a pair given twice is expanded twice, not four times.
+    with_b = cells.select(*cell_key).distinct().join(rows_b, ["set_b", "_sb"])
     gridded = with_a.join(with_b, cell_key).drop("_sa", "_sb")
     return plain.unionByName(gridded)
 

@@ -131,10 +131,7 @@ def graph_import_job(node_rows: DataFrame, link_rows: DataFrame, root: str) -> D
     """
     root = root.rstrip("/")
     links = ex.load_edges_csv(link_rows)
-    ids = node_rows.select("id")
-    resolved = links.join(ids.withColumnRenamed("id", "source"), "source").join(
-        ids.withColumnRenamed("id", "target"), "target"
-    )
+    resolved = g.resolve_edge_endpoints(links, node_rows.select("id"))
     relationships = sinks.property_graph_relationships(resolved)
     sinks.export_property_graph(sinks.property_graph_nodes(node_rows), relationships, root)
     return relationships.select("source", "target", "weight", "type")

@@ -207,10 +207,12 @@ def _link_sets(spark: SparkSession, tables: str) -> DataFrame:
         fn.domain_set(fn.split_domains(F.col("domains"), separator="|")).alias("set"),
         F.size(fn.split_domains(F.col("domains"), separator="|")).alias("size"),
     )
-    links = _link_rows(spark, tables)
-    src = nodes.select(F.col("id").alias("source"), F.col("set").alias("set_s"), F.col("size").alias("size_source"))
-    dst = nodes.select(F.col("id").alias("target"), F.col("set").alias("set_t"), F.col("size").alias("size_target"))
-    return links.join(src, "source").join(dst, "target")
+    resolved = g.resolve_edge_endpoints(_link_rows(spark, tables), nodes)
+    return resolved.select(
+        "source", "target",
+        F.col("source_set").alias("set_s"), F.col("source_size").alias("size_source"),
+        F.col("target_set").alias("set_t"), F.col("target_size").alias("size_target"),
+    )
 
 
 def jaccard_scores(spark: SparkSession, tables: str) -> DataFrame:

@@ -127,3 +127,22 @@ def test_induced_subgraph_keeps_both_ends(spark):
     got = {(r.source, r.target) for r in g.induced_subgraph(e, kept, "source", "target").collect()}
     assert got == {("a", "b"), ("d", "a")}
     assert e.where(F.col("weight") > 2).count() == 0
+
+
+def test_resolve_endpoints_multiplies_repeated_ids_through_the_grid(spark, monkeypatch):
+    from simgraph.operators import similarity as sim
+
+    monkeypatch.setattr(sim, "EXPANSION_GROUP_ROWS", 2)
+    nodes = spark.createDataFrame(
+        [("a", "Known")] * 5 + [("b", "Unknown")] * 3 + [("c", "Known"), (None, "Known")], "id string, status string"
+    )
+    edges = spark.createDataFrame(
+        [("a", "b", "1.0"), ("a", "b", "1.0"), ("b", "c", "0.5"), ("a", "x", "0.7"), (None, "a", "0.9")],
+        "source string, target string, weight string",
+    )
+    got = g.resolve_edge_endpoints(edges, nodes)
+    assert got.columns == ["source", "target", "weight", "source_status", "target_status"]
+    counts = {}
+    for r in got.collect():
+        counts[(r.source, r.target)] = counts.get((r.source, r.target), 0) + 1
+    assert counts == {("a", "b"): 2 * 5 * 3, ("b", "c"): 3}

@@ -26,6 +26,8 @@ edges; a signature held by many records is expanded cell by cell
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
@@ -264,22 +266,30 @@ def top_k(edges: DataFrame, key: str, k: int) -> DataFrame:
 
 
 def ordered_pair_edges(
-    records: DataFrame, *, threshold: float, inclusive: bool = True, min_overlap: int = 2
+    records: DataFrame, *, threshold: float, inclusive: bool = True, min_overlap: int = 2,
+    carry: Sequence[str] = (),
 ) -> DataFrame:
     """Each pair of record rows with different ids once, from smaller to larger id.
 
     ``records`` holds ``id`` and ``set``.  Rows with equal ids never pair and
-    repeated ids repeat edges.  Returns ``src, dst, weight``.
+    repeated ids repeat edges.  Returns ``src, dst, weight``, plus each
+    ``carry`` column of the two rows as ``src_<c>`` and ``dst_<c>``.
     """
     pairs = signature_pairs(
         _distinct_sets(records), threshold=threshold, inclusive=inclusive, min_overlap=min_overlap
     )
-    a = records.select(F.col("id").alias("id_a"), F.col(SET).alias("set_a"))
-    b = records.select(F.col("id").alias("id_b"), F.col(SET).alias("set_b"))
+    carry = list(carry)
+    a = records.select(F.col("id").alias("id_a"), F.col(SET).alias("set_a"), *[F.col(c).alias(f"_a_{c}") for c in carry])
+    b = records.select(F.col("id").alias("id_b"), F.col(SET).alias("set_b"), *[F.col(c).alias(f"_b_{c}") for c in carry])
     ia, ib = F.col("id_a"), F.col("id_b")
     same = F.col("set_a") == F.col("set_b")
     expanded = expand_pairs(pairs, a, b).where((~same & (ia != ib)) | (same & (ia < ib)))
-    return expanded.select(F.least(ia, ib).alias("src"), F.greatest(ia, ib).alias("dst"), "weight")
+    a_first = ia < ib
+    carried = []
+    for c in carry:
+        ca, cb = F.col(f"_a_{c}"), F.col(f"_b_{c}")
+        carried += [F.when(a_first, ca).otherwise(cb).alias(f"src_{c}"), F.when(a_first, cb).otherwise(ca).alias(f"dst_{c}")]
+    return expanded.select(F.least(ia, ib).alias("src"), F.greatest(ia, ib).alias("dst"), "weight", *carried)
 
 
 def symmetric_edges(

@@ -209,6 +209,31 @@ def _clustering_edges_of(table: DataFrame) -> DataFrame:
     )
 
 
+def organism_links(records: DataFrame) -> DataFrame:
+    """Clustering edges counted per pair of organisms: ``organism_1, organism_2, edges``.
+
+    Each edge joins two record rows; their organism texts (a missing one is
+    '') form an unordered pair, written with ``organism_1 <= organism_2`` in
+    code-point order.  Shows which species share domain architectures.  The
+    count combines on the map side, so a dominant organism pair is reduced
+    before it is shuffled.
+    """
+    kept = rec.drop_incomplete(records, rec.CLUSTERING_REQUIRED, allow_empty=True)
+    table = checkpointed(kept.select(
+        F.col("entry").alias("id"),
+        domain_set(split_domains("interpro")).alias(sim.SET),
+        F.coalesce(F.col("organism"), F.lit("")).alias("organism"),
+    ))
+    edges = sim.ordered_pair_edges(
+        table, threshold=CLUSTERING_THRESHOLD, inclusive=True, min_overlap=CLUSTERING_MIN_OVERLAP,
+        carry=["organism"],
+    )
+    a, b = F.col("src_organism"), F.col("dst_organism")
+    return edges.groupBy(F.least(a, b).alias("organism_1"), F.greatest(a, b).alias("organism_2")).agg(
+        F.count(F.lit(1)).alias("edges")
+    )
+
+
 def clustering_graph(records: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Vertices ``id`` and edges ``src, dst, weight`` of the clustering graph.
 

@@ -271,6 +271,11 @@ def best_known_match(spark: SparkSession, tables: str) -> DataFrame:
     return best.join(ec, "target", "left").select("source", "target", "weight", "ec_numbers")
 
 
+def organism_links(spark: SparkSession, tables: str) -> DataFrame:
+    """Clustering edges counted per unordered pair of organisms."""
+    return presets.organism_links(_entries(spark, tables))
+
+
 def annotation_families(spark: SparkSession, tables: str) -> DataFrame:
     """Connected families of the annotation graph with their annotated share and most common EC number."""
     return presets.annotation_families(_entries(spark, tables))

@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from simgraph.functions import domain_set, split_domains
+from simgraph.functions import domain_set, sampled, split_domains
 from simgraph.operators import graph as g
 from simgraph.operators import records as rec
 from simgraph.operators import similarity as sim
@@ -88,6 +88,69 @@ def annotation_bucket_edges(records: DataFrame, buckets: int = 100) -> DataFrame
     return sim.bucket_edges(unknown, known, threshold=ANNOTATION_THRESHOLD, buckets=buckets)
 
 
+# Held-out share and seed of the EC-transfer check.
+HOLDOUT_FRACTION = 0.1
+HOLDOUT_SEED = 7
+
+
+def _ec_numbers(rows: DataFrame) -> DataFrame:
+    """Distinct ``(id, ec)``: each EC text split at ';', trimmed, empty pieces dropped."""
+    return (
+        rows.select("id", F.explode(F.split(F.col("ec_number"), ";")).alias("_ec"))
+        .select("id", F.trim(F.col("_ec")).alias("ec"))
+        .where(F.col("ec") != "")
+        .distinct()
+    )
+
+
+def ec_transfer_accuracy(records: DataFrame, threshold: float = ANNOTATION_THRESHOLD,
+                         fraction: float = HOLDOUT_FRACTION, seed: int = HOLDOUT_SEED) -> DataFrame:
+    """Held-out accuracy of annotation transfer by domain similarity.
+
+    Annotated proteins whose id passes a reproducible sample (``h32(seed, id)
+    < fraction * 2**32``) are held out; the others are the reference.  Each
+    held-out node row links to reference node rows whose domain sets score
+    above the threshold, and every distinct reference id votes for its EC
+    numbers.  A held-out protein's prediction is its most voted EC number,
+    ties by smaller text.  One row: ``held_out`` proteins, ``predicted`` (with
+    at least one vote), ``correct`` (prediction among the protein's own EC
+    numbers) and ``accuracy = correct / predicted``.
+    """
+    complete = rec.drop_incomplete(records, rec.ANNOTATION_REQUIRED).where(rec.status() == rec.KNOWN)
+    known = checkpointed(complete.select(
+        F.col("entry").alias("id"),
+        domain_set(split_domains("interpro")).alias(sim.SET),
+        "ec_number",
+        sampled(F.col("entry"), fraction, seed).alias("held"),
+    ))
+    held, reference = known.where("held"), known.where(~F.col("held"))
+    edges = sim.bipartite_edges(held, reference, threshold=threshold)
+    proposals = _ec_numbers(reference).withColumnRenamed("id", "target")
+    votes = (
+        edges.select("source", "target").distinct()
+        .join(proposals, "target")
+        .groupBy("source", "ec").agg(F.count(F.lit(1)).alias("votes"))
+    )
+    best = votes.groupBy("source").agg(F.min(F.struct((-F.col("votes")).alias("neg"), "ec")).alias("_top"))
+    truth = _ec_numbers(held).select(F.col("id").alias("source"), F.col("ec").alias("_ec"), F.lit(True).alias("_hit"))
+    judged = best.join(truth, (best.source == truth.source) & (F.col("_top.ec") == F.col("_ec")), "left").select(
+        best.source, F.col("_hit").isNotNull().alias("hit")
+    )
+    # One aggregation over both tallies, tagged by kind.
+    tagged = held.select("id").distinct().select(F.lit(True).alias("_held"), F.lit(False).alias("hit")).unionByName(
+        judged.select(F.lit(False).alias("_held"), "hit")
+    )
+    totals = tagged.agg(
+        F.count_if("_held").cast("bigint").alias("held_out"),
+        F.count_if(~F.col("_held")).cast("bigint").alias("predicted"),
+        F.count_if(~F.col("_held") & F.col("hit")).cast("bigint").alias("correct"),
+    )
+    return totals.select(
+        "held_out", "predicted", "correct",
+        F.try_divide(F.col("correct").cast("double"), F.col("predicted").cast("double")).alias("accuracy"),
+    )
+
+
 def domain_frequencies(records: DataFrame) -> DataFrame:
     """Annotation nodes carrying each domain token: ``domain, proteins``.
 

@@ -271,6 +271,11 @@ def best_known_match(spark: SparkSession, tables: str) -> DataFrame:
     return best.join(ec, "target", "left").select("source", "target", "weight", "ec_numbers")
 
 
+def ec_transfer_accuracy(spark: SparkSession, tables: str) -> DataFrame:
+    """Held-out accuracy of EC-number transfer between proteins of similar domain sets."""
+    return presets.ec_transfer_accuracy(_entries(spark, tables))
+
+
 def organism_links(spark: SparkSession, tables: str) -> DataFrame:
     """Clustering edges counted per unordered pair of organisms."""
     return presets.organism_links(_entries(spark, tables))

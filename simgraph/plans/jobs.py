@@ -85,9 +85,14 @@ def curated_graph_job(tsv_lines: DataFrame, root: str) -> DataFrame:
     sinks.write_jsonl(rec.sample_records(curated), f"{root}/sample")
 
     edges_path = f"{root}/edges"
-    first_pass = presets.curated_edges(curated, presets.CURATED_FIRST_PASS_THRESHOLD)
+    first_pass = checkpointed(presets.curated_edges(curated, presets.CURATED_FIRST_PASS_THRESHOLD))
     sinks.write_jsonl(first_pass, edges_path)
-    sinks.write_jsonl(presets.curated_edges(curated), edges_path)
+    # Links above 0.5 are the links above 0.3 that also pass 0.5 (same size band,
+    # self-loops at 1.0), so the second pass filters the first instead of joining
+    # again.  Weights are i/u of small integers, far from 0.5 in double precision
+    # unless exactly 0.5, which stays out as required.
+    second_pass = first_pass.where(F.col("weight") > F.lit(presets.CURATED_THRESHOLD))
+    sinks.write_jsonl(second_pass, edges_path)
     edges = sinks.read_jsonl(spark, edges_path, SYMMETRIC_EDGE_SCHEMA)
 
     sinks.write_jsonl(stats.top_out_degree(g.out_degrees(edges)), f"{root}/top_out_degree")

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import heapq
 import re
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -24,8 +25,9 @@ from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StructField, S
 from simgraph.llm.tables import slices
 
 SPACE = "▁"
-#: Words whose segmentations a Python process keeps.
-KEPT_WORDS = 300_000
+#: Words whose segmentations a Python process keeps, from one task to the next.
+KEPT_WORDS = 500_000
+_KNOWN: dict[tuple[str, int], dict[str, tuple[bytes, float, float]]] = {}
 #: Ways to cut a text into parts, the finest first; one serves if no piece crosses its cuts.
 PART_PATTERNS = (r" *[A-Za-zÀ-ɏ]+| *[^A-Za-zÀ-ɏ \n]+| *\n| +", r" *[^ \n]+| *\n| +", r"(?s).+")
 
@@ -37,8 +39,9 @@ ALTERNATIVE = StructType([StructField("score", DoubleType()), StructField("chang
 class Vocabulary:
     """Pieces with their log-probabilities, and the ids that stand for single bytes."""
 
-    pieces: dict[str, tuple[float, tuple[int, ...]]]
-    longest: int
+    name: str
+    #: Score and id of every piece; of what only begins one, None.
+    pieces: dict[str, tuple[float, tuple[int, ...]] | None]
     bytes_first: int
     byte_score: float
     surface: list[bytes] = field(repr=False)
@@ -69,8 +72,9 @@ class Vocabulary:
         for value, i in enumerate(octets):
             surface[i] = bytes([value])
         pattern = next(p for p in PART_PATTERNS if all(len(re.findall(p, t)) == 1 for t in texts))
-        pieces = {t: (float(s), (i,)) for t, i, s in zip(texts, plain, scores, strict=True)}
-        return cls(pieces, max(map(len, texts)), octets[0], float(scores.min()) - 10, surface, pattern)
+        pieces = dict.fromkeys(t[:n] for t in texts for n in range(1, len(t)))
+        pieces |= {t: (float(s), (i,)) for t, i, s in zip(texts, plain, scores, strict=True)}
+        return cls(model_file, pieces, octets[0], float(scores.min()) - 10, surface, pattern)
 
     def decode(self, ids: Iterator[int]) -> str:
         """The text whose segmentation ``ids`` is; bytes that form no character become U+FFFD."""
@@ -83,18 +87,21 @@ def best_segmentations(vocabulary: Vocabulary, text: str, n: int) -> list[tuple[
     A character that is no piece becomes its UTF-8 bytes.  Of equal scores the
     one found first by the search comes first, which is the same on every run.
     """
-    piece = vocabulary.pieces.get
+    pieces = vocabulary.pieces
     size = len(text)
     ahead = [0.0] + [-np.inf] * size
     into: list[list[tuple[float, int, tuple[int, ...]]]] = [[] for _ in range(size + 1)]
     for i in range(size):
         here = ahead[i]
-        for j in range(i + 1, min(i + vocabulary.longest, size) + 1):
-            if found := piece(text[i:j]):
+        for j in range(i + 1, size + 1):
+            part = text[i:j]
+            if part not in pieces:
+                break
+            if found := pieces[part]:
                 into[j].append((found[0], i, found[1]))
                 if here + found[0] > ahead[j]:
                     ahead[j] = here + found[0]
-        if not piece(text[i]):
+        if not pieces.get(text[i]):
             octets = tuple(vocabulary.bytes_first + b for b in text[i].encode())
             score = vocabulary.byte_score * len(octets)
             into[i + 1].append((score, i, octets))
@@ -128,12 +135,12 @@ class Encoder:
     def __init__(self, vocabulary: Vocabulary, n: int):
         self.vocabulary, self.n = vocabulary, n
         self.parts = re.compile(vocabulary.part_pattern).findall
-        self.known: dict[str, tuple[bytes, float, float]] = {}
+        self.known = _KNOWN.setdefault((vocabulary.name, n), {})
 
     def _part(self, part: str) -> tuple[bytes, float, float]:
         """Ids as 32-bit numbers, score, and how much the second best segmentation loses."""
         found = best_segmentations(self.vocabulary, part, min(self.n, 2))
-        entry = np.array(found[0][1], np.int32).tobytes(), found[0][0], found[0][0] - found[1][0] if len(found) > 1 else np.inf
+        entry = array("i", found[0][1]).tobytes(), found[0][0], found[0][0] - found[1][0] if len(found) > 1 else np.inf
         if len(part) <= 40:
             if len(self.known) >= KEPT_WORDS:
                 self.known.clear()

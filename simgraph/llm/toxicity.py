@@ -82,38 +82,53 @@ def fit(texts: list[bytes], toxic: np.ndarray, rounds: int = 200, min_docs: int
     """
     if not len(texts) or toxic.min() == toxic.max():
         return SentenceModel({}, 5.0 if len(texts) and toxic.min() else -15.0)
-    bags = [[s.split() for s in sentences(text)] for text in texts]
+    # Words become numbers at once: as strings they would take many times the memory of the texts.
+    place: dict[bytes, int] = {}
+    lengths, numbers, doc = [], [], []
+    for i, text in enumerate(texts):
+        parts = [s.split() for s in sentences(text)]
+        numbers.append(np.array([place.setdefault(w, len(place)) for s in parts for w in s], np.int32))
+        lengths += map(len, parts)
+        doc += [i] * len(parts)
+    doc, words = np.array(doc), np.concatenate(numbers)
+    sentence = np.repeat(np.arange(len(lengths)), lengths)
+    in_toxic = toxic[doc[sentence]]
+    uses = [np.bincount(words[in_toxic == y], minlength=len(place)) for y in (False, True)]
+
     clean_uses, toxic_uses, reach = Counter(), Counter(), Counter()
-    for uses, wanted in ((clean_uses, False), (toxic_uses, True)):
-        by_word = Counter(chain.from_iterable(s for bag, y in zip(bags, toxic, strict=True) if bool(y) is wanted for s in bag))
-        for word, times in by_word.items():
-            for mark in marks(word):
-                uses[mark] += times
-    for bag, y in zip(bags, toxic, strict=True):
-        if y:
-            reach.update(set(chain.from_iterable(map(marks, set(chain.from_iterable(bag))))))
-    ratio = (sum(clean_uses.values()) + 1) / (sum(toxic_uses.values()) + 1)
+    vocabulary = list(place)
+    for word, bad in zip(vocabulary, uses[1], strict=True):
+        for mark in marks(word) if bad else ():
+            toxic_uses[mark] += int(bad)
+    for word, clean in zip(vocabulary, uses[0], strict=True):
+        for mark in marks(word) if clean else ():
+            if mark in toxic_uses:
+                clean_uses[mark] += int(clean)
+    for row in np.flatnonzero(toxic):
+        reach.update({m for w in np.unique(numbers[row]) for m in marks(vocabulary[w])})
+    ratio = (uses[0].sum() + 1) / (uses[1].sum() + 1)
     lift = {m: toxic_uses[m] / (clean_uses[m] + 1) * ratio for m, n in reach.items() if n >= min_docs}
     lift = {m: x for m, x in lift.items() if x >= 4}
-    place = {m: i for i, m in enumerate(lift)}
-    of_word = {w: [place[m] for m in marks(w) if m in place] for w in set(chain.from_iterable(chain.from_iterable(bags)))}
-    found = [list(chain.from_iterable(map(of_word.__getitem__, s))) for bag in bags for s in bag]
-    words = np.fromiter(chain.from_iterable(found), np.int64)
-    sentence = np.repeat(np.arange(len(found)), [len(s) for s in found])
-    doc = np.repeat(np.arange(len(bags)), [len(bag) for bag in bags])
+    order = {m: i for i, m in enumerate(lift)}
+    of_word = [[order[m] for m in marks(w) if m in order] for w in vocabulary]
+    counts = np.array([len(m) for m in of_word])
+    telling = counts[words] > 0
+    words, sentence = words[telling], sentence[telling]
+    sentence = np.repeat(sentence, counts[words])
+    words = np.fromiter(chain.from_iterable(of_word[w] for w in words), np.int64)
 
     theta = np.append(np.log(np.fromiter(lift.values(), float)) / 4, -8.0)  # the last one is the bias
     first, second = np.zeros_like(theta), np.zeros_like(theta)
     for step in range(1, rounds + 1):
-        odds = np.clip(np.bincount(sentence, theta[words], len(found)) + theta[-1], -30, 30)
-        clean = np.bincount(doc, np.logaddexp(0, odds), len(bags))  # minus the log probability that no sentence offends
+        odds = np.clip(np.bincount(sentence, theta[words], len(doc)) + theta[-1], -30, 30)
+        clean = np.bincount(doc, np.logaddexp(0, odds), len(texts))  # minus the log probability that no sentence offends
         slope = np.where(toxic, -1 / np.expm1(np.maximum(clean, 1e-9)), 1.0)
         back = slope[doc] / (1 + np.exp(-odds))
-        grad = np.append(np.bincount(words, back[sentence], len(place)), back.sum()) / len(bags) + 1e-5 * theta
+        grad = np.append(np.bincount(words, back[sentence], len(order)), back.sum()) / len(texts) + 1e-5 * theta
         first += 0.1 * (grad - first)
         second += 0.01 * (grad**2 - second)
         theta -= 0.05 * first / (1 - 0.9**step) / (np.sqrt(second / (1 - 0.99**step)) + 1e-6)
-    return SentenceModel({m: float(theta[i]) for m, i in place.items()}, float(theta[-1]))
+    return SentenceModel({m: float(theta[i]) for m, i in order.items()}, float(theta[-1]))
 
 
 def train(docs: DataFrame, labels: DataFrame, usable: Column, limit: int = TRAINING_DOCS) -> SentenceModel:

@@ -19,8 +19,6 @@ from simgraph.session import checkpointed
 # PageRank constants: probability of a random jump and the number of rounds.
 RESET_PROBABILITY = 0.15
 PAGERANK_ROUNDS = 10
-# Large-star / small-star rounds allowed before giving up.
-MAX_COMPONENT_ROUNDS = 64
 
 
 def node_degrees(edges: DataFrame) -> DataFrame:
@@ -106,7 +104,7 @@ def _unsettled(pairs: DataFrame) -> int:
     return per_vertex.where(bad).count()
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = MAX_COMPONENT_ROUNDS) -> DataFrame:
+def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """Label every vertex with the smallest id of its connected component.
 
     Direction is ignored and an isolated vertex is its own component.  Runs
@@ -116,12 +114,8 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
     checkpointed.  Returns ``id, component``.
     """
     pairs = checkpointed(_undirected(edges))
-    for _ in range(max_rounds):
+    while _unsettled(pairs):
         pairs = checkpointed(_small_star(_large_star(pairs)))
-        if _unsettled(pairs) == 0:
-            break
-    else:
-        raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
     parents = pairs.select(F.col("hi").alias("id"), F.col("lo").alias("component"))
     return vertices.select("id").distinct().join(parents, "id", "left").select(
         "id", F.coalesce("component", "id").alias("component")
@@ -154,8 +148,8 @@ def pagerank(
     sum over u -> v of r(u) / outdeg(u)``, and a vertex without out-edges
     passes nothing on.  Ranks are finally scaled to sum to the vertex count.
     With ``undirected`` every edge is followed both ways.  The edge table is
-    reduced once to ``(src, dst, share)`` and checkpointed hash-partitioned by
-    ``src``, so rounds shuffle only the ranks.  Ranks are checkpointed every
+    reduced once to ``(src, dst, share)`` and checkpointed.  Every round joins it
+    with the ranks; adaptive execution splits the edges of a hub.  Ranks are checkpointed every
     ``checkpoint_every`` rounds and after the last, so a lost executor
     recomputes at most that many rounds.  Returns ``id, pagerank``.
     """
@@ -167,7 +161,7 @@ def pagerank(
     shares = counted.join(outdeg, "src").select(
         "src", "dst", (F.col("times") / F.col("outdeg")).alias("share")
     )
-    shares = checkpointed(shares.repartition("src"))
+    shares = checkpointed(shares)
     ids = checkpointed(vertices.select("id").distinct().repartition("id"))
     ranks = ids.select("id", F.lit(1.0).alias("rank"))
     damping = 1.0 - reset_probability
@@ -195,7 +189,7 @@ def neighbourhood(seeds: DataFrame, vertices: DataFrame, edges: DataFrame, hops:
     seed.  A seed that is not a vertex gives no rows.
     """
     links = edges.select(F.col("src").alias("a"), F.col("dst").alias("b"))
-    both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
+    both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
     start = seeds.select(F.col("id").alias("seed")).distinct().join(
         vertices.select(F.col("id").alias("seed")).distinct(), "seed"
     )

@@ -163,11 +163,9 @@ def expand_pairs(pairs: DataFrame, left: DataFrame, right: DataFrame, group_rows
 
     The output of a pair is the product of its row counts, which can dwarf its
     input when a set is held by many rows (a family of identical records), and
-    adaptive execution sizes tasks by input bytes only.  One small aggregation
-    (a single number reaches the Spark driver) finds the largest family; when
-    none holds more than ``group_rows`` rows the pairs take two plain joins.
-    Otherwise pairs whose sets are small still do, and the others are cut
-    into a grid: each side's rows get a salt, deterministic for
+    adaptive execution sizes tasks by input bytes only.  Pairs whose sets are
+    held by at most ``group_rows`` rows take two plain joins; the others are cut
+    into a grid in the same plan: each side's rows get a salt, deterministic for
     a deterministic input, the pair is repeated for every cell of salts, and
     the rows meet cell by cell, so one task emits at most ``group_rows``
     squared rows however large the family.
@@ -175,12 +173,6 @@ def expand_pairs(pairs: DataFrame, left: DataFrame, right: DataFrame, group_rows
     group_rows = group_rows or EXPANSION_GROUP_ROWS
     ga = _groups(left, "set_a", group_rows).withColumnRenamed("_g", "_ga")
     gb = _groups(right, "set_b", group_rows).withColumnRenamed("_g", "_gb")
-    # One small aggregation decides whether any set needs the grid at all.
-    widest = ga.select(F.max("_ga").alias("g")).unionByName(gb.select(F.max("_gb").alias("g"))).agg(
-        F.max("g").alias("g")
-    ).first()["g"]
-    if widest is None or widest <= 1:
-        return pairs.join(left, "set_a").join(right, "set_b")
     sized = pairs.join(ga, "set_a").join(gb, "set_b")
     small = (F.col("_ga") == 1) & (F.col("_gb") == 1)
 
@@ -247,6 +239,9 @@ def capped_bipartite_edges(
         _distinct_sets(sources), _distinct_sets(targets), threshold=threshold, inclusive=inclusive
     )
     dst = targets.select(F.col("id").alias("target"), F.col(SET).alias("set_b"))
+    # All rows of a target set score alike, so only its k smallest ids can be among the best.
+    smallest = Window.partitionBy("set_b").orderBy("target")
+    dst = dst.withColumn("_rank", F.row_number().over(smallest)).where(F.col("_rank") <= k).drop("_rank")
     per_set = pairs.join(dst, "set_b").select("set_a", "target", "weight")
     per_set = top_k(per_set, "set_a", k)
     src = sources.select(F.col("id").alias("source"), F.col(SET).alias("set_a"))

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
 from simgraph.functions import sampled
+from simgraph.session import checkpointed
 
 HISTOGRAM_BINS = 50
 TOP_K = 10
@@ -86,6 +87,7 @@ def histogram(values: DataFrame, column: str, bins: int = HISTOGRAM_BINS) -> Dat
     ones with count 0; with no values there are no rows.
     """
     data = values.select(F.col(column).alias("x")).where(F.col("x").isNotNull())
+    data = checkpointed(data.groupBy("x").agg(F.count(F.lit(1)).alias("times")))
     bounds = data.agg(F.min("x").alias("lo"), F.max("x").alias("hi")).first()
     spark = values.sparkSession
     if bounds is None or bounds["lo"] is None:
@@ -105,8 +107,8 @@ def histogram(values: DataFrame, column: str, bins: int = HISTOGRAM_BINS) -> Dat
             lo, hi = lo - Decimal("0.5"), hi + Decimal("0.5")
         lo_c, span_c = F.lit(lo), F.lit(hi - lo)
     position = F.floor((F.col("x") - lo_c) * F.lit(bins) / span_c)
-    binned = data.select(F.least(position, F.lit(bins - 1)).cast("int").alias("bin"))
-    counts = binned.groupBy("bin").agg(F.count(F.lit(1)).alias("count"))
+    binned = data.select(F.least(position, F.lit(bins - 1)).cast("int").alias("bin"), "times")
+    counts = binned.groupBy("bin").agg(F.sum("times").alias("count"))
     # lower = lo + bin * (hi - lo) / bins, in doubles and in this order.
     lo_f, span_f = float(lo), float(hi) - float(lo)
     edges = spark.range(bins).select(F.col("id").cast("int").alias("bin"))

@@ -206,9 +206,10 @@ def merge_edge_parts(part_lines: DataFrame, root: str) -> tuple[DataFrame, DataF
 
 
 def read_json_arrays(spark: SparkSession, path: str) -> DataFrame:
-    """Read JSON array documents written by :func:`merge_edge_parts` back as records."""
-    schema = "path string, line_no bigint, source string, target string, weight double"
-    return spark.read.schema(schema + ", folder string").option("multiLine", "true").json(path)
+    """Read JSON array documents written by :func:`merge_edge_parts` back as records, line by line."""
+    lines = spark.read.text(path)
+    record = F.from_json(F.regexp_replace("value", r"\A[\[,]|\](?=\z)", ""), "source string, target string, weight double")
+    return lines.select(record.alias("r"), "folder").select("r.*", "folder")
 
 
 def part_merge_job(part_lines: DataFrame, root: str) -> DataFrame:

@@ -19,7 +19,7 @@ from simgraph.operators import similarity as sim
 from simgraph.operators import sinks
 from simgraph.operators import stats
 from simgraph.plans import jobs, presets
-from simgraph.session import fresh_output_dir, read_table
+from simgraph.session import checkpointed, fresh_output_dir, read_table
 from simgraph.sources import exports as ex
 from simgraph.sources import tsv
 
@@ -74,7 +74,8 @@ def load_edges_csv(spark: SparkSession, tables: str) -> DataFrame:
 def scan_json_parts(spark: SparkSession, tables: str) -> DataFrame:
     """Edge records of the JSON-line part files; malformed lines are set aside."""
     parts = jobs.part_lines_in(_part_lines(spark, tables), "edges_json")
-    records, _ = ex.parse_json_parts(parts)
+    records, quarantine = ex.parse_json_parts(parts)
+    quarantine.write.parquet(fresh_output_dir(spark, "malformed_lines"))
     return records
 
 
@@ -168,15 +169,18 @@ def sample_records(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def graph_tables(spark: SparkSession, tables: str) -> DataFrame:
-    """Nodes shaped as vertices with an attribute struct."""
+    """Nodes shaped as vertices with an attribute struct; the edge table is written beside them."""
     pe = _entries(spark, tables)
-    vertices, _ = rec.graph_tables(rec.build_nodes(pe), presets.annotation_edges(pe))
+    vertices, links = rec.graph_tables(rec.build_nodes(pe), presets.annotation_edges(pe))
+    links.write.parquet(fresh_output_dir(spark, "graph_edges"))
     return vertices
 
 
 def display_labels(spark: SparkSession, tables: str) -> DataFrame:
-    """Display label and hover title of every node."""
-    return rec.display_labels(rec.build_nodes(_entries(spark, tables)))
+    """Display label and hover title of every node; the capped edges' labels are written beside them."""
+    pe = _entries(spark, tables)
+    rec.edge_labels(presets.capped_annotation_edges(pe)).write.parquet(fresh_output_dir(spark, "edge_labels"))
+    return rec.display_labels(rec.build_nodes(pe))
 
 
 def nodes_by_attribute(spark: SparkSession, tables: str) -> DataFrame:
@@ -196,11 +200,6 @@ def preview_rows(spark: SparkSession, tables: str) -> DataFrame:
 
 # ---------------------------------------------------------------- similarity joins
 
-def all_pairs(spark: SparkSession, tables: str) -> DataFrame:
-    """Every pair of clustering records scored: the brute-force baseline."""
-    return sim.all_pairs(presets.clustering_records(_entries(spark, tables)))
-
-
 def _link_sets(spark: SparkSession, tables: str) -> DataFrame:
     nodes = _node_rows(spark, tables).select(
         "id",
@@ -402,8 +401,11 @@ def isolated_nodes(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def high_degree_subgraph(spark: SparkSession, tables: str) -> DataFrame:
-    """Clustering edges between vertices of degree above 10."""
-    return g.high_degree_subgraph(presets.clustering_edges(_entries(spark, tables)))
+    """Clustering edges between vertices of degree above 10, which are written with their degrees."""
+    edges = checkpointed(presets.clustering_edges(_entries(spark, tables)))
+    kept = checkpointed(g.high_degree_vertices(edges))
+    kept.write.parquet(fresh_output_dir(spark, "high_degree_vertices"))
+    return g.induced_subgraph(edges, kept)
 
 
 def _clustering_graph(spark: SparkSession, tables: str) -> tuple[DataFrame, DataFrame]:
@@ -442,10 +444,11 @@ def neighbourhood(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def sampled_subgraph(spark: SparkSession, tables: str) -> DataFrame:
-    """Capped annotation edges whose two ends are in the 5% node sample."""
+    """Capped annotation edges whose two ends are in the 5% node sample, which is written with its labels."""
     pe = _entries(spark, tables)
     nodes = rec.build_nodes(pe)
     sample = rec.sample_records(nodes, "id")
+    rec.display_labels(sample).write.parquet(fresh_output_dir(spark, "sampled_nodes"))
     return g.induced_subgraph(presets.capped_annotation_edges(pe), sample, "source", "target")
 
 

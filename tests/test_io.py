@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import json
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -135,6 +138,26 @@ def test_compact_parts_skips_bad_files(spark, out_dir):
     assert [(r.source, r.target) for r in back] == [("P1", "P2")]
 
 
+def test_json_parts_take_whole_objects_only(spark):
+    lines = ['{"source": "a", "target": "b", "weight": "0.5"}', ' {"source": "a", "weight": 1} ', '{"source": "a"} x', '{"source": "a"},{"source": "b"}', "[1]", "", "null"]
+    records, quarantine = ex.parse_json_parts(_lines(spark, [("p", i, line) for i, line in enumerate(lines)]))
+    assert sorted((r.line_no, r.source, r.target, r.weight) for r in records.collect()) == [(0, "a", "b", 0.5), (1, "a", None, 1.0)]
+    assert sorted(r.line_no for r in quarantine.collect()) == [2, 3, 4, 5, 6]
+
+
+def test_json_array_of_one_folder_is_one_document(spark, out_dir):
+    rows = spark.range(3000).selectExpr("'f' AS folder", "id AS line_no", "concat('s', id) AS source")
+    # So small a folder would otherwise be merged into one task.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        sinks.export_json_array(rows, f"{out_dir}/arrays", "folder", ["line_no"])
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    files = sorted(Path(f"{out_dir}/arrays/folder=f").glob("part-*.txt"))
+    document = json.loads("".join(f.read_text() for f in files))
+    assert len(files) > 1 and document == [{"source": f"s{i}"} for i in range(3000)]
+
+
 def test_merge_fails_without_good_files(spark, out_dir):
     rows = [("y/nodes_csv/part-00000", 1, "P4,n,o,IPR1,Known")]
     with pytest.raises(jobs.NoGoodPartFile):
@@ -152,7 +175,7 @@ def test_merge_fails_on_folder_without_part_file(spark, out_dir):
 def test_read_text_files_numbers_lines(spark, tmp_path):
     (tmp_path / "a.tsv").write_text(HEADER + "\nP1\tN\tn\tg\to\tACD\t\tIPR1;\n")
     lines = tsv.read_text_files(spark, str(tmp_path / "a.tsv")).collect()
-    assert [(r.line_no, r.line[:2]) for r in lines] == [(1, "En"), (2, "P1")]
+    assert sorted((r.line_no, r.line[:2]) for r in lines) == [(1, "En"), (2, "P1")]
 
 
 def test_read_text_files_numbers_lines_across_splits(spark, tmp_path):

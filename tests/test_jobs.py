@@ -5,6 +5,7 @@ from __future__ import annotations
 from pathlib import Path
 
 import pytest
+from hand_rows import HAND_ROWS
 
 from simgraph.plans import jobs
 
@@ -25,8 +26,6 @@ def _count_json(spark, path):
 
 
 def test_annotation_job_writes_and_replaces(spark, tmp_path: Path):
-    from conftest import HAND_ROWS
-
     lines = _export(spark, HAND_ROWS)
     root = str(tmp_path / "annotation")
     first = {(r.source, r.target, r.weight) for r in jobs.annotation_graph_job(lines, root).collect()}
@@ -41,8 +40,6 @@ def test_annotation_job_writes_and_replaces(spark, tmp_path: Path):
 
 
 def test_curated_job_profiles_and_replaces_first_pass(spark, tmp_path: Path):
-    from conftest import HAND_ROWS
-
     root = str(tmp_path / "curated")
     edges = jobs.curated_graph_job(_export(spark, HAND_ROWS), root)
     assert edges.count() == 14

@@ -35,10 +35,9 @@ def out_degrees(edges: DataFrame) -> DataFrame:
     return edges.groupBy(F.col("src").alias("id")).agg(F.count(F.lit(1)).alias("out_degree"))
 
 
-def isolated_nodes(vertices: DataFrame, edges: DataFrame) -> DataFrame:
-    """Vertices that are neither source nor destination of any edge."""
-    ends = edges.select(F.explode(F.array("src", "dst")).alias("id"))
-    return vertices.join(ends, "id", "left_anti")
+def isolated_nodes(vertices: DataFrame, degrees: DataFrame) -> DataFrame:
+    """Vertices that are neither source nor destination of any edge: those without a degree."""
+    return vertices.join(degrees, "id", "left_anti")
 
 
 def induced_subgraph(edges: DataFrame, kept: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
@@ -48,14 +47,14 @@ def induced_subgraph(edges: DataFrame, kept: DataFrame, src: str = "src", dst: s
     return by_src.join(ids.withColumnRenamed("id", dst), dst, "left_semi").select(*edges.columns)
 
 
-def high_degree_vertices(edges: DataFrame, min_degree_exclusive: int = 10) -> DataFrame:
+def high_degree_vertices(degrees: DataFrame, min_degree_exclusive: int = 10) -> DataFrame:
     """Vertices whose degree in the whole graph is above the bound: ``id, degree``."""
-    return node_degrees(edges).where(F.col("degree") > min_degree_exclusive)
+    return degrees.where(F.col("degree") > min_degree_exclusive)
 
 
 def high_degree_subgraph(edges: DataFrame, min_degree_exclusive: int = 10) -> DataFrame:
     """Edges between vertices of degree above the bound, degrees taken once on the full graph."""
-    return induced_subgraph(edges, high_degree_vertices(edges, min_degree_exclusive))
+    return induced_subgraph(edges, high_degree_vertices(node_degrees(edges), min_degree_exclusive))
 
 
 def duplicate_edges(edges: DataFrame) -> DataFrame:
@@ -122,15 +121,17 @@ def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     )
 
 
-def component_sizes(components: DataFrame, edges: DataFrame) -> DataFrame:
-    """Vertices and edge rows per component: ``component, vertices, edges``."""
-    sizes = components.groupBy("component").agg(F.count(F.lit(1)).alias("vertices"))
-    edge_counts = (
-        edges.join(components.withColumnRenamed("id", "src"), "src")
-        .groupBy("component").agg(F.count(F.lit(1)).alias("edges"))
+def component_sizes(components: DataFrame, degrees: DataFrame) -> DataFrame:
+    """Vertices and edge rows per component: ``component, vertices, edges``.
+
+    ``degrees`` holds the ``degree`` of every vertex with edges.  Both ends of
+    an edge lie in one component, so its degrees add up to twice its edges.
+    """
+    counted = components.join(degrees, "id", "left").groupBy("component").agg(
+        F.count(F.lit(1)).alias("vertices"), F.sum("degree").alias("_ends")
     )
-    return sizes.join(edge_counts, "component", "left").select(
-        "component", "vertices", F.coalesce("edges", F.lit(0)).cast("bigint").alias("edges")
+    return counted.select(
+        "component", "vertices", F.floor(F.coalesce("_ends", F.lit(0)) / 2).cast("bigint").alias("edges")
     )
 
 

@@ -5,34 +5,40 @@ supplies the one rewrite the library needs, written as ordinary DataFrame
 operations (prefix filtering: Chaudhuri, Ganti and Kaushik, ICDE 2006;
 Vernica, Carey and Li, SIGMOD 2010):
 
-1. Identical sets collapse to one signature, so a family of records sharing a
-   domain set is scored once, however large it is.
+1. Identical sets collapse to one set with a short key and its number of rows,
+   so a family of records sharing a domain set is scored once, however large.
 2. Tokens are ordered by ``(frequency, token)``, one order for both sides, so
    the rare tokens come first and the frequent ones rarely enter a prefix.
 3. A set of size ``n`` keeps its first ``n - max(ceil(t * n), min_overlap) + 1``
    tokens: two sets reaching the threshold must share one of them.
-4. Prefix rows equi-join on the token (a shuffle join that adaptive execution
-   can split when a token is hot), with the size bound ``min(n) >= t * max(n)``
-   as a residual.  A pair is emitted only at its first shared prefix token,
-   which removes duplicate candidates without another shuffle.
-5. Candidates are verified on their full sets.
-
-Thresholds, prefix lengths and size bounds are computed in exact decimal
-arithmetic; the weight is one double division of two integers.  Results are
-then expanded from signatures back to records, where repeated records repeat
-edges; a signature held by many records is expanded cell by cell
-(:func:`expand_pairs`), so no task emits more than a bounded number of edges.
+4. Prefix rows equi-join on the token.  A token in many prefixes is cut into
+   blocks and its rows meet block by block, so no task compares more than a
+   bounded number of sets with each other.
+5. The positions of the first shared token bound the overlap of two sets, which
+   drops most candidates before their tokens are compared.
+6. Candidates are verified on their full sets.
+
+Thresholds, prefix lengths and bounds are computed in exact decimal
+arithmetic; the weight is one double division of two integers.
+
+The result is a :class:`SetLinks`: linked pairs of set keys with the rows that
+hold each set.  Counts, degrees and components follow from it directly
+(:mod:`simgraph.operators.set_graph`); where edges are wanted, pairs are
+expanded to records, where repeated records repeat edges.  A set held by many
+records is expanded cell by cell (:func:`expand_pairs`).
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from simgraph.functions import decimal_literal, h32
+from simgraph.session import checkpointed
 
 SET = "set"
 
@@ -59,26 +65,75 @@ def _passes(inter: Column, union: Column, threshold: float, inclusive: bool, min
     return score_ok & (inter >= min_overlap) & (union > 0)
 
 
-def _prefixes(sets: DataFrame, frequencies: DataFrame, threshold: float, min_overlap: int) -> DataFrame:
-    """One row per prefix token of each set: ``set, n, prefix, f, tok``."""
-    tokens = sets.select(SET, F.explode(SET).alias("tok"))
+# Sets compared with each other in one cell of a token: a token in the prefixes
+# of more sets is cut into blocks of about this many.
+TOKEN_BLOCK_SETS = 2048
+
+
+class SetLinks(NamedTuple):
+    """Linked pairs of distinct sets, and the rows that hold each set.
+
+    ``pairs``: ``set_a, set_b`` (set keys), ``rows_a, rows_b`` (rows of the left
+    and right input holding them), ``intersection_size, union_size, weight``.
+    ``left`` and ``right``: the input rows, with ``key`` in place of ``set``;
+    both are the same table when a table was joined with itself.
+    """
+
+    pairs: DataFrame
+    left: DataFrame
+    right: DataFrame
+
+
+def _ordered_sets(left: DataFrame, right: DataFrame | None) -> DataFrame:
+    """One row per distinct set: ``key, set, tokens`` (rarest first), ``n, rows_a, rows_b``."""
+    rows = left.select(SET, F.lit(1).alias("_a"), F.lit(int(right is None)).alias("_b"))
+    if right is not None:
+        rows = rows.unionByName(right.select(SET, F.lit(0).alias("_a"), F.lit(1).alias("_b")))
+    sets = rows.groupBy(SET).agg(F.sum("_a").alias("rows_a"), F.sum("_b").alias("rows_b"))
+    tokens = sets.select("*", F.explode(SET).alias("tok"))
+    frequencies = tokens.groupBy("tok").agg(F.count(F.lit(1)).alias("f"))
     ordered = (
         tokens.join(frequencies, "tok")
-        .groupBy(SET)
+        .groupBy(SET, "rows_a", "rows_b")
         .agg(F.array_sort(F.collect_list(F.struct("f", "tok"))).alias("_order"))
     )
-    n = F.size(SET)
-    need = F.greatest(F.ceil(decimal_literal(threshold) * n).cast("int"), F.lit(max(min_overlap, 1)))
-    length = n - need + 1
-    with_prefix = ordered.select(
-        SET, n.alias("n"), F.slice("_order", 1, F.greatest(length, F.lit(0))).alias("prefix")
-    ).where(F.size("prefix") > 0)
-    return with_prefix.select(SET, "n", "prefix", F.explode("prefix").alias("_p")).select(
-        SET, "n", "prefix", F.col("_p.f").alias("f"), F.col("_p.tok").alias("tok")
+    # Written once: the keys must not change between the reads that follow.
+    return checkpointed(ordered.select(
+        F.monotonically_increasing_id().alias("key"), SET, F.col("_order.tok").alias("tokens"),
+        F.size(SET).alias("n"), "rows_a", "rows_b",
+    ))
+
+
+def _prefix_sides(sets: DataFrame, threshold: float, min_overlap: int, self_join: bool) -> tuple[DataFrame, DataFrame]:
+    """Prefix rows of the left and right sets, each with the cells ``block_a, block_b`` it takes part in."""
+    need = F.greatest(F.ceil(decimal_literal(threshold) * F.col("n")).cast("int"), F.lit(max(min_overlap, 1)))
+    prefix = F.slice("tokens", 1, F.greatest(F.col("n") - need + 1, F.lit(0)))
+    rows = sets.drop(SET).select("*", F.posexplode(prefix).alias("pos", "tok"))
+
+    in_a, in_b = F.col("rows_a") > 0, F.col("rows_b") > 0
+    crowded = (
+        rows.groupBy("tok").agg(F.count_if(in_a).alias("_ca"), F.count_if(in_b).alias("_cb"))
+        .where(F.greatest("_ca", "_cb") > TOKEN_BLOCK_SETS)
     )
 
+    def blocks(count: str) -> Column:
+        wanted = F.ceil(F.col(count) / F.lit(TOKEN_BLOCK_SETS)).cast("int")
+        return F.greatest(F.coalesce(wanted, F.lit(1)), F.lit(1))
 
-def signature_pairs(
+    sized = rows.join(crowded, "tok", "left").select(
+        *rows.columns, blocks("_ca").alias("_ga"), blocks("_cb").alias("_gb")
+    )
+    own_a = F.pmod(F.xxhash64("key"), F.col("_ga")).cast("int")
+    own_b = F.pmod(F.xxhash64("key"), F.col("_gb")).cast("int")
+    # A table joined with itself needs only the cells on and above the diagonal.
+    first_b = own_a if self_join else F.lit(0)
+    last_a = own_b if self_join else F.col("_ga") - 1
+    a = sized.where(in_a).select("*", own_a.alias("block_a"), F.explode(F.sequence(first_b, F.col("_gb") - 1)).alias("block_b"))
+    b = sized.where(in_b).select("*", own_b.alias("block_b"), F.explode(F.sequence(F.lit(0), last_a)).alias("block_a"))
+    return a.drop("_ga", "_gb"), b.drop("_ga", "_gb")
+
+
+def link_sets(
     left: DataFrame,
     right: DataFrame | None = None,
     *,
@@ -86,60 +141,52 @@ def signature_pairs(
     inclusive: bool = False,
     min_overlap: int = 1,
     size_tolerance: int | None = None,
-) -> DataFrame:
+) -> SetLinks:
     """Pairs of distinct sets whose Jaccard score passes the threshold.
 
-    ``left`` and ``right`` hold one column ``set``: distinct, sorted token
-    arrays, one row per set.  With ``right`` the join is bipartite and returns
-    ordered pairs (a set present on both sides pairs with itself); without it,
-    pairs have ``set_a <= set_b``, a set pairing with itself included.  A score
-    passes when it is above ``threshold``, or at least it when ``inclusive``;
-    the sets must also share ``min_overlap`` tokens and, with
-    ``size_tolerance``, differ in size by at most that much.
-
-    Returns ``set_a, set_b, intersection_size, union_size, weight``.
+    ``left`` and ``right`` hold rows with a column ``set``: distinct, sorted
+    tokens.  With ``right`` the pairs are ordered, left then right (a set
+    present on both sides pairs with itself); without it, every unordered pair
+    comes once, a set pairing with itself included.  A score passes when it is
+    above ``threshold``, or at least it when ``inclusive``; the sets must also
+    share ``min_overlap`` tokens and, with ``size_tolerance``, differ in size
+    by at most that much.  Rows with a null or empty set link with nothing.
     """
     if threshold <= 0 and inclusive and min_overlap <= 0:
         raise ValueError("a threshold of 0 links every pair; use all_pairs instead")
     self_join = right is None
-    sides = left if self_join else left.unionByName(right)
-    frequencies = (
-        sides.select(F.explode(SET).alias("tok")).groupBy("tok").agg(F.count(F.lit(1)).alias("f"))
-    )
-    a = _prefixes(left, frequencies, threshold, min_overlap).alias("a")
-    b = a if self_join else _prefixes(right, frequencies, threshold, min_overlap)
-    b = b.alias("b")
+    sets = _ordered_sets(left, right)
+    a, b = _prefix_sides(sets, threshold, min_overlap, self_join)
+    a, b = a.alias("a"), b.alias("b")
 
     na, nb = F.col("a.n"), F.col("b.n")
-    small, large = F.least(na, nb), F.greatest(na, nb)
-    cond = (F.col("a.tok") == F.col("b.tok")) & (small >= decimal_literal(threshold) * large)
-    cond = cond & (small >= min_overlap)
+    cond = F.lit(True)
+    for name in ("tok", "block_a", "block_b"):
+        cond = cond & (F.col(f"a.{name}") == F.col(f"b.{name}"))
+    if self_join:
+        cond = cond & ((F.col("a.block_a") < F.col("a.block_b")) | (F.col("a.key") <= F.col("b.key")))
     if size_tolerance is not None:
         cond = cond & (F.abs(na - nb) <= size_tolerance)
-    if self_join:
-        cond = cond & (F.col("a.set") <= F.col("b.set"))
-    # Emit each pair once: at the first prefix token the two sets share.
-    first_shared = F.element_at(F.array_intersect(F.col("a.prefix"), F.col("b.prefix")), 1)
-    cond = cond & (first_shared == F.struct(F.col("a.f").alias("f"), F.col("a.tok").alias("tok")))
-
-    candidates = a.join(b, cond).select(
-        F.col("a.set").alias("set_a"), F.col("b.set").alias("set_b"), na.alias("n_a"), nb.alias("n_b")
-    )
-    inter = F.size(F.array_intersect("set_a", "set_b"))
-    scored = candidates.select("set_a", "set_b", inter.alias("intersection_size"), "n_a", "n_b")
-    union = F.col("n_a") + F.col("n_b") - F.col("intersection_size")
-    scored = scored.withColumn("union_size", union)
-    kept = scored.where(
+    # When this token is the first one shared, only the tokens from here on can be.
+    most = F.least(na - F.col("a.pos"), nb - F.col("b.pos"))
+    cond = cond & _passes(most, na + nb - most, threshold, inclusive, min_overlap)
+    # Emit each pair once: at the first token the two sets share.
+    cond = cond & ~F.arrays_overlap(F.slice("a.tokens", 1, F.col("a.pos")), F.slice("b.tokens", 1, F.col("b.pos")))
+
+    inter = F.size(F.array_intersect("a.tokens", "b.tokens"))
+    scored = a.join(b, cond).select(
+        F.col("a.key").alias("set_a"), F.col("b.key").alias("set_b"), F.col("a.rows_a"), F.col("b.rows_b"),
+        inter.alias("intersection_size"), (na + nb).alias("_n"),
+    ).withColumn("union_size", F.col("_n") - F.col("intersection_size"))
+    pairs = scored.where(
         _passes(F.col("intersection_size"), F.col("union_size"), threshold, inclusive, min_overlap)
-    )
-    return kept.select(
-        "set_a", "set_b", "intersection_size", "union_size",
+    ).select(
+        "set_a", "set_b", "rows_a", "rows_b", "intersection_size", "union_size",
         (F.col("intersection_size") / F.col("union_size")).alias("weight"),
     )
-
-
-def _distinct_sets(rows: DataFrame) -> DataFrame:
-    return rows.select(SET).distinct()
+    keys = sets.select(SET, "key")
+    keyed = left.join(keys, SET).drop(SET)
+    return SetLinks(pairs, keyed, keyed if self_join else right.join(keys, SET).drop(SET))
 
 
 # Rows per salt group when a domain set held by many rows is joined back to
@@ -215,13 +262,10 @@ def bipartite_edges(
     Both inputs hold ``id`` and ``set`` (distinct, sorted tokens).  Repeated
     rows repeat edges.  Returns ``source, target, weight``.
     """
-    pairs = signature_pairs(
-        _distinct_sets(sources), _distinct_sets(targets),
-        threshold=threshold, inclusive=inclusive, min_overlap=min_overlap,
-    )
-    src = sources.select(F.col("id").alias("source"), F.col(SET).alias("set_a"))
-    dst = targets.select(F.col("id").alias("target"), F.col(SET).alias("set_b"))
-    return expand_pairs(pairs, src, dst).select("source", "target", "weight")
+    links = link_sets(sources, targets, threshold=threshold, inclusive=inclusive, min_overlap=min_overlap)
+    src = links.left.select(F.col("id").alias("source"), F.col("key").alias("set_a"))
+    dst = links.right.select(F.col("id").alias("target"), F.col("key").alias("set_b"))
+    return expand_pairs(links.pairs, src, dst).select("source", "target", "weight")
 
 
 def capped_bipartite_edges(
@@ -235,16 +279,14 @@ def capped_bipartite_edges(
     costs ``k`` rows per member instead of one per pair.  The cap is applied
     again per source id, whose rows may hold different sets.
     """
-    pairs = signature_pairs(
-        _distinct_sets(sources), _distinct_sets(targets), threshold=threshold, inclusive=inclusive
-    )
-    dst = targets.select(F.col("id").alias("target"), F.col(SET).alias("set_b"))
+    links = link_sets(sources, targets, threshold=threshold, inclusive=inclusive)
+    dst = links.right.select(F.col("id").alias("target"), F.col("key").alias("set_b"))
     # All rows of a target set score alike, so only its k smallest ids can be among the best.
     smallest = Window.partitionBy("set_b").orderBy("target")
     dst = dst.withColumn("_rank", F.row_number().over(smallest)).where(F.col("_rank") <= k).drop("_rank")
-    per_set = pairs.join(dst, "set_b").select("set_a", "target", "weight")
+    per_set = links.pairs.join(dst, "set_b").select("set_a", "target", "weight")
     per_set = top_k(per_set, "set_a", k)
-    src = sources.select(F.col("id").alias("source"), F.col(SET).alias("set_a"))
+    src = links.left.select(F.col("id").alias("source"), F.col("key").alias("set_a"))
     expanded = per_set.join(src, "set_a").select("source", "target", "weight")
     return top_k(expanded, "source", k)
 
@@ -270,15 +312,18 @@ def ordered_pair_edges(
     repeated ids repeat edges.  Returns ``src, dst, weight``, plus each
     ``carry`` column of the two rows as ``src_<c>`` and ``dst_<c>``.
     """
-    pairs = signature_pairs(
-        _distinct_sets(records), threshold=threshold, inclusive=inclusive, min_overlap=min_overlap
-    )
+    links = link_sets(records, threshold=threshold, inclusive=inclusive, min_overlap=min_overlap)
+    return pair_edges(links, carry)
+
+
+def pair_edges(links: SetLinks, carry: Sequence[str] = ()) -> DataFrame:
+    """The edges of :func:`ordered_pair_edges` from a table linked with itself."""
     carry = list(carry)
-    a = records.select(F.col("id").alias("id_a"), F.col(SET).alias("set_a"), *[F.col(c).alias(f"_a_{c}") for c in carry])
-    b = records.select(F.col("id").alias("id_b"), F.col(SET).alias("set_b"), *[F.col(c).alias(f"_b_{c}") for c in carry])
+    a = links.left.select(F.col("id").alias("id_a"), F.col("key").alias("set_a"), *[F.col(c).alias(f"_a_{c}") for c in carry])
+    b = links.right.select(F.col("id").alias("id_b"), F.col("key").alias("set_b"), *[F.col(c).alias(f"_b_{c}") for c in carry])
     ia, ib = F.col("id_a"), F.col("id_b")
     same = F.col("set_a") == F.col("set_b")
-    expanded = expand_pairs(pairs, a, b).where((~same & (ia != ib)) | (same & (ia < ib)))
+    expanded = expand_pairs(links.pairs, a, b).where((~same & (ia != ib)) | (same & (ia < ib)))
     a_first = ia < ib
     carried = []
     for c in carry:
@@ -301,14 +346,12 @@ def symmetric_edges(
     sizes differ by at most that much.  Self-loops have weight 1.0.
     Returns ``src, dst, weight``.
     """
-    pairs = signature_pairs(
-        _distinct_sets(records), threshold=threshold, size_tolerance=size_tolerance
-    )
-    a = records.select(F.col("id").alias("id_a"), F.col(SET).alias("set_a"))
-    b = records.select(F.col("id").alias("id_b"), F.col(SET).alias("set_b"))
+    links = link_sets(records, threshold=threshold, size_tolerance=size_tolerance)
+    a = links.left.select(F.col("id").alias("id_a"), F.col("key").alias("set_a"))
+    b = links.right.select(F.col("id").alias("id_b"), F.col("key").alias("set_b"))
     ia, ib = F.col("id_a"), F.col("id_b")
     same = F.col("set_a") == F.col("set_b")
-    expanded = expand_pairs(pairs, a, b).where(~same | (ia != ib))
+    expanded = expand_pairs(links.pairs, a, b).where(~same | (ia != ib))
     directions = F.when(
         same, F.array(F.struct(ia.alias("src"), ib.alias("dst")))
     ).otherwise(
@@ -355,12 +398,10 @@ def bucket_edges(
     similar pairs and the bucket test filters them, which gives the same rows
     as scoring every pair inside each bucket without the quadratic work.
     """
-    pairs = signature_pairs(
-        _distinct_sets(sources), _distinct_sets(targets), threshold=threshold
-    )
-    src = sources.select(F.col("id").alias("source"), F.col(SET).alias("set_a"),
-                         domain_bucket(F.col("domains"), buckets).alias("bucket_a"))
-    dst = targets.select(F.col("id").alias("target"), F.col(SET).alias("set_b"),
-                         domain_bucket(F.col("domains"), buckets).alias("bucket_b"))
-    expanded = expand_pairs(pairs, src, dst)
+    links = link_sets(sources, targets, threshold=threshold)
+    src = links.left.select(F.col("id").alias("source"), F.col("key").alias("set_a"),
+                            domain_bucket(F.col("domains"), buckets).alias("bucket_a"))
+    dst = links.right.select(F.col("id").alias("target"), F.col("key").alias("set_b"),
+                             domain_bucket(F.col("domains"), buckets).alias("bucket_b"))
+    expanded = expand_pairs(links.pairs, src, dst)
     return expanded.where(F.col("bucket_a") == F.col("bucket_b")).select("source", "target", "weight")

@@ -56,13 +56,13 @@ def sequence_length_stats(records: DataFrame) -> DataFrame:
     return totals.select("records", "mean", stddev.alias("stddev"), "max_length", "min_length")
 
 
-def edge_weight_stats(edges: DataFrame) -> DataFrame:
-    """Number, minimum, maximum and mean of edge weights; no row when there are no edges."""
-    stats = edges.agg(
-        F.count(F.lit(1)).alias("edges"),
+def edge_weight_stats(weights: DataFrame) -> DataFrame:
+    """Number, minimum, maximum and mean of edge weights, given as ``weight, times``; no row without edges."""
+    stats = weights.agg(
+        F.sum("times").alias("edges"),
         F.min("weight").alias("min_weight"),
         F.max("weight").alias("max_weight"),
-        F.avg("weight").alias("mean_weight"),
+        (F.sum(F.col("weight") * F.col("times")) / F.sum("times")).alias("mean_weight"),
     )
     return stats.where(F.col("edges") > 0)
 
@@ -78,16 +78,25 @@ def graph_summary(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     )
 
 
-def histogram(values: DataFrame, column: str, bins: int = HISTOGRAM_BINS) -> DataFrame:
+def degree_summary(degrees: DataFrame) -> DataFrame:
+    """One row: total ``nodes`` and total ``edges``, from the out-degree of every node."""
+    return degrees.agg(
+        F.count(F.lit(1)).alias("nodes"), F.coalesce(F.sum("out_degree"), F.lit(0)).cast("bigint").alias("edges")
+    )
+
+
+def histogram(values: DataFrame, column: str, bins: int = HISTOGRAM_BINS, times: str | None = None) -> DataFrame:
     """Equal-width histogram of one numeric column: ``bin, lower, upper, count``.
 
+    With ``times`` each row stands for as many values as that column says.
+
     Bins span ``[min, max]``, widened by 0.5 each way when the two are equal.
     Value ``x`` falls in bin ``min(floor((x - lo) * bins / (hi - lo)), bins - 1)``,
     computed exactly for integer and decimal columns.  Every bin appears, empty
     ones with count 0; with no values there are no rows.
     """
-    data = values.select(F.col(column).alias("x")).where(F.col("x").isNotNull())
-    data = checkpointed(data.groupBy("x").agg(F.count(F.lit(1)).alias("times")))
+    data = values.select(F.col(column).alias("x"), (F.col(times) if times else F.lit(1)).alias("times"))
+    data = checkpointed(data.where(F.col("x").isNotNull()).groupBy("x").agg(F.sum("times").alias("times")))
     bounds = data.agg(F.min("x").alias("lo"), F.max("x").alias("hi")).first()
     spark = values.sparkSession
     if bounds is None or bounds["lo"] is None:

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from simgraph.operators import graph as g
 from simgraph.operators import records as rec
+from simgraph.operators import set_graph
+from simgraph.operators import similarity as sim
 from simgraph.operators import sinks
 from simgraph.operators import stats
 from simgraph.plans import presets
@@ -109,14 +111,15 @@ def cluster_analysis_job(records: DataFrame, root: str) -> DataFrame:
     component, pagerank`` for every vertex.
     """
     root = root.rstrip("/")
-    vertices, edges = presets.clustering_graph(records)
-    degrees = g.node_degrees(edges)
-    components = checkpointed(g.connected_components(vertices, edges))
+    vertices, links = presets.clustering_links(records)
+    edges = checkpointed(sim.pair_edges(links))
+    degrees = checkpointed(set_graph.link_degrees(links))
+    components = checkpointed(g.connected_components(vertices, set_graph.spanning_edges(links)))
     ranks = g.pagerank(vertices, edges)
 
     sinks.export_result_tables(edges, degrees, components, f"{root}/tables")
     sinks.write_jsonl(g.duplicate_edges(edges), f"{root}/duplicate_edges", "errorifexists")
-    sinks.write_jsonl(g.isolated_nodes(vertices, edges), f"{root}/isolated_nodes", "errorifexists")
+    sinks.write_jsonl(g.isolated_nodes(vertices, degrees), f"{root}/isolated_nodes", "errorifexists")
 
     return (
         vertices.join(degrees, "id", "left")

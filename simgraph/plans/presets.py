@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from simgraph.functions import domain_set, sampled, split_domains
 from simgraph.operators import graph as g
 from simgraph.operators import records as rec
+from simgraph.operators import set_graph
 from simgraph.operators import similarity as sim
 from simgraph.session import checkpointed
 
@@ -75,6 +76,12 @@ def annotation_edges(records: DataFrame, keep_empty: bool = False,
     return sim.bipartite_edges(unknown, known, threshold=threshold)
 
 
+def annotation_weights(records: DataFrame, threshold: float = ANNOTATION_THRESHOLD) -> DataFrame:
+    """Number of Unknown → Known edges of each weight, without building them: ``weight, times``."""
+    unknown, known = _annotation_sides(records, False)
+    return set_graph.weight_counts(sim.link_sets(unknown, known, threshold=threshold))
+
+
 def capped_annotation_edges(records: DataFrame, k: int = ANNOTATION_EDGES_PER_SOURCE,
                             threshold: float = ANNOTATION_THRESHOLD) -> DataFrame:
     """The ``k`` best Unknown → Known edges per source, by weight then target."""
@@ -206,17 +213,18 @@ def annotation_families(records: DataFrame, threshold: float = ANNOTATION_THRESH
         F.col("entry").alias("id"), rec.status().alias("status"), F.col("ec_number")
     ))
     vertices = rows.select("id").distinct()
-    edges = checkpointed(annotation_edges(records, threshold=threshold).select(
-        F.col("source").alias("src"), F.col("target").alias("dst")
-    ))
-    components = checkpointed(g.connected_components(vertices, edges))
+    unknown, known_side = _annotation_sides(records, False)
+    links = _written(sim.link_sets(unknown, known_side, threshold=threshold))
+    components = checkpointed(g.connected_components(vertices, set_graph.spanning_edges(links)))
     known = rows.where(F.col("status") == rec.KNOWN)
     annotated = known.select("id").distinct().withColumn("_known", F.lit(1))
     members = components.join(annotated, "id", "left").groupBy("component").agg(
         F.count(F.lit(1)).alias("proteins"), F.count("_known").alias("annotated")
     )
-    edge_counts = edges.join(components.withColumnRenamed("id", "src"), "src").groupBy("component").agg(
-        F.count(F.lit(1)).alias("edges")
+    # All rows of a linked set lie in one component, so one of its ids finds it.
+    holder = links.left.groupBy(F.col("key").alias("set_a")).agg(F.min("id").alias("id"))
+    edge_counts = links.pairs.join(holder, "set_a").join(components, "id").groupBy("component").agg(
+        F.sum(F.col("rows_a") * F.col("rows_b")).alias("edges")
     )
     numbers = known.select(
         "id", F.explode(F.split(F.col("ec_number"), ";")).alias("_ec")
@@ -245,6 +253,21 @@ def curated_edges(curated: DataFrame, threshold: float = CURATED_THRESHOLD,
     return sim.symmetric_edges(sets, threshold=threshold, size_tolerance=size_tolerance)
 
 
+def curated_out_degrees(curated: DataFrame, threshold: float = CURATED_THRESHOLD,
+                        size_tolerance: int | None = CURATED_SIZE_TOLERANCE) -> DataFrame:
+    """Edges leaving each curated record, its self-loop included, without building them: ``id, out_degree``."""
+    sets = checkpointed(curated.select(F.col("entry").alias("id"), F.col("domains").alias(sim.SET)))
+    links = _written(sim.link_sets(sets, threshold=threshold, size_tolerance=size_tolerance))
+    return sets.select("id").join(set_graph.link_degrees(links), "id", "left").select(
+        "id", (F.coalesce("degree", F.lit(0)) + 1).cast("bigint").alias("out_degree")
+    )
+
+
+def _written(links: sim.SetLinks) -> sim.SetLinks:
+    """The same links with their pairs written once, for results that read them several times."""
+    return links._replace(pairs=checkpointed(links.pairs))
+
+
 # ---------------------------------------------------------------- clustering (D)
 
 def clustering_records(records: DataFrame, keep_empty: bool = False) -> DataFrame:
@@ -272,6 +295,19 @@ def _clustering_edges_of(table: DataFrame) -> DataFrame:
     )
 
 
+def clustering_links(records: DataFrame) -> tuple[DataFrame, sim.SetLinks]:
+    """Vertices ``id`` of the clustering graph and its linked domain sets.
+
+    Degrees and components follow from the sets; :func:`simgraph.operators.similarity.pair_edges`
+    builds the edges where they are wanted.
+    """
+    table = clustering_records(records)
+    links = sim.link_sets(
+        table, threshold=CLUSTERING_THRESHOLD, inclusive=True, min_overlap=CLUSTERING_MIN_OVERLAP
+    )
+    return table.select("id").distinct(), _written(links)
+
+
 def organism_links(records: DataFrame) -> DataFrame:
     """Clustering edges counted per pair of organisms: ``organism_1, organism_2, edges``.
 

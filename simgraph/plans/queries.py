@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from simgraph import functions as fn
 from simgraph.operators import graph as g
 from simgraph.operators import records as rec
+from simgraph.operators import set_graph
 from simgraph.operators import similarity as sim
 from simgraph.operators import sinks
 from simgraph.operators import stats
@@ -346,47 +347,48 @@ def sequence_length_histogram(spark: SparkSession, tables: str) -> DataFrame:
 
 def edge_weight_stats(spark: SparkSession, tables: str) -> DataFrame:
     """Count, min, max and mean weight of the Unknown → Known edges."""
-    return stats.edge_weight_stats(presets.annotation_edges(_entries(spark, tables)))
+    return stats.edge_weight_stats(presets.annotation_weights(_entries(spark, tables)))
 
 
 def edge_weight_histogram(spark: SparkSession, tables: str) -> DataFrame:
     """Unknown → Known edge weights in 50 equal-width bins."""
-    return stats.histogram(presets.annotation_edges(_entries(spark, tables)), "weight")
+    return stats.histogram(presets.annotation_weights(_entries(spark, tables)), "weight", times="times")
 
 
 def graph_summary(spark: SparkSession, tables: str) -> DataFrame:
     """Total nodes and edges of the curated graph."""
     curated = rec.curate_records(_entries(spark, tables))
-    return stats.graph_summary(curated, presets.curated_edges(curated))
+    return stats.degree_summary(presets.curated_out_degrees(curated))
 
 
 def out_degrees(spark: SparkSession, tables: str) -> DataFrame:
     """Out-degree of each source of the curated graph, self-loop included."""
     curated = rec.curate_records(_entries(spark, tables))
-    return g.out_degrees(presets.curated_edges(curated))
+    return presets.curated_out_degrees(curated)
 
 
 def top_degree_sources_symmetric(spark: SparkSession, tables: str) -> DataFrame:
     """The ten sources of highest out-degree in the curated graph."""
     curated = rec.curate_records(_entries(spark, tables))
-    return stats.top_out_degree(g.out_degrees(presets.curated_edges(curated)))
+    return stats.top_out_degree(presets.curated_out_degrees(curated))
 
 
 # ---------------------------------------------------------------- clustering graph
 
 def node_degrees(spark: SparkSession, tables: str) -> DataFrame:
     """Degree of each clustering vertex that has an edge."""
-    return g.node_degrees(presets.clustering_edges(_entries(spark, tables)))
+    _, links = presets.clustering_links(_entries(spark, tables))
+    return set_graph.link_degrees(links)
 
 
 def degree_histogram(spark: SparkSession, tables: str) -> DataFrame:
     """Clustering vertex degrees in 50 equal-width bins."""
-    return stats.histogram(g.node_degrees(presets.clustering_edges(_entries(spark, tables))), "degree")
+    return stats.histogram(node_degrees(spark, tables), "degree")
 
 
 def top_degree_nodes(spark: SparkSession, tables: str) -> DataFrame:
     """The ten clustering vertices of highest degree."""
-    return stats.top_degree_nodes(g.node_degrees(presets.clustering_edges(_entries(spark, tables))))
+    return stats.top_degree_nodes(node_degrees(spark, tables))
 
 
 def duplicate_edges(spark: SparkSession, tables: str) -> DataFrame:
@@ -396,16 +398,16 @@ def duplicate_edges(spark: SparkSession, tables: str) -> DataFrame:
 
 def isolated_nodes(spark: SparkSession, tables: str) -> DataFrame:
     """Clustering vertices without edges."""
-    vertices, edges = presets.clustering_graph(_entries(spark, tables))
-    return g.isolated_nodes(vertices, edges)
+    vertices, links = presets.clustering_links(_entries(spark, tables))
+    return g.isolated_nodes(vertices, set_graph.link_degrees(links))
 
 
 def high_degree_subgraph(spark: SparkSession, tables: str) -> DataFrame:
     """Clustering edges between vertices of degree above 10, which are written with their degrees."""
-    edges = checkpointed(presets.clustering_edges(_entries(spark, tables)))
-    kept = checkpointed(g.high_degree_vertices(edges))
+    _, links = presets.clustering_links(_entries(spark, tables))
+    kept = checkpointed(g.high_degree_vertices(set_graph.link_degrees(links)))
     kept.write.parquet(fresh_output_dir(spark, "high_degree_vertices"))
-    return g.induced_subgraph(edges, kept)
+    return g.induced_subgraph(sim.pair_edges(links), kept)
 
 
 def _clustering_graph(spark: SparkSession, tables: str) -> tuple[DataFrame, DataFrame]:
@@ -414,14 +416,15 @@ def _clustering_graph(spark: SparkSession, tables: str) -> tuple[DataFrame, Data
 
 def connected_components(spark: SparkSession, tables: str) -> DataFrame:
     """Smallest connected id of every clustering vertex."""
-    vertices, edges = _clustering_graph(spark, tables)
-    return g.connected_components(vertices, edges)
+    vertices, links = presets.clustering_links(_entries(spark, tables))
+    return g.connected_components(vertices, set_graph.spanning_edges(links))
 
 
 def component_sizes(spark: SparkSession, tables: str) -> DataFrame:
     """Vertices and edges of each connected component."""
-    vertices, edges = _clustering_graph(spark, tables)
-    return g.component_sizes(g.connected_components(vertices, edges), edges)
+    vertices, links = presets.clustering_links(_entries(spark, tables))
+    components = g.connected_components(vertices, set_graph.spanning_edges(links))
+    return g.component_sizes(components, set_graph.link_degrees(links))
 
 
 def pagerank(spark: SparkSession, tables: str) -> DataFrame:
@@ -438,9 +441,9 @@ def pagerank_undirected(spark: SparkSession, tables: str) -> DataFrame:
 
 def neighbourhood(spark: SparkSession, tables: str) -> DataFrame:
     """Vertices within two hops of the ten highest-degree vertices."""
-    vertices, edges = _clustering_graph(spark, tables)
-    seeds = stats.top_degree_nodes(g.node_degrees(edges)).select("id")
-    return g.neighbourhood(seeds, vertices, edges, hops=2)
+    vertices, links = presets.clustering_links(_entries(spark, tables))
+    seeds = stats.top_degree_nodes(set_graph.link_degrees(links)).select("id")
+    return g.neighbourhood(seeds, vertices, checkpointed(sim.pair_edges(links)), hops=2)
 
 
 def sampled_subgraph(spark: SparkSession, tables: str) -> DataFrame:
@@ -502,9 +505,9 @@ def export_edges_csv(spark: SparkSession, tables: str) -> DataFrame:
 def export_result_tables(spark: SparkSession, tables: str) -> DataFrame:
     """Clustering edges, degrees and components written as CSV; the edges read back."""
     root = fresh_output_dir(spark, "result_tables")
-    vertices, edges = _clustering_graph(spark, tables)
-    components = g.connected_components(vertices, edges)
-    paths = sinks.export_result_tables(edges, g.node_degrees(edges), components, root)
+    vertices, links = presets.clustering_links(_entries(spark, tables))
+    components = g.connected_components(vertices, set_graph.spanning_edges(links))
+    paths = sinks.export_result_tables(sim.pair_edges(links), set_graph.link_degrees(links), components, root)
     return sinks.read_csv(spark, paths["edges"], "Protein1 string, Protein2 string, Weight double")
 
 

@@ -57,8 +57,8 @@ def test_cycle_star_and_isolated(spark):
     v, e = _graph(spark, edges, ["z"])
     comps = dict(g.connected_components(v, e).collect())
     assert comps == {"a": "a", "b": "a", "c": "a", "h": "h", "s1": "h", "s2": "h", "s3": "h", "z": "z"}
-    assert [r.id for r in g.isolated_nodes(v, e).collect()] == ["z"]
-    sizes = {r.component: (r.vertices, r.edges) for r in g.component_sizes(g.connected_components(v, e), e).collect()}
+    assert [r.id for r in g.isolated_nodes(v, g.node_degrees(e)).collect()] == ["z"]
+    sizes = {r.component: (r.vertices, r.edges) for r in g.component_sizes(g.connected_components(v, e), g.node_degrees(e)).collect()}
     assert sizes == {"a": (3, 3), "h": (4, 3), "z": (1, 0)}
 
 

@@ -8,10 +8,11 @@ so such a family costs ``m`` rows here.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from simgraph.operators.similarity import SetLinks
+from simgraph.operators.similarity import SetLinks, pair_edges
+from simgraph.session import checkpointed
 
 
 def weight_counts(links: SetLinks) -> DataFrame:
@@ -69,3 +70,115 @@ def spanning_edges(links: SetLinks) -> DataFrame:
     ]
     across = pairs.join(first_a, "set_a").join(first_b, "set_b").select("src", "dst")
     return across.unionByName(members[0]).unionByName(members[1])
+
+
+def duplicate_edges(links: SetLinks) -> DataFrame:
+    """Ordered pairs of ids in more than one edge of a table linked with itself: ``src, dst, count``.
+
+    Only ids with several rows can repeat an edge, so only their edges are built.
+    """
+    often = links.left.groupBy("id").agg(F.count(F.lit(1)).alias("_rows")).where(F.col("_rows") > 1)
+    repeated, single = links.left.join(often, "id", "left_semi"), links.left.join(often, "id", "left_anti")
+    edges = pair_edges(links._replace(left=repeated)).unionByName(pair_edges(links._replace(left=single, right=repeated)))
+    return edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("count")).where(F.col("count") > 1)
+
+
+def group_links(links: SetLinks, group: str) -> DataFrame:
+    """Edges per unordered pair of the groups of their two rows: ``group_1, group_2, edges``.
+
+    For a table linked with itself whose rows carry the column ``group``, never
+    null.  Counted from the rows per set and group; pairs of rows with equal
+    ids are no edges and are taken off again.
+    """
+    often = links.left.groupBy("id").agg(F.count(F.lit(1)).alias("_rows")).where(F.col("_rows") > 1)
+    repeated = links.left.join(often, "id", "left_semi")
+    same_set, n_a, n_b = F.col("set_a") == F.col("set_b"), F.col("n_a"), F.col("n_b")
+
+    def row_pairs(rows: DataFrame, within: list[str], sign: int) -> DataFrame:
+        sizes = rows.groupBy("key", group, *within).agg(F.count(F.lit(1)).alias("n"))
+        a = sizes.select(F.col("key").alias("set_a"), F.col(group).alias("g_a"), F.col("n").alias("n_a"), *within)
+        b = sizes.select(F.col("key").alias("set_b"), F.col(group).alias("g_b"), F.col("n").alias("n_b"), *within)
+        met = links.pairs.select("set_a", "set_b").join(a, "set_a").join(b, ["set_b", *within])
+        times = (
+            F.when(~same_set | (F.col("g_a") < F.col("g_b")), n_a * n_b)
+            .when(F.col("g_a") == F.col("g_b"), F.floor(n_a * (n_a - 1) / 2)).otherwise(0)
+        )
+        return met.select(F.least("g_a", "g_b").alias("group_1"), F.greatest("g_a", "g_b").alias("group_2"), (times * sign).alias("n"))
+
+    counted = row_pairs(links.left, [], 1).unionByName(row_pairs(repeated, ["id"], -1))
+    return counted.groupBy("group_1", "group_2").agg(F.sum("n").cast("bigint").alias("edges")).where("edges > 0")
+
+
+def _both_ways(pairs: DataFrame) -> DataFrame:
+    """Every link between two different sets in both directions: ``key, other, weight``."""
+    apart = pairs.where("set_a != set_b")
+    return apart.select(F.col("set_a").alias("key"), F.col("set_b").alias("other"), "weight").unionByName(
+        apart.select(F.col("set_b").alias("key"), F.col("set_a").alias("other"), "weight"))
+
+
+def communities(links: SetLinks, rounds: int = 10) -> DataFrame:
+    """Label propagation over a table of unique ids linked with itself: ``id, community, size``.
+
+    Every id starts with itself as label.  In each round all ids take the most
+    frequent label among themselves and their neighbours, ties by the smaller
+    one.  The ids of one set have the same neighbours, so after the first round,
+    when every label is still unique and the smallest wins, they share a label
+    and rounds run over sets.
+    """
+    sets = checkpointed(links.left.groupBy("key").agg(F.min("id").alias("label"), F.count(F.lit(1)).alias("n")))
+    own = sets.select("key", F.col("key").alias("other"))
+    ways = checkpointed(_both_ways(links.pairs).select("key", "other").unionByName(own))
+    sizes = sets.select(F.col("key").alias("other"), "n")
+    labels = sets.select(F.col("key").alias("other"), "label")
+    labels = checkpointed(ways.join(labels, "other").groupBy("key").agg(F.min("label").alias("label")))
+    for _ in range(rounds - 1):
+        heard = ways.join(labels.withColumnRenamed("key", "other").join(sizes, "other"), "other")
+        counted = heard.groupBy("key", "label").agg(F.sum("n").alias("n"))
+        best = counted.groupBy("key").agg(F.min(F.struct((-F.col("n")).alias("less"), "label")).alias("best"))
+        labels = checkpointed(best.select("key", F.col("best.label").alias("label")))
+    held = labels.join(sets.select("key", "n"), "key").groupBy("label").agg(F.sum("n").alias("size"))
+    named = labels.join(held, "label").select("key", F.col("label").alias("community"), "size")
+    return links.left.join(named, "key").select("id", "community", "size")
+
+
+def representatives(links: SetLinks, place: Column) -> DataFrame:
+    """A set of ids that no link joins, and one of them for every id: ``id, representative, weight``.
+
+    For a table of unique ids linked with itself.  Ids are taken in the order of
+    ``place``, a unique value of each row.  An id linked with no representative
+    before it becomes one; every other id goes to the one before it of highest
+    weight, ties by the earlier one.
+
+    Only the first id of a set can become a representative, so the choice runs
+    over sets: in each round those with no undecided set before them among
+    their neighbours are chosen, and their neighbours are out.
+    """
+    rows = checkpointed(links.left.select("id", "key", place.alias("place")))
+    first = checkpointed(rows.groupBy("key").agg(F.min("place").alias("place"), F.min_by("id", "place").alias("representative")))
+    ways = _both_ways(links.pairs).join(first.select("key", "place"), "key").join(
+        first.select(F.col("key").alias("other"), F.col("place").alias("before")), "other")
+    # Candidates of each set, of which some come before its first id.
+    ways = checkpointed(ways.select("key", "other", "weight", (F.col("before") < F.col("place")).alias("earlier")))
+    left = first.select("key")
+    open_ways = ways.where("earlier").select("key", "other")
+    chosen = None
+    while not left.isEmpty():
+        now = checkpointed(left.join(open_ways.select("key"), "key", "left_anti"))
+        chosen = now if chosen is None else chosen.unionByName(now)
+        out = open_ways.join(now.withColumnRenamed("key", "other"), "other", "left_semi").select("key")
+        left = checkpointed(left.join(now.unionByName(out), "key", "left_anti"))
+        open_ways = checkpointed(
+            open_ways.join(left, "key", "left_semi").join(left.withColumnRenamed("key", "other"), "other", "left_semi")
+            .select("key", "other"))
+    if chosen is None:
+        return rows.select("id", F.col("id").alias("representative"), F.lit(1.0).alias("weight"))
+    heads = checkpointed(first.join(chosen, "key"))
+    inside = rows.select("id", "key").join(heads.select("key", "representative"), "key").select("id", "representative", F.lit(1.0).alias("weight"))
+
+    # Of the representatives near a set, one that is no better than an earlier one is never taken.
+    near = ways.join(heads.select("key"), "key", "left_anti").join(heads.withColumnRenamed("key", "other"), "other")
+    earlier = Window.partitionBy("key").orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
+    near = near.withColumn("best", F.max("weight").over(earlier)).where("best is null or weight > best")
+    met = rows.join(near.select("key", F.col("place").alias("before"), "representative", "weight"), "key").where("before < place")
+    outside = met.groupBy("id").agg(F.max_by("representative", "weight").alias("representative"), F.max("weight").alias("weight"))
+    return inside.unionByName(outside)

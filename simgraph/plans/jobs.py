@@ -145,6 +145,69 @@ def graph_import_job(node_rows: DataFrame, link_rows: DataFrame, root: str) -> D
     return relationships.select("source", "target", "weight", "type")
 
 
+def graph_update_job(records: DataFrame, tsv_lines: DataFrame, root: str) -> DataFrame:
+    """Apply a newer TSV export to protein records and bring the annotation graph up to date.
+
+    Both inputs are reduced to one complete record per entry; records without
+    an entry are left out.  A new record replaces the old one of its entry.
+    Only edges at records whose domain set or status changed are linked anew;
+    all others are taken over.  Writes the updated ``records`` and ``edges``,
+    replacing both, and the changed edges, which are returned: ``source,
+    target, change, old_weight, new_weight``.
+    """
+    spark = records.sparkSession
+    root = root.rstrip("/")
+    columns = rec.RECORD_COLUMNS
+
+    def one_per_entry(rows: DataFrame) -> DataFrame:
+        unique = rec.dedupe_entries(rec.drop_incomplete(rows.select(*columns), rec.CURATION_REQUIRED))
+        return unique.where(F.col("entry") != "").select(*columns)
+
+    old = one_per_entry(records)
+    new = one_per_entry(tsv.parse_records(tsv.scan_tsv_lines(tsv_lines)))
+    new.unionByName(old.join(new, "entry", "left_anti").select(*columns)).write.mode("overwrite").parquet(f"{root}/records")
+    updated = spark.read.parquet(f"{root}/records")
+
+    before, after = checkpointed(presets.annotation_sets(old)), checkpointed(presets.annotation_sets(updated))
+    same = before.select("id", F.col("set").alias("_set"), F.col("status").alias("_status"))
+    touched = checkpointed(after.join(same, "id", "left").where(
+        ~F.col("set").eqNullSafe(F.col("_set")) | ~F.col("status").eqNullSafe(F.col("_status"))
+    ).select("id"))
+
+    old_edges = checkpointed(presets.edges_between(before, before))
+    fresh = after.join(touched, "id", "left_semi")
+    kept = after.join(touched, "id", "left_anti")
+    new_edges = checkpointed(presets.edges_between(fresh, after).unionByName(presets.edges_between(kept, fresh)))
+    untouched = old_edges
+    for end in ("source", "target"):
+        untouched = untouched.join(touched.withColumnRenamed("id", end), end, "left_anti").select(*old_edges.columns)
+    untouched = checkpointed(untouched)
+    untouched.unionByName(new_edges).write.mode("overwrite").parquet(f"{root}/edges")
+
+    gone = old_edges.join(untouched, ["source", "target"], "left_anti").withColumnRenamed("weight", "old_weight")
+    both = gone.join(new_edges.withColumnRenamed("weight", "new_weight"), ["source", "target"], "full")
+    change = F.when(F.col("old_weight").isNull(), "added").when(F.col("new_weight").isNull(), "removed").otherwise("changed")
+    both.where(~F.col("old_weight").eqNullSafe(F.col("new_weight"))).select(
+        "source", "target", change.alias("change"), "old_weight", "new_weight"
+    ).write.mode("overwrite").parquet(f"{root}/changes")
+    return spark.read.parquet(f"{root}/changes")
+
+
+def nonredundant_set_job(records: DataFrame, root: str) -> DataFrame:
+    """Reduce curated proteins to representatives, none similar to another, and assign every protein to one.
+
+    Writes the full records of the representatives and the assignment, which is
+    returned: ``entry, representative, weight``.
+    """
+    root = root.rstrip("/")
+    curated = checkpointed(rec.curate_records(records))
+    presets.nonredundant_representatives(curated).write.mode("overwrite").parquet(f"{root}/assignment")
+    assigned = records.sparkSession.read.parquet(f"{root}/assignment")
+    chosen = assigned.where(F.col("entry") == F.col("representative")).select("entry")
+    curated.join(chosen, "entry", "left_semi").write.mode("overwrite").parquet(f"{root}/representatives")
+    return assigned
+
+
 class NoGoodPartFile(RuntimeError):
     """A folder of part files holds no part file, or none that can be read."""
 

@@ -16,7 +16,9 @@ DataFrames; nothing runs until an action.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from simgraph.functions import domain_set, sampled, split_domains
@@ -24,6 +26,7 @@ from simgraph.operators import graph as g
 from simgraph.operators import records as rec
 from simgraph.operators import set_graph
 from simgraph.operators import similarity as sim
+from simgraph.operators.votes import label_votes, proposals
 from simgraph.session import checkpointed
 
 # Preset thresholds.
@@ -65,6 +68,20 @@ def _annotation_sides(records: DataFrame, keep_empty: bool,
     return unknown, known
 
 
+def annotation_sets(records: DataFrame) -> DataFrame:
+    """Domain set and status of complete records: ``id, set, status``."""
+    complete = rec.drop_incomplete(records, rec.ANNOTATION_REQUIRED)
+    return complete.select(
+        F.col("entry").alias("id"), domain_set(split_domains("interpro")).alias(sim.SET), rec.status().alias("status")
+    )
+
+
+def edges_between(sources: DataFrame, targets: DataFrame) -> DataFrame:
+    """Annotation edges from the Unknown rows of one table of sets to the Known rows of another."""
+    unknown, known = sources.where(F.col("status") == rec.UNKNOWN), targets.where(F.col("status") == rec.KNOWN)
+    return sim.bipartite_edges(unknown, known, threshold=ANNOTATION_THRESHOLD)
+
+
 def annotation_edges(records: DataFrame, keep_empty: bool = False,
                      threshold: float = ANNOTATION_THRESHOLD) -> DataFrame:
     """Unknown → Known edges above the threshold, uncapped: ``source, target, weight``.
@@ -131,14 +148,10 @@ def ec_transfer_accuracy(records: DataFrame, threshold: float = ANNOTATION_THRES
         sampled(F.col("entry"), fraction, seed).alias("held"),
     ))
     held, reference = known.where("held"), known.where(~F.col("held"))
-    edges = sim.bipartite_edges(held, reference, threshold=threshold)
-    proposals = _ec_numbers(reference).withColumnRenamed("id", "target")
-    votes = (
-        edges.select("source", "target").distinct()
-        .join(proposals, "target")
-        .groupBy("source", "ec").agg(F.count(F.lit(1)).alias("votes"))
-    )
-    best = votes.groupBy("source").agg(F.min(F.struct((-F.col("votes")).alias("neg"), "ec")).alias("_top"))
+    links = sim.link_sets(held, reference, threshold=threshold)
+    votes = label_votes(links, _ec_numbers(reference).withColumnRenamed("ec", "label"))
+    best = votes.tallies.groupBy("profile").agg(F.min(F.struct((-F.col("votes")).alias("neg"), F.col("label").alias("ec"))).alias("_top"))
+    best = votes.members.join(best, "profile").select(F.col("id").alias("source"), "_top")
     truth = _ec_numbers(held).select(F.col("id").alias("source"), F.col("ec").alias("_ec"), F.lit(True).alias("_hit"))
     judged = best.join(truth, (best.source == truth.source) & (F.col("_top.ec") == F.col("_ec")), "left").select(
         best.source, F.col("_hit").isNotNull().alias("hit")
@@ -158,6 +171,55 @@ def ec_transfer_accuracy(records: DataFrame, threshold: float = ANNOTATION_THRES
     )
 
 
+# Bounds of the vote share that divide proposals into bands, and the least accuracy of each confidence.
+SHARE_BANDS = (0.5, 1.0)
+HIGH_ACCURACY, MEDIUM_ACCURACY = 0.9, 0.5
+
+
+def annotation_transfer(records: DataFrame, threshold: float = ANNOTATION_THRESHOLD) -> tuple[DataFrame, DataFrame]:
+    """An EC number for every unannotated protein, with a confidence calibrated on annotated ones.
+
+    A protein is annotated when any of its node rows is Known.  Every annotated
+    protein similar to another one, by any of their rows, votes once for each of
+    its EC numbers; the most voted one is proposed, ties by smaller text.
+    Annotated proteins get proposals in the same way, without their own vote, and
+    show how often proposals with a given share of the votes are right.
+
+    Returns the proposals ``id, ec_number, votes, vote_share, accuracy,
+    confidence`` and the calibration ``band, proteins, correct, accuracy``,
+    where band 0 holds shares below one half, 1 those below one and 2 the rest.
+    """
+    complete = rec.drop_incomplete(records, rec.ANNOTATION_REQUIRED)
+    rows = checkpointed(complete.select(
+        F.col("entry").alias("id"), domain_set(split_domains("interpro")).alias(sim.SET), rec.status().alias("status"), "ec_number"
+    ))
+    annotated = rows.where(F.col("status") == rec.KNOWN).select("id").distinct()
+    numbers = checkpointed(_ec_numbers(rows).withColumnRenamed("ec", "label"))
+    sets = rows.select("id", sim.SET)
+    links = sim.link_sets(sets, sets.join(annotated, "id", "left_semi"), threshold=threshold)
+    share = F.col("votes") / F.col("all_votes")
+    band = sum(((share >= bound).cast("int") for bound in SHARE_BANDS), F.lit(0))
+    proposed = checkpointed(proposals(label_votes(_written(links), numbers), numbers).select(
+        "id", "label", "votes", share.alias("vote_share"), band.alias("band")
+    ))
+
+    right = proposed.join(numbers, ["id", "label"], "left_semi").select("id", F.lit(1).alias("right"))
+    judged = proposed.join(numbers.select("id").distinct(), "id", "left_semi").join(right, "id", "left")
+    calibration = checkpointed(judged.groupBy("band").agg(
+        F.count(F.lit(1)).alias("proteins"), F.count("right").alias("correct"), (F.count("right") / F.count(F.lit(1))).alias("accuracy")
+    ))
+    confidence = (
+        F.when(F.col("votes").isNull(), "none").when(F.col("accuracy") >= HIGH_ACCURACY, "high")
+        .when(F.col("accuracy") >= MEDIUM_ACCURACY, "medium").otherwise("low")
+    )
+    unannotated = rows.select("id").distinct().join(annotated, "id", "left_anti")
+    report = unannotated.join(proposed, "id", "left").join(calibration.select("band", "accuracy"), "band", "left").select(
+        "id", F.col("label").alias("ec_number"), F.coalesce("votes", F.lit(0)).cast("bigint").alias("votes"),
+        "vote_share", "accuracy", confidence.alias("confidence"),
+    )
+    return report, calibration
+
+
 def domain_frequencies(records: DataFrame) -> DataFrame:
     """Annotation nodes carrying each domain token: ``domain, proteins``.
 
@@ -177,22 +239,14 @@ def ec_votes(records: DataFrame, threshold: float = ANNOTATION_THRESHOLD) -> Dat
     its target: the EC text split at ';', trimmed, empty pieces dropped.  One
     row per source and EC number: ``votes`` = the number of distinct target
     ids proposing it and ``best_weight`` = the highest weight among them.
-    Both groupings combine on the map side, so a target repeated in many rows
-    or a source with many links is reduced before it is shuffled.
+    Votes are counted once for all sources with the same domain set.
     """
-    edges = annotation_edges(records, threshold=threshold)
+    unknown, known = _annotation_sides(records, False)
     complete = rec.drop_incomplete(records, rec.ANNOTATION_REQUIRED).where(rec.status() == rec.KNOWN)
-    numbers = complete.select(
-        F.col("entry").alias("target"),
-        F.explode(F.split(F.col("ec_number"), ";")).alias("_ec"),
-    ).select("target", F.trim(F.col("_ec")).alias("ec_number")).where(F.col("ec_number") != "").distinct()
-    per_target = (
-        edges.join(numbers, "target")
-        .groupBy("source", "ec_number", "target")
-        .agg(F.max("weight").alias("weight"))
-    )
-    return per_target.groupBy("source", "ec_number").agg(
-        F.count(F.lit(1)).alias("votes"), F.max("weight").alias("best_weight")
+    numbers = _ec_numbers(complete.select(F.col("entry").alias("id"), "ec_number")).withColumnRenamed("ec", "label")
+    votes = label_votes(_written(sim.link_sets(unknown, known, threshold=threshold)), numbers)
+    return votes.members.join(votes.tallies, "profile").select(
+        F.col("id").alias("source"), F.col("label").alias("ec_number"), "votes", "best_weight"
     )
 
 
@@ -263,6 +317,101 @@ def curated_out_degrees(curated: DataFrame, threshold: float = CURATED_THRESHOLD
     )
 
 
+def _curated_links(curated: DataFrame, threshold: float, size_tolerance: int | None, *carry: str | Column) -> sim.SetLinks:
+    """Linked domain sets of curated records, whose rows are ``id`` and the carried columns."""
+    table = checkpointed(curated.select(F.col("entry").alias("id"), F.col("domains").alias(sim.SET), *carry))
+    return _written(sim.link_sets(table, threshold=threshold, size_tolerance=size_tolerance))
+
+
+def protein_communities(curated: DataFrame, rounds: int = 10) -> DataFrame:
+    """Densely linked communities of the curated graph at Jaccard 0.3: ``entry, community, size``.
+
+    Common domains chain unrelated families into one connected component there;
+    label propagation tells them apart.
+    """
+    links = _curated_links(curated, CURATED_FIRST_PASS_THRESHOLD, CURATED_SIZE_TOLERANCE)
+    return set_graph.communities(links, rounds).withColumnRenamed("id", "entry")
+
+
+def nonredundant_representatives(curated: DataFrame) -> DataFrame:
+    """A representative for every curated record, none similar to another: ``entry, representative, weight``.
+
+    Longer sequences are taken first, ties by smaller entry.
+    """
+    links = _curated_links(curated, CURATED_THRESHOLD, CURATED_SIZE_TOLERANCE, F.length("sequence").alias("letters"))
+    place = F.struct((-F.col("letters")).alias("shorter"), "id")
+    return set_graph.representatives(links, place).withColumnRenamed("id", "entry")
+
+
+REPORT_THRESHOLDS = (0.3, 0.5, 0.7, 0.9)
+
+
+def threshold_report(curated: DataFrame, thresholds: Sequence[float] = REPORT_THRESHOLDS) -> DataFrame:
+    """Size, connectivity and agreement of EC numbers of the graphs that different thresholds give.
+
+    One row per threshold: ``threshold, links, isolated, components,
+    largest_component, annotated_links, agreeing_links, agreement``.  Sets are
+    linked once, at the lowest threshold, and everything is counted from them.
+    """
+    pieces = F.transform(F.split("ec_number", ";"), lambda piece: F.trim(piece))
+    numbers = F.coalesce(domain_set(F.array_remove(pieces, "")), F.array().cast("array<string>"))
+    links = _curated_links(curated, min(thresholds), None, numbers.alias("numbers"))
+    groups = checkpointed(links.left.groupBy("key", "numbers").agg(F.count(F.lit(1)).alias("n")))
+    sets = checkpointed(groups.groupBy("key").agg(
+        F.sum("n").alias("n"), F.sum(F.when(F.size("numbers") > 0, F.col("n")).otherwise(0)).alias("annotated")
+    ))
+
+    def side(table: DataFrame, end: str) -> DataFrame:
+        return table.select([F.col(c).alias("set_" + end if c == "key" else f"{c}_{end}") for c in table.columns])
+
+    # Two rows with several EC numbers in common meet at the smallest one.
+    by_number = groups.select("key", "numbers", "n", F.explode("numbers").alias("ec"))
+    agreeing = (
+        links.pairs.select("set_a", "set_b").join(side(by_number, "a"), "set_a")
+        .join(side(by_number, "b").withColumnRenamed("ec_b", "ec_a"), ["set_b", "ec_a"])
+        .where(F.col("ec_a") == F.array_min(F.array_intersect("numbers_a", "numbers_b")))
+        .groupBy("set_a", "set_b").agg(F.sum(F.col("n_a") * F.col("n_b")).alias("agreeing"))
+    )
+    pairs = (
+        links.pairs.select("set_a", "set_b", "weight").join(side(sets, "a"), "set_a").join(side(sets, "b"), "set_b")
+        .join(agreeing, ["set_a", "set_b"], "left")
+    )
+
+    def row_pairs(ordered: Column, selves: str) -> Column:
+        # Within one set, each pair came twice and each row met itself.
+        return F.when(F.col("set_a") != F.col("set_b"), ordered).otherwise(F.floor((ordered - F.col(selves)) / 2))
+
+    pairs = checkpointed(pairs.select(
+        "set_a", "set_b", "weight",
+        row_pairs(F.col("n_a") * F.col("n_b"), "n_a").alias("links"),
+        row_pairs(F.col("annotated_a") * F.col("annotated_b"), "annotated_a").alias("annotated_links"),
+        row_pairs(F.coalesce("agreeing", F.lit(0)), "annotated_a").alias("agreeing_links"),
+    ))
+    report = None
+    for threshold in thresholds:
+        linked = pairs.where(F.col("weight") > threshold)
+        edges = linked.select(F.col("set_a").alias("src"), F.col("set_b").alias("dst"))
+        components = g.connected_components(sets.select(F.col("key").alias("id")), edges)
+        sizes = components.join(sets.select(F.col("key").alias("id"), "n"), "id").groupBy("component").agg(F.sum("n").alias("n"))
+        parts = sizes.select(F.lit("part").alias("kind"), "n", *[F.lit(0).alias(c) for c in _LINK_COUNTS])
+        tagged = parts.unionByName(linked.select(F.lit("links").alias("kind"), F.lit(0).alias("n"), *_LINK_COUNTS))
+        total = [F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in _LINK_COUNTS]
+        row = tagged.agg(
+            *total,
+            F.count_if((F.col("kind") == "part") & (F.col("n") == 1)).alias("isolated"),
+            F.count_if(F.col("kind") == "part").alias("components"),
+            F.coalesce(F.max("n"), F.lit(0)).cast("bigint").alias("largest_component"),
+        ).select(
+            F.lit(float(threshold)).alias("threshold"), "links", "isolated", "components", "largest_component",
+            "annotated_links", "agreeing_links", F.try_divide("agreeing_links", "annotated_links").alias("agreement"),
+        )
+        report = row if report is None else report.unionByName(row)
+    return report
+
+
+_LINK_COUNTS = ("links", "annotated_links", "agreeing_links")
+
+
 def _written(links: sim.SetLinks) -> sim.SetLinks:
     """The same links with their pairs written once, for results that read them several times."""
     return links._replace(pairs=checkpointed(links.pairs))
@@ -313,9 +462,7 @@ def organism_links(records: DataFrame) -> DataFrame:
 
     Each edge joins two record rows; their organism texts (a missing one is
     '') form an unordered pair, written with ``organism_1 <= organism_2`` in
-    code-point order.  Shows which species share domain architectures.  The
-    count combines on the map side, so a dominant organism pair is reduced
-    before it is shuffled.
+    code-point order.  Shows which species share domain architectures.
     """
     kept = rec.drop_incomplete(records, rec.CLUSTERING_REQUIRED, allow_empty=True)
     table = checkpointed(kept.select(
@@ -323,13 +470,9 @@ def organism_links(records: DataFrame) -> DataFrame:
         domain_set(split_domains("interpro")).alias(sim.SET),
         F.coalesce(F.col("organism"), F.lit("")).alias("organism"),
     ))
-    edges = sim.ordered_pair_edges(
-        table, threshold=CLUSTERING_THRESHOLD, inclusive=True, min_overlap=CLUSTERING_MIN_OVERLAP,
-        carry=["organism"],
-    )
-    a, b = F.col("src_organism"), F.col("dst_organism")
-    return edges.groupBy(F.least(a, b).alias("organism_1"), F.greatest(a, b).alias("organism_2")).agg(
-        F.count(F.lit(1)).alias("edges")
+    links = sim.link_sets(table, threshold=CLUSTERING_THRESHOLD, inclusive=True, min_overlap=CLUSTERING_MIN_OVERLAP)
+    return set_graph.group_links(_written(links), "organism").withColumnsRenamed(
+        {"group_1": "organism_1", "group_2": "organism_2"}
     )
 
 

@@ -276,6 +276,23 @@ def ec_transfer_accuracy(spark: SparkSession, tables: str) -> DataFrame:
     return presets.ec_transfer_accuracy(_entries(spark, tables))
 
 
+def annotation_transfer_report(spark: SparkSession, tables: str) -> DataFrame:
+    """A proposed EC number with its confidence for each unannotated protein; the calibration is written beside it."""
+    report, calibration = presets.annotation_transfer(_entries(spark, tables))
+    calibration.write.parquet(fresh_output_dir(spark, "transfer_calibration"))
+    return report
+
+
+def threshold_report_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Size, connectivity and EC agreement of the curated graph at four thresholds, to choose one."""
+    return presets.threshold_report(rec.curate_records(_entries(spark, tables)))
+
+
+def protein_communities(spark: SparkSession, tables: str) -> DataFrame:
+    """Densely linked communities of the curated graph at Jaccard 0.3."""
+    return presets.protein_communities(rec.curate_records(_entries(spark, tables)))
+
+
 def organism_links(spark: SparkSession, tables: str) -> DataFrame:
     """Clustering edges counted per unordered pair of organisms."""
     return presets.organism_links(_entries(spark, tables))
@@ -393,7 +410,8 @@ def top_degree_nodes(spark: SparkSession, tables: str) -> DataFrame:
 
 def duplicate_edges(spark: SparkSession, tables: str) -> DataFrame:
     """Ordered pairs occurring more than once among clustering edges."""
-    return g.duplicate_edges(presets.clustering_edges(_entries(spark, tables)))
+    _, links = presets.clustering_links(_entries(spark, tables))
+    return set_graph.duplicate_edges(links)
 
 
 def isolated_nodes(spark: SparkSession, tables: str) -> DataFrame:
@@ -551,6 +569,18 @@ def cluster_analysis_job(spark: SparkSession, tables: str) -> DataFrame:
     return jobs.cluster_analysis_job(_entries(spark, tables), fresh_output_dir(spark, "cluster_analysis"))
 
 
+def graph_update_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Edges of the annotation graph that change when the export lines are applied to the records."""
+    return jobs.graph_update_job(
+        _entries(spark, tables), _tsv_lines(spark, tables), fresh_output_dir(spark, "graph_update")
+    )
+
+
+def nonredundant_set_job(spark: SparkSession, tables: str) -> DataFrame:
+    """A non-redundant representative for every curated protein."""
+    return jobs.nonredundant_set_job(_entries(spark, tables), fresh_output_dir(spark, "nonredundant_set"))
+
+
 def graph_import_job(spark: SparkSession, tables: str) -> DataFrame:
     """Exported nodes and links typed and resolved for a graph database."""
     return jobs.graph_import_job(

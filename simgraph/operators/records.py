@@ -194,16 +194,26 @@ def curation_trace(records: DataFrame, ids: Sequence[str], fields: str | None =
         .agg(F.min(F.struct(*dedupe_order(ids))).alias("_w"))
         .select(*[F.col(f"_w.`{c}`").alias(c) for c in ids], F.lit(True).alias("_winner"))
     )
+    # Everything that needs the sequence is computed before the join, which then
+    # moves sequences only where the caller reads them.
+    domains = F.col("domains")
+    rows = rows.select(
+        "*",
+        domain_set(valid_domains(split_domains("interpro"))).alias("domains"),
+        valid_sequence("sequence").alias("_valid"),
+        sequence_length_ok().alias("_length_ok"),
+        bad_sequence_characters("sequence").alias("bad_characters"),
+        bad_domain_tokens("interpro").alias("bad_domains"),
+    )
     joined = rows.join(winners, ids, "left")
 
-    domains = domain_set(valid_domains(split_domains("interpro")))
     rule = (
         F.when(F.col("_short"), "short_row")
         .when(~F.col("_complete"), "incomplete")
         .when(F.col("_winner").isNull(), "duplicate")
-        .when(~valid_sequence("sequence"), "invalid_sequence")
+        .when(~F.col("_valid"), "invalid_sequence")
         .when(F.size(domains) == 0, "no_valid_domain")
-        .when(~sequence_length_ok(), "length")
+        .when(~F.col("_length_ok"), "length")
     )
     return joined.select(
         *ids,
@@ -211,11 +221,11 @@ def curation_trace(records: DataFrame, ids: Sequence[str], fields: str | None =
         *[c for c in RECORD_COLUMNS if c != "entry"],
         F.col("entry").alias("raw_entry"),
         "first_field",
-        domains.alias("domains"),
+        "domains",
         status().alias("status"),
         rule.alias("rule"),
-        bad_sequence_characters("sequence").alias("bad_characters"),
-        bad_domain_tokens("interpro").alias("bad_domains"),
+        "bad_characters",
+        "bad_domains",
     )
 
 

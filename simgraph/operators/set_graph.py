@@ -109,6 +109,29 @@ def group_links(links: SetLinks, group: str) -> DataFrame:
     return counted.groupBy("group_1", "group_2").agg(F.sum("n").cast("bigint").alias("edges")).where("edges > 0")
 
 
+def neighbourhood(seeds: DataFrame, vertices: DataFrame, links: SetLinks, hops: int = 2) -> DataFrame:
+    """Ids within ``hops`` edges of each seed, direction ignored: ``seed, id, hops``.
+
+    For a table linked with itself.  Each hop goes from the ids reached last to
+    their sets, on to the sets linked with those, and to the ids holding them,
+    so it touches rows near the seeds and never the edges between them.  A seed
+    that is not among the vertices gives no rows.
+    """
+    held = links.left.select("id", "key").distinct()
+    pairs = links.pairs.select(F.col("set_a").alias("key"), F.col("set_b").alias("other"))
+    start = seeds.select("id").distinct().join(vertices.select("id"), "id", "left_semi")
+    reached = last = checkpointed(start.select(F.col("id").alias("seed"), "id", F.lit(0).alias("hops")))
+    for hop in range(1, hops + 1):
+        at = checkpointed(last.join(held, "id").select("seed", "key").distinct())
+        linked = at.join(pairs, "key").select("seed", F.col("other").alias("key")).unionByName(
+            at.withColumnRenamed("key", "other").join(pairs, "other").select("seed", "key")
+        ).distinct()
+        near = linked.join(held, "key").select("seed", "id").distinct()
+        last = checkpointed(near.join(reached, ["seed", "id"], "left_anti").withColumn("hops", F.lit(hop)))
+        reached = reached.unionByName(last)
+    return reached
+
+
 def _both_ways(pairs: DataFrame) -> DataFrame:
     """Every link between two different sets in both directions: ``key, other, weight``."""
     apart = pairs.where("set_a != set_b")

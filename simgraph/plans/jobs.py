@@ -3,7 +3,7 @@
 Each job takes its input DataFrames and an output root folder, writes every
 export with an explicit save mode (a rerun replaces its outputs and never
 appends), and returns its headline table, read back from what it wrote where
-possible.  Tables used more than once are checkpointed to the shared folder,
+possible.  Tables used more than once are written to the shared folder first,
 which cuts lineage and lets a restarted stage reuse them.
 """
 
@@ -19,7 +19,7 @@ from simgraph.operators import similarity as sim
 from simgraph.operators import sinks
 from simgraph.operators import stats
 from simgraph.plans import presets
-from simgraph.session import checkpointed
+from simgraph.session import checkpointed, stored
 from simgraph.sources import exports as ex
 from simgraph.sources import tsv
 
@@ -39,7 +39,7 @@ def annotation_graph_job(tsv_lines: DataFrame, root: str, sample_fraction: float
     """
     spark = tsv_lines.sparkSession
     root = root.rstrip("/")
-    records = checkpointed(tsv.parse_records(tsv.scan_tsv_lines(tsv_lines)))
+    records = stored(tsv.parse_records(tsv.scan_tsv_lines(tsv_lines)), "records")
     nodes = presets.annotation_nodes(records)
     edges = presets.capped_annotation_edges(records)
 
@@ -69,7 +69,7 @@ def curated_graph_job(tsv_lines: DataFrame, root: str) -> DataFrame:
     """
     spark = tsv_lines.sparkSession
     root = root.rstrip("/")
-    trace = checkpointed(rec.curation_trace(tsv.scan_tsv_lines(tsv_lines), ["path", "line_no"], fields="fields"))
+    trace = stored(rec.curation_trace(tsv.scan_tsv_lines(tsv_lines), ["path", "line_no"], fields="fields"), "trace")
     curated = trace.where(F.col("rule").isNull()).select(*rec.RECORD_COLUMNS, "domains", "status")
 
     sinks.write_jsonl(curated.select(
@@ -118,7 +118,7 @@ def cluster_analysis_job(records: DataFrame, root: str) -> DataFrame:
     ranks = g.pagerank(vertices, edges)
 
     sinks.export_result_tables(edges, degrees, components, f"{root}/tables")
-    sinks.write_jsonl(g.duplicate_edges(edges), f"{root}/duplicate_edges", "errorifexists")
+    sinks.write_jsonl(set_graph.duplicate_edges(links), f"{root}/duplicate_edges", "errorifexists")
     sinks.write_jsonl(g.isolated_nodes(vertices, degrees), f"{root}/isolated_nodes", "errorifexists")
 
     return (
@@ -142,7 +142,8 @@ def graph_import_job(node_rows: DataFrame, link_rows: DataFrame, root: str) -> D
     resolved = g.resolve_edge_endpoints(links, node_rows.select("id"))
     relationships = sinks.property_graph_relationships(resolved)
     sinks.export_property_graph(sinks.property_graph_nodes(node_rows), relationships, root)
-    return relationships.select("source", "target", "weight", "type")
+    written = sinks.read_csv(links.sparkSession, f"{root}/relationships", "type string, source string, target string, weight double")
+    return written.select("source", "target", "weight", "type")
 
 
 def graph_update_job(records: DataFrame, tsv_lines: DataFrame, root: str) -> DataFrame:
@@ -200,7 +201,7 @@ def nonredundant_set_job(records: DataFrame, root: str) -> DataFrame:
     returned: ``entry, representative, weight``.
     """
     root = root.rstrip("/")
-    curated = checkpointed(rec.curate_records(records))
+    curated = stored(rec.curate_records(records), "curated")
     presets.nonredundant_representatives(curated).write.mode("overwrite").parquet(f"{root}/assignment")
     assigned = records.sparkSession.read.parquet(f"{root}/assignment")
     chosen = assigned.where(F.col("entry") == F.col("representative")).select("entry")
@@ -235,6 +236,12 @@ def merge_node_parts(part_lines: DataFrame, root: str, width: int = 6) -> tuple[
     return rows, report
 
 
+def read_merged_nodes(spark: SparkSession, root: str) -> DataFrame:
+    """Node rows written by :func:`merge_node_parts`."""
+    schema = ", ".join(f"{c} string" for c in sinks.NODE_CSV_COLUMNS) + ", folder string"
+    return sinks.read_csv(spark, f"{root.rstrip('/')}/nodes_csv", schema).select(*sinks.NODE_CSV_COLUMNS)
+
+
 def part_lines_in(part_lines: DataFrame, marker: str) -> DataFrame:
     """Lines of ``part-*`` files under folders named ``marker``.
 
@@ -281,9 +288,9 @@ def read_json_arrays(spark: SparkSession, path: str) -> DataFrame:
 def part_merge_job(part_lines: DataFrame, root: str) -> DataFrame:
     """Merge node CSV parts and edge JSON-line parts left in export folders.
 
-    Returns the merged node rows ``id, name, gene, organism, domains, status``.
+    Returns the merged node rows ``id, name, gene, organism, domains, status``, read back.
     """
-    rows, _ = merge_node_parts(part_lines, root)
+    merge_node_parts(part_lines, root)
     merge_edge_parts(part_lines, root)
-    return rows.select(*sinks.NODE_CSV_COLUMNS)
+    return read_merged_nodes(part_lines.sparkSession, root)
 

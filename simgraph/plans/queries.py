@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from simgraph import functions as fn
+from simgraph import streaming
 from simgraph.operators import graph as g
 from simgraph.operators import records as rec
 from simgraph.operators import set_graph
@@ -80,6 +81,15 @@ def scan_json_parts(spark: SparkSession, tables: str) -> DataFrame:
     return records
 
 
+def tsv_stream_ingest(spark: SparkSession, tables: str) -> DataFrame:
+    """Records parsed from the export lines, read as a stream of the table's files."""
+    root = fresh_output_dir(spark, "tsv_stream")
+    # A pattern, because a stream takes a plain path for a folder and the table may be one file.
+    lines = streaming.line_table_stream(spark, tables.rstrip("/") + "/{tsv_lines.parquet}")
+    streaming.ingest_tsv_stream(lines, f"{root}/table", f"{root}/checkpoint").awaitTermination()
+    return streaming.read_ingested(spark, f"{root}/table")
+
+
 # ---------------------------------------------------------------- record operators
 
 def split_domains(spark: SparkSession, tables: str) -> DataFrame:
@@ -461,7 +471,7 @@ def neighbourhood(spark: SparkSession, tables: str) -> DataFrame:
     """Vertices within two hops of the ten highest-degree vertices."""
     vertices, links = presets.clustering_links(_entries(spark, tables))
     seeds = stats.top_degree_nodes(set_graph.link_degrees(links)).select("id")
-    return g.neighbourhood(seeds, vertices, checkpointed(sim.pair_edges(links)), hops=2)
+    return set_graph.neighbourhood(seeds, vertices, links, hops=2)
 
 
 def sampled_subgraph(spark: SparkSession, tables: str) -> DataFrame:
@@ -533,8 +543,7 @@ def compact_csv_parts(spark: SparkSession, tables: str) -> DataFrame:
     """Node CSV parts merged per folder with a header, bad files skipped; read back."""
     root = fresh_output_dir(spark, "compacted")
     jobs.merge_node_parts(_part_lines(spark, tables), root)
-    schema = ", ".join(f"{c} string" for c in sinks.NODE_CSV_COLUMNS) + ", folder string"
-    return sinks.read_csv(spark, f"{root}/nodes_csv", schema).select(*sinks.NODE_CSV_COLUMNS)
+    return jobs.read_merged_nodes(spark, root)
 
 
 def export_json_array(spark: SparkSession, tables: str) -> DataFrame:

@@ -62,6 +62,16 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to the shared folder as Parquet and read back.
+
+    For wide tables that several reports read: each then reads only its columns.
+    """
+    folder = fresh_output_dir(df.sparkSession, name)
+    df.write.parquet(folder)
+    return df.sparkSession.read.parquet(folder)
+
+
 def fresh_output_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder below the shared folder for one run's exports."""
     return f"{shared_dir(spark).rstrip('/')}/simgraph-exports/{name}-{uuid.uuid4().hex}"

@@ -13,7 +13,6 @@ repeated.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from simgraph.sources import tsv
@@ -30,27 +29,20 @@ def line_table_stream(spark: SparkSession, landing: str, max_files_per_trigger:
 
 
 def text_file_stream(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream TSV text files as numbered lines ``(path, line_no, line)`` as they land.
+    """Stream the lines of TSV text files ``(path, split, line)`` as they land.
 
-    Each file is read whole, so line numbers are exact; a file must stay below
-    Spark's 2 GB row limit.
+    Large files are read split by split.  The ingest numbers the lines of each batch.
     """
-    reader = spark.readStream.format("text").option("wholetext", "true")
+    reader = spark.readStream.format("text").option("lineSep", "\n")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    raw = reader.load(landing)
-    text = F.col("value")
-    pieces = F.split(text, "\n", -1)
-    lines = F.when(text == "", F.array().cast("array<string>")).when(
-        text.endswith("\n"), F.slice(pieces, 1, F.size(pieces) - 1)
-    ).otherwise(pieces)
-    return raw.select(
-        F.col("_metadata.file_path").alias("path"), F.posexplode(lines).alias("pos", "line")
-    ).select("path", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line")
+    return tsv.text_lines(reader.load(landing))
 
 
 def _write_batch(table: str):
     def write(batch: DataFrame, batch_id: int) -> None:
+        if "line_no" not in batch.columns:
+            batch = tsv.number_lines(batch)
         parsed = tsv.parse_records(tsv.scan_tsv_lines(batch))
         parsed.write.mode("overwrite").parquet(f"{table.rstrip('/')}/batch_id={batch_id}")
 

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from simgraph.operators import enzyme_class
 from simgraph.operators import graph as g
 from simgraph.operators import records as rec
 from simgraph.operators import set_graph
@@ -209,6 +210,22 @@ def nonredundant_set_job(records: DataFrame, root: str) -> DataFrame:
     return assigned
 
 
+def enzyme_class_job(records: DataFrame, root: str) -> DataFrame:
+    """Train a model of the main enzyme class on curated proteins and predict the class of each.
+
+    It reaches unannotated proteins that resemble no annotated one.  Annotated
+    proteins are predicted without their own record.  Writes the ``model``, the
+    ``predictions``, which are returned, and the ``accuracy`` per class.
+    """
+    spark, root = records.sparkSession, root.rstrip("/")
+    curated = stored(rec.curate_records(records).select("entry", "domains", "ec_number"), "curated")
+    enzyme_class.train(curated).write.mode("overwrite").parquet(f"{root}/model")
+    enzyme_class.predict(curated, spark.read.parquet(f"{root}/model")).write.mode("overwrite").parquet(f"{root}/predictions")
+    predictions = spark.read.parquet(f"{root}/predictions")
+    enzyme_class.accuracy_per_class(predictions).write.mode("overwrite").parquet(f"{root}/accuracy")
+    return predictions
+
+
 class NoGoodPartFile(RuntimeError):
     """A folder of part files holds no part file, or none that can be read."""
 

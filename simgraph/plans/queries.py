@@ -590,6 +590,11 @@ def nonredundant_set_job(spark: SparkSession, tables: str) -> DataFrame:
     return jobs.nonredundant_set_job(_entries(spark, tables), fresh_output_dir(spark, "nonredundant_set"))
 
 
+def enzyme_class_model(spark: SparkSession, tables: str) -> DataFrame:
+    """The main enzyme class of every curated protein, predicted from its domains."""
+    return jobs.enzyme_class_job(_entries(spark, tables), fresh_output_dir(spark, "enzyme_class"))
+
+
 def graph_import_job(spark: SparkSession, tables: str) -> DataFrame:
     """Exported nodes and links typed and resolved for a graph database."""
     return jobs.graph_import_job(

@@ -8,6 +8,7 @@ import pytest
 
 from compare import bag, difference
 from hand_rows import HAND_ROWS
+from simgraph.operators import enzyme_class
 from simgraph.operators.records import RECORD_COLUMNS
 from simgraph.plans import presets, queries
 
@@ -144,3 +145,16 @@ def test_transfer_accuracy_hides_the_held_out_protein(spark, tables):
     # K1 resembles K2 alone, whose number is not its own.
     seed = next(s for s in range(1000) if held(s) == {"K1"})
     assert tuple(presets.ec_transfer_accuracy(proteins, fraction=0.5, seed=seed).first()) == (1, 1, 0, 0.0)
+
+
+def test_enzyme_class_is_learned_from_other_records(spark):
+    # Domain A means class 1 and B class 2, but for one record that only its own number could explain.
+    proteins = [(f"a{i}", ["A"], "1.1.1.1") for i in range(5)] + [(f"b{i}", ["B"], " 2.7.1.1") for i in range(5)]
+    proteins += [("odd", ["A"], "3.1.1.1"), ("new", ["B"], None), ("bare", [], "8.1.1.1")]
+    table = spark.createDataFrame(proteins, "entry string, domains array<string>, ec_number string")
+    got = {r.entry: r for r in enzyme_class.predict(table, enzyme_class.train(table)).collect()}
+    assert len(got) == len(proteins)
+    assert [got[e].predicted_class for e in ("a0", "b4", "odd", "new")] == [1, 2, 1, 2]
+    assert got["odd"].true_class == 3 and got["new"].true_class is None and got["bare"].true_class is None
+    assert all(0 < r.probability <= 1 for r in got.values())
+    assert {r.true_class: r.correct for r in enzyme_class.accuracy_per_class(spark.createDataFrame(list(got.values()))).collect()} == {1: 5, 2: 5, 3: 0}

@@ -214,6 +214,13 @@ def test_later_passages_go(spark):
     assert drop_repeated_lines(docs.limit(0)).count() == 0
 
 
+def test_later_passages_go_inside_lines_and_from_short_texts(spark):
+    texts = ["New. One a. Two b! Three c? End.", "Other. One a. Two b! Three c? Last.", "x\nOne a. Two b!\nThree c? y", "Only this.", "Only this.", "", "", "前。一。二。三。", "一。二。三。后"]
+    rows = drop_repeated_lines(documents(spark, texts)).orderBy("doc_id").collect()
+    assert [r["text"] for r in rows] == [texts[0], "Other. Last.", "x\ny", "Only this.", "", "", "", texts[7], "后"]
+    assert [r["removed_lines"] for r in rows] == [0, 3, 3, 0, 1, 0, 0, 0, 3]
+
+
 # Benchmark passages
 
 

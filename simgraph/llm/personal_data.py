@@ -32,8 +32,16 @@ _PATTERNS = {
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 _OCTET = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]?[0-9])"
-#: Words that could be identifiers: at least four digits, or an at sign.
-_CANDIDATE = r"(?<!\S)(?=[^\s@]*+@|(?:[^\s0-9]*+[0-9]){4})\S++"
+#: Private-use characters that stand for a known identifier while others are looked for: its first one, and the rest.
+_FIRST, _REST = "\ue000", "\ue001"
+_GROUP = r"[0-9]++(?:[./][0-9]++)*+"
+#: What could be an identifier: a known one; groups of digits joined by spaces, brackets or hyphens; or a word.
+#: The last two have at least four digits, or the word an at sign.
+_CANDIDATE = "|".join([
+    rf"{_FIRST}{_REST}*+",
+    rf"(?<![\w@+(./-])[+(]*+(?=(?:(?:[\x20()-]|[./](?=[0-9]))*+[0-9]){{4}}){_GROUP}(?:[\x20()-]++{_GROUP})++(?![-./,_]?[A-Za-z0-9@])",
+    rf"(?<![^\s{_FIRST}{_REST}])(?=[^\s@{_FIRST}]*+@|(?:[^\s0-9{_FIRST}]*+[0-9]){{4}})[^\s{_FIRST}]++",
+])
 
 _SPANS = "array<struct<start:int,end:int,text:string,before:string>>"
 
@@ -82,10 +90,11 @@ def _last_words(text: Column) -> Column:
 
 
 def fixed_forms(docs: DataFrame) -> DataFrame:
-    """``row, doc_id, spans, candidates``: identifiers of fixed form, and words that could be others.
+    """``row, doc_id, spans, candidates``: identifiers of fixed form, and these with what could be others.
 
-    ``spans`` holds ``start, end, kind_at`` (place in ``KINDS``), ``text`` and
-    ``before`` (the last words before it); ``candidates`` the same without a kind.
+    ``spans`` holds ``start, kind_at`` (place in ``KINDS``), ``end`` and
+    ``text``; ``candidates`` also ``before``, the last words before it, and no
+    ``kind_at`` where the form does not tell it.
     """
     text = F.coalesce("text", F.lit(""))
 
@@ -93,9 +102,20 @@ def fixed_forms(docs: DataFrame) -> DataFrame:
         found = F.filter(_matches(text, _PATTERNS[kind]), lambda m: _holds(kind, m["text"]))
         return F.transform(found, lambda m: F.struct(m["start"].alias("start"), F.lit(KINDS.index(kind)).alias("kind_at"), m["end"].alias("end"), m["text"].alias("text")))
 
-    words = F.transform(_matches(text, _CANDIDATE), lambda m: F.struct(m["start"].alias("start"), m["end"].alias("end"), m["text"].alias("text"), _last_words(m["before"]).alias("before")))
-    spans = F.array_sort(F.concat(*map(of_kind, KINDS)))
-    return docs.select("doc_id", spans.alias("spans"), words.alias("candidates")).withColumn("row", F.monotonically_increasing_id())
+    def candidate(m: Column) -> Column:
+        seed = F.when(m["text"].startswith(_FIRST), F.get(F.filter("spans", lambda s: s["start"] == m["start"]), F.lit(0)))
+        written = F.lower(F.coalesce(seed["text"], m["text"]))
+        return F.struct(m["start"].alias("start"), m["end"].alias("end"), written.alias("text"), _last_words(m["before"]).alias("before"), seed["kind_at"].alias("kind_at"))
+
+    def hide(shown: Column, s: Column) -> Column:
+        length = s["end"] - s["start"]
+        return F.overlay(shown, F.rpad(F.lit(_FIRST), length, F.lit(_REST)), s["start"] + 1, length)
+
+    hidden = F.aggregate("spans", text, hide)
+    candidates = F.transform(let(hidden, lambda t: _matches(t, _CANDIDATE)), candidate)
+    candidates = F.filter(candidates, lambda c: ~c["text"].startswith(_FIRST))
+    found = docs.select("doc_id", "text", F.array_sort(F.concat(*map(of_kind, KINDS))).alias("spans"))
+    return found.select("doc_id", "spans", candidates.alias("candidates")).withColumn("row", F.monotonically_increasing_id())
 
 
 def induced_patterns(instances: DataFrame, rounds: int = ROUNDS, min_confidence: float = MIN_CONFIDENCE, min_support: int = MIN_SUPPORT) -> DataFrame:
@@ -126,11 +146,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     have none, and repeated rows are searched one by one.
     """
     rows = checkpointed(fixed_forms(docs))
-    overlaps = lambda c: lambda s: (s["start"] < c["end"]) & (c["start"] < s["end"])
-    # A word that holds a seed is an instance of the seed's kind.
-    kind = lambda c: F.array_max(F.transform(F.filter("spans", overlaps(c)), lambda s: s["kind_at"]))
-    marked = F.transform("candidates", lambda c: F.struct(c["start"].alias("start"), c["end"].alias("end"), F.lower(c["text"]).alias("text"), c["before"].alias("before"), kind(c).alias("kind_at")))
-    instances = rows.select("row", F.explode(marked).alias("c")).select("row", "c.*")
+    instances = rows.select("row", F.explode("candidates").alias("c")).select("row", "c.*")
     patterns = induced_patterns(instances)
     place = F.struct("start", "kind_at", "end")
     added = instances.where("kind_at is null").drop("kind_at").join(patterns, "before").groupBy("row").agg(F.sort_array(F.collect_set(place)).alias("added"))

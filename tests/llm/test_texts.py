@@ -96,6 +96,14 @@ def test_contexts_reveal_other_identifiers(spark):
     assert [texts[r["doc_id"]][s["start"] : s["end"]] for r in rows for s in r["added"]] == ["0155-5010-77"]
 
 
+def test_contexts_reveal_numbers_written_in_groups(spark):
+    # Made-up numbers: the known ones and those to find are both written with spaces.
+    texts = [f"so call me at +1 (555) 010-{i:04d} today" for i in range(9)] + [f"my card is: 4111 1111 1111 1111 {'x' * i}" for i in range(2)]
+    texts += ["well call me at (0155) 5010 77-12, or a@b.de", "order no. 0155 5010 78 came", "so me at 1.2.3.4 0155 5010 79", "\ue000 me at \ue000\ue001 12 34ab"]
+    rows = personal_data.find_personal_data(documents(spark, texts)).orderBy("doc_id").collect()
+    assert [texts[r["doc_id"]][s["start"] : s["end"]] for r in rows for s in r["added"]] == ["(0155) 5010 77-12"]
+
+
 # Quality and toxicity
 
 

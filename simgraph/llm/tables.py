@@ -54,6 +54,7 @@ def sampled(docs: DataFrame, marked: DataFrame, usable: Column, limit: int) -> D
     ``usable`` is a condition on ``doc_id``; rows for which it fails are never chosen.
     """
     ids = marked.where(usable)
-    share = min(1.0, limit / max(1, ids.count()))
-    chosen = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000)
+    # The share of all 64-bit hashes, so that it stays above zero at any number of rows.
+    hashes = min(2**64, limit * 2**64 // max(1, ids.count()))
+    chosen = F.xxhash64("doc_id") <= F.lit(max(0, hashes - 1) - 2**63)
     return docs.select("doc_id", "text").where(usable & chosen).join(ids.where(chosen), "doc_id").limit(limit)

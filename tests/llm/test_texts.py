@@ -15,6 +15,7 @@ from simgraph.llm import chat, language_model, personal_data, pieces, quality, t
 from simgraph.llm.decontamination import contamination, drop_contaminated
 from simgraph.llm.repeated_lines import drop_repeated_lines
 from simgraph.llm.simhash import drop_near_duplicates, near_duplicates, text_fingerprint
+from simgraph.llm.tables import sampled
 from simgraph.llm.vector_graph import linked_vectors
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint"
@@ -107,6 +108,12 @@ def test_contexts_reveal_numbers_written_in_groups(spark):
 # Quality and toxicity
 
 
+def test_small_shares_still_give_a_sample(spark):
+    docs = spark.range(5_000_000).select(F.col("id").alias("doc_id"), F.lit("a").alias("text"))
+    assert 1 <= sampled(docs, docs.select("doc_id"), F.lit(True), 4).count() <= 4
+    assert sampled(docs.limit(50), docs.limit(50).select("doc_id"), F.lit(True), 50).count() == 50
+
+
 def test_quality_separates_held_out_texts(spark):
     draw = random.Random(1)
     texts = [prose(draw, 80) if i % 4 else re.sub(r"\s+", "%%% ", prose(draw, 80)).upper() for i in range(600)]

@@ -11,9 +11,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from simgraph.operators.graph import PAGERANK_ROUNDS, RESET_PROBABILITY
 from simgraph.operators.similarity import SetLinks, pair_edges
 from simgraph.session import checkpointed
 
+#: Consecutive ids that one task adds up at most when values are summed in the order of ids.
+STRETCH_IDS = 100_000
+
 
 def weight_counts(links: SetLinks) -> DataFrame:
     """Edges per weight between two tables, one for every pair of rows: ``weight, times``."""
@@ -132,6 +136,71 @@ def neighbourhood(seeds: DataFrame, vertices: DataFrame, links: SetLinks, hops:
     return reached
 
 
+def _near_ids(ids: DataFrame, links: SetLinks, runs: int) -> DataFrame:
+    """The ids around every linked set: ``key, id, takes, sends, stretch``.
+
+    ``takes`` counts the id's rows that hold the set and ``sends`` those that
+    hold a set linked with it, so an id has ``takes * sends`` edges with another
+    one, added up over the sets.  ``stretch`` numbers the runs of consecutive ids.
+    """
+    held = links.left.groupBy("id", "key").agg(F.count(F.lit(1)).alias("times"))
+    selves = links.pairs.where("set_a = set_b").select(F.col("set_a").alias("key"), F.col("set_b").alias("other"))
+    ways = _both_ways(links.pairs).select("key", "other").unionByName(selves)
+    sends = ways.join(held.withColumnRenamed("key", "other"), "other").select("key", "id", F.lit(0).alias("takes"), F.col("times").alias("sends"))
+    takes = held.join(ways, "key", "left_semi").select("key", "id", F.col("times").alias("takes"), F.lit(0).alias("sends"))
+    near = sends.unionByName(takes).groupBy("key", "id").agg(F.sum("takes").alias("takes"), F.sum("sends").alias("sends"))
+    if runs <= 1:
+        return near.withColumn("stretch", F.lit(0))
+    places = ids.repartitionByRange(runs, "id").withColumn("stretch", F.spark_partition_id())
+    return near.join(checkpointed(places), "id")
+
+
+def _received(near: DataFrame, value: Column, earlier_only: bool, runs: int) -> DataFrame:
+    """``value`` summed over the edges of each id to smaller ids, or to all others: ``id, received``, a row per set."""
+    near = near.select("key", "id", "takes", "stretch", value.alias("value"))
+    taking, takes = F.col("takes") > 0, F.col("takes")
+    if not earlier_only:
+        sums = near.groupBy("key").agg(F.sum("value").alias("all"))
+        return near.where(taking).join(sums, "key").select("id", (takes * (F.col("all") - F.col("value"))).alias("received"))
+    # Summed within stretches of ids and then over them, so a set near very many ids is no single task.
+    before = (Window.unboundedPreceding, -1)
+    inside = F.sum("value").over(Window.partitionBy("key", "stretch").orderBy("id").rowsBetween(*before))
+    within = near.withColumn("inside", inside).where(taking & F.col("inside").isNotNull()).select("id", (takes * F.col("inside")).alias("received"))
+    if runs <= 1:
+        return within
+    outside = F.sum("sum").over(Window.partitionBy("key").orderBy("stretch").rowsBetween(*before))
+    sums = near.groupBy("key", "stretch").agg(F.sum("value").alias("sum")).select("key", "stretch", outside.alias("outside"))
+    across = near.where(taking).join(sums.where("outside is not null"), ["key", "stretch"]).select("id", (takes * F.col("outside")).alias("received"))
+    return within.unionByName(across)
+
+def pagerank(vertices: DataFrame, links: SetLinks, undirected: bool = False, rounds: int = PAGERANK_ROUNDS,
+             reset_probability: float = RESET_PROBABILITY) -> DataFrame:
+    """Fixed-round PageRank of a table linked with itself, each edge leading from the smaller to the larger id.
+
+    The same ranks as :func:`simgraph.operators.graph.pagerank` over all edges:
+    an id receives from the smaller ids near its sets, so sums running along
+    the ids take the place of edges.  ``vertices`` holds distinct ids.  With
+    ``undirected`` every edge is followed both ways.  Returns ``id, pagerank``.
+    """
+    ids = checkpointed(vertices.select("id"))
+    runs = -(-ids.count() // STRETCH_IDS)
+    near = checkpointed(_near_ids(ids, links, runs))
+    leaving = _received(near, F.col("sends"), False, runs)
+    if not undirected:
+        entering = _received(near, F.col("sends"), True, runs)
+        leaving = leaving.unionByName(entering.select("id", (-F.col("received")).alias("received")))
+    leaving = leaving.groupBy("id").agg(F.sum("received").alias("n")).where("n > 0")
+    shares = near.join(leaving, "id", "left").withColumn("share", F.coalesce(F.col("sends") / F.col("n"), F.lit(0.0)))
+    shares = checkpointed(shares.select("key", "id", "takes", "stretch", "share"))
+    ranks, nothing = ids.withColumn("rank", F.lit(1.0)), ids.withColumn("received", F.lit(0.0))
+    for _ in range(rounds):
+        received = _received(shares.join(ranks, "id"), F.col("share") * F.col("rank"), not undirected, runs).unionByName(nothing)
+        rank = reset_probability + (1 - reset_probability) * F.sum("received")
+        ranks = checkpointed(received.groupBy("id").agg(rank.alias("rank")))
+    total, n = ranks.agg(F.sum("rank"), F.count(F.lit(1))).first()
+    return ranks.select("id", (F.col("rank") * (n / (total or 1))).alias("pagerank"))
+
+
 def _both_ways(pairs: DataFrame) -> DataFrame:
     """Every link between two different sets in both directions: ``key, other, weight``."""
     apart = pairs.where("set_a != set_b")

@@ -31,6 +31,7 @@ records is expanded cell by cell (:func:`expand_pairs`).
 from __future__ import annotations
 
 from collections.abc import Sequence
+from decimal import Decimal
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -59,15 +60,21 @@ def jaccard_scores(pairs: DataFrame, left: str, right: str) -> DataFrame:
     return pairs.select("*", *jaccard_columns(F.col(left), F.col(right)))
 
 
-def _passes(inter: Column, union: Column, threshold: float, inclusive: bool, min_overlap: int) -> Column:
-    bound = decimal_literal(threshold) * union
-    score_ok = (inter >= bound) if inclusive else (inter > bound)
-    return score_ok & (inter >= min_overlap) & (union > 0)
+def _least_overlap(sizes: Column, threshold: float, inclusive: bool, min_overlap: int) -> Column:
+    """Shared tokens that two sets need at least, given the sum of their sizes, in whole numbers.
+
+    With the threshold as the fraction ``p / q``, a score of at least ``p / q``
+    means ``(p + q) * shared >= p * sizes``.
+    """
+    p, q = Decimal(str(threshold)).as_integer_ratio()
+    round_up = p + q - 1 if inclusive else p + q
+    needed = F.call_function("div", sizes.cast("bigint") * p + round_up, F.lit(p + q).cast("bigint"))
+    return F.greatest(needed, F.lit(max(min_overlap, 1)))
 
 
 # Sets compared with each other in one cell of a token: a token in the prefixes
 # of more sets is cut into blocks of about this many.
-TOKEN_BLOCK_SETS = 2048
+TOKEN_BLOCK_SETS = 256
 
 
 class SetLinks(NamedTuple):
@@ -168,22 +175,18 @@ def link_sets(
     if size_tolerance is not None:
         cond = cond & (F.abs(na - nb) <= size_tolerance)
     # When this token is the first one shared, only the tokens from here on can be.
-    most = F.least(na - F.col("a.pos"), nb - F.col("b.pos"))
-    cond = cond & _passes(most, na + nb - most, threshold, inclusive, min_overlap)
+    needed = _least_overlap(na + nb, threshold, inclusive, min_overlap)
+    cond = cond & (F.least(na - F.col("a.pos"), nb - F.col("b.pos")) >= needed)
     # Emit each pair once: at the first token the two sets share.
     cond = cond & ~F.arrays_overlap(F.slice("a.tokens", 1, F.col("a.pos")), F.slice("b.tokens", 1, F.col("b.pos")))
 
     inter = F.size(F.array_intersect("a.tokens", "b.tokens"))
-    scored = a.join(b, cond).select(
+    scored = a.join(b, cond & (inter >= needed)).select(
         F.col("a.key").alias("set_a"), F.col("b.key").alias("set_b"), F.col("a.rows_a"), F.col("b.rows_b"),
-        inter.alias("intersection_size"), (na + nb).alias("_n"),
-    ).withColumn("union_size", F.col("_n") - F.col("intersection_size"))
-    pairs = scored.where(
-        _passes(F.col("intersection_size"), F.col("union_size"), threshold, inclusive, min_overlap)
-    ).select(
-        "set_a", "set_b", "rows_a", "rows_b", "intersection_size", "union_size",
-        (F.col("intersection_size") / F.col("union_size")).alias("weight"),
+        inter.alias("intersection_size"), (na + nb - inter).alias("union_size"),
     )
+    # Written once: every use of the pairs would join the sets again.
+    pairs = checkpointed(scored.withColumn("weight", F.col("intersection_size") / F.col("union_size")))
     keys = sets.select(SET, "key")
     keyed = left.join(keys, SET).drop(SET)
     return SetLinks(pairs, keyed, keyed if self_join else right.join(keys, SET).drop(SET))
@@ -195,9 +198,10 @@ def link_sets(
 EXPANSION_GROUP_ROWS = 2048
 
 
-def _groups(rows: DataFrame, set_col: str, group_rows: int) -> DataFrame:
-    counts = rows.groupBy(set_col).agg(F.count(F.lit(1)).alias("_m"))
-    return counts.select(set_col, F.greatest(F.ceil(F.col("_m") / F.lit(group_rows)), F.lit(1)).cast("int").alias("_g"))
+def _crowded(rows: DataFrame, set_col: str, group_rows: int) -> DataFrame:
+    """Sets held by more than ``group_rows`` rows, with the number of groups their rows are cut into."""
+    counts = rows.groupBy(F.col(set_col).alias("set_x")).agg(F.count(F.lit(1)).alias("_m"))
+    return counts.where(F.col("_m") > group_rows).select("set_x", F.ceil(F.col("_m") / F.lit(group_rows)).cast("int").alias("_g"))
 
 
 def expand_pairs(pairs: DataFrame, left: DataFrame, right: DataFrame, group_rows: int | None = None) -> DataFrame:
@@ -211,16 +215,22 @@ def expand_pairs(pairs: DataFrame, left: DataFrame, right: DataFrame, group_rows
     The output of a pair is the product of its row counts, which can dwarf its
     input when a set is held by many rows (a family of identical records), and
     adaptive execution sizes tasks by input bytes only.  Pairs whose sets are
-    held by at most ``group_rows`` rows take two plain joins; the others are cut
-    into a grid in the same plan: each side's rows get a salt, deterministic for
+    held by at most ``group_rows`` rows take two plain joins; the others, where
+    there are any, are cut into a grid: each side's rows get a salt, deterministic for
     a deterministic input, the pair is repeated for every cell of salts, and
     the rows meet cell by cell, so one task emits at most ``group_rows``
     squared rows however large the family.
     """
     group_rows = group_rows or EXPANSION_GROUP_ROWS
-    ga = _groups(left, "set_a", group_rows).withColumnRenamed("_g", "_ga")
-    gb = _groups(right, "set_b", group_rows).withColumnRenamed("_g", "_gb")
-    sized = pairs.join(ga, "set_a").join(gb, "set_b")
+    crowded = checkpointed(
+        _crowded(left, "set_a", group_rows).withColumn("_left", F.lit(True))
+        .unionByName(_crowded(right, "set_b", group_rows).withColumn("_left", F.lit(False)))
+    )
+    if crowded.isEmpty():
+        return pairs.join(left, "set_a").join(right, "set_b")
+    ga = crowded.where("_left").select(F.col("set_x").alias("set_a"), F.col("_g").alias("_ga"))
+    gb = crowded.where("not _left").select(F.col("set_x").alias("set_b"), F.col("_g").alias("_gb"))
+    sized = pairs.join(ga, "set_a", "left").join(gb, "set_b", "left").fillna(1, ["_ga", "_gb"])
     small = (F.col("_ga") == 1) & (F.col("_gb") == 1)
 
     plain = sized.where(small).drop("_ga", "_gb").join(left, "set_a").join(right, "set_b")
@@ -233,17 +243,17 @@ def expand_pairs(pairs: DataFrame, left: DataFrame, right: DataFrame, group_rows
     )
     salted_a = (
         left.withColumn("_row", F.monotonically_increasing_id())
-        .join(ga.where(F.col("_ga") > 1), "set_a")
+        .join(ga, "set_a")
         .select(*left.columns, F.pmod(F.col("_row"), F.col("_ga")).cast("int").alias("_sa"))
     )
     salted_b = (
         right.withColumn("_row", F.monotonically_increasing_id())
-        .join(gb.where(F.col("_gb") > 1), "set_b")
+        .join(gb, "set_b")
         .select(*right.columns, F.pmod(F.col("_row"), F.col("_gb")).cast("int").alias("_sb"))
     )
     # A side of one group has the single salt 0 and needs no numbering.
-    whole_a = left.join(ga.where(F.col("_ga") == 1), "set_a").drop("_ga").withColumn("_sa", F.lit(0))
-    whole_b = right.join(gb.where(F.col("_gb") == 1), "set_b").drop("_gb").withColumn("_sb", F.lit(0))
+    whole_a = left.join(ga, "set_a", "left_anti").withColumn("_sa", F.lit(0))
+    whole_b = right.join(gb, "set_b", "left_anti").withColumn("_sb", F.lit(0))
     rows_a = salted_a.unionByName(whole_a)
     rows_b = salted_b.unionByName(whole_b)
     cell_key = ["set_a", "set_b", "_sa", "_sb"]
@@ -394,14 +404,13 @@ def bucket_edges(
 
     Inputs hold ``id``, ``domains`` (the list that is hashed) and ``set``.
     Pairs in different buckets give nothing however similar they are, so the
-    result is a subset of :func:`bipartite_edges`.  The exact join finds the
-    similar pairs and the bucket test filters them, which gives the same rows
-    as scoring every pair inside each bucket without the quadratic work.
+    result is a subset of :func:`bipartite_edges`.  The bucket becomes part of
+    every token, so rows of different buckets share none and never meet.
     """
-    links = link_sets(sources, targets, threshold=threshold)
-    src = links.left.select(F.col("id").alias("source"), F.col("key").alias("set_a"),
-                            domain_bucket(F.col("domains"), buckets).alias("bucket_a"))
-    dst = links.right.select(F.col("id").alias("target"), F.col("key").alias("set_b"),
-                             domain_bucket(F.col("domains"), buckets).alias("bucket_b"))
-    expanded = expand_pairs(links.pairs, src, dst)
-    return expanded.where(F.col("bucket_a") == F.col("bucket_b")).select("source", "target", "weight")
+    def inside(rows: DataFrame) -> DataFrame:
+        # Through an array of one, so the bucket is computed once a row and not once a token.
+        bucket = F.array(domain_bucket(F.col("domains"), buckets).cast("string"))
+        within = F.flatten(F.transform(bucket, lambda b: F.transform(SET, lambda token: F.concat_ws(":", b, token))))
+        return checkpointed(rows.select("id", within.alias(SET)))
+
+    return bipartite_edges(inside(sources), inside(targets), threshold=threshold)

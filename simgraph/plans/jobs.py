@@ -113,12 +113,11 @@ def cluster_analysis_job(records: DataFrame, root: str) -> DataFrame:
     """
     root = root.rstrip("/")
     vertices, links = presets.clustering_links(records)
-    edges = checkpointed(sim.pair_edges(links))
     degrees = checkpointed(set_graph.link_degrees(links))
     components = checkpointed(g.connected_components(vertices, set_graph.spanning_edges(links)))
-    ranks = g.pagerank(vertices, edges)
+    ranks = set_graph.pagerank(vertices, links)
 
-    sinks.export_result_tables(edges, degrees, components, f"{root}/tables")
+    sinks.export_result_tables(sim.pair_edges(links), degrees, components, f"{root}/tables")
     sinks.write_jsonl(set_graph.duplicate_edges(links), f"{root}/duplicate_edges", "errorifexists")
     sinks.write_jsonl(g.isolated_nodes(vertices, degrees), f"{root}/isolated_nodes", "errorifexists")
 
@@ -135,11 +134,13 @@ def graph_import_job(node_rows: DataFrame, link_rows: DataFrame, root: str) -> D
 
     Every node row becomes a ``Protein`` node; every link yields one
     ``SIMILAR`` relationship per pair of node rows matching its ends, with the
-    weight text converted to a number.  Writes the node file and the
+    weight text converted to a number; an infinite one is null.  Writes the node file and the
     relationship file, replacing both.  Returns ``source, target, weight, type``.
     """
     root = root.rstrip("/")
     links = ex.load_edges_csv(link_rows)
+    # A graph database takes no infinite weight.
+    links = links.withColumn("weight", F.when(~F.abs("weight").eqNullSafe(float("inf")), F.col("weight")))
     resolved = g.resolve_edge_endpoints(links, node_rows.select("id"))
     relationships = sinks.property_graph_relationships(resolved)
     sinks.export_property_graph(sinks.property_graph_nodes(node_rows), relationships, root)

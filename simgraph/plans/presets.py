@@ -199,7 +199,7 @@ def annotation_transfer(records: DataFrame, threshold: float = ANNOTATION_THRESH
     links = sim.link_sets(sets, sets.join(annotated, "id", "left_semi"), threshold=threshold)
     share = F.col("votes") / F.col("all_votes")
     band = sum(((share >= bound).cast("int") for bound in SHARE_BANDS), F.lit(0))
-    proposed = checkpointed(proposals(label_votes(_written(links), numbers), numbers).select(
+    proposed = checkpointed(proposals(label_votes(links, numbers), numbers).select(
         "id", "label", "votes", share.alias("vote_share"), band.alias("band")
     ))
 
@@ -244,7 +244,7 @@ def ec_votes(records: DataFrame, threshold: float = ANNOTATION_THRESHOLD) -> Dat
     unknown, known = _annotation_sides(records, False)
     complete = rec.drop_incomplete(records, rec.ANNOTATION_REQUIRED).where(rec.status() == rec.KNOWN)
     numbers = _ec_numbers(complete.select(F.col("entry").alias("id"), "ec_number")).withColumnRenamed("ec", "label")
-    votes = label_votes(_written(sim.link_sets(unknown, known, threshold=threshold)), numbers)
+    votes = label_votes(sim.link_sets(unknown, known, threshold=threshold), numbers)
     return votes.members.join(votes.tallies, "profile").select(
         F.col("id").alias("source"), F.col("label").alias("ec_number"), "votes", "best_weight"
     )
@@ -268,7 +268,7 @@ def annotation_families(records: DataFrame, threshold: float = ANNOTATION_THRESH
     ))
     vertices = rows.select("id").distinct()
     unknown, known_side = _annotation_sides(records, False)
-    links = _written(sim.link_sets(unknown, known_side, threshold=threshold))
+    links = sim.link_sets(unknown, known_side, threshold=threshold)
     components = checkpointed(g.connected_components(vertices, set_graph.spanning_edges(links)))
     known = rows.where(F.col("status") == rec.KNOWN)
     annotated = known.select("id").distinct().withColumn("_known", F.lit(1))
@@ -311,7 +311,7 @@ def curated_out_degrees(curated: DataFrame, threshold: float = CURATED_THRESHOLD
                         size_tolerance: int | None = CURATED_SIZE_TOLERANCE) -> DataFrame:
     """Edges leaving each curated record, its self-loop included, without building them: ``id, out_degree``."""
     sets = checkpointed(curated.select(F.col("entry").alias("id"), F.col("domains").alias(sim.SET)))
-    links = _written(sim.link_sets(sets, threshold=threshold, size_tolerance=size_tolerance))
+    links = sim.link_sets(sets, threshold=threshold, size_tolerance=size_tolerance)
     return sets.select("id").join(set_graph.link_degrees(links), "id", "left").select(
         "id", (F.coalesce("degree", F.lit(0)) + 1).cast("bigint").alias("out_degree")
     )
@@ -320,7 +320,7 @@ def curated_out_degrees(curated: DataFrame, threshold: float = CURATED_THRESHOLD
 def _curated_links(curated: DataFrame, threshold: float, size_tolerance: int | None, *carry: str | Column) -> sim.SetLinks:
     """Linked domain sets of curated records, whose rows are ``id`` and the carried columns."""
     table = checkpointed(curated.select(F.col("entry").alias("id"), F.col("domains").alias(sim.SET), *carry))
-    return _written(sim.link_sets(table, threshold=threshold, size_tolerance=size_tolerance))
+    return sim.link_sets(table, threshold=threshold, size_tolerance=size_tolerance)
 
 
 def protein_communities(curated: DataFrame, rounds: int = 10) -> DataFrame:
@@ -412,11 +412,6 @@ def threshold_report(curated: DataFrame, thresholds: Sequence[float] = REPORT_TH
 _LINK_COUNTS = ("links", "annotated_links", "agreeing_links")
 
 
-def _written(links: sim.SetLinks) -> sim.SetLinks:
-    """The same links with their pairs written once, for results that read them several times."""
-    return links._replace(pairs=checkpointed(links.pairs))
-
-
 # ---------------------------------------------------------------- clustering (D)
 
 def clustering_records(records: DataFrame, keep_empty: bool = False) -> DataFrame:
@@ -454,7 +449,7 @@ def clustering_links(records: DataFrame) -> tuple[DataFrame, sim.SetLinks]:
     links = sim.link_sets(
         table, threshold=CLUSTERING_THRESHOLD, inclusive=True, min_overlap=CLUSTERING_MIN_OVERLAP
     )
-    return table.select("id").distinct(), _written(links)
+    return table.select("id").distinct(), links
 
 
 def organism_links(records: DataFrame) -> DataFrame:
@@ -471,17 +466,6 @@ def organism_links(records: DataFrame) -> DataFrame:
         F.coalesce(F.col("organism"), F.lit("")).alias("organism"),
     ))
     links = sim.link_sets(table, threshold=CLUSTERING_THRESHOLD, inclusive=True, min_overlap=CLUSTERING_MIN_OVERLAP)
-    return set_graph.group_links(_written(links), "organism").withColumnsRenamed(
+    return set_graph.group_links(links, "organism").withColumnsRenamed(
         {"group_1": "organism_1", "group_2": "organism_2"}
     )
-
-
-def clustering_graph(records: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Vertices ``id`` and edges ``src, dst, weight`` of the clustering graph.
-
-    Both come from one compact record table, and both are written to the
-    shared folder, since degrees, components and ranks each read them again.
-    """
-    table = clustering_records(records)
-    vertices = checkpointed(table.select("id").distinct())
-    return vertices, checkpointed(_clustering_edges_of(table))

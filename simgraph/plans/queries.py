@@ -4,7 +4,8 @@ Each function takes a SparkSession and the folder holding the tables
 ``protein_entries``, ``tsv_lines``, ``part_lines``, ``node_rows`` and
 ``link_rows`` (one ``<name>.parquet`` each) and returns a DataFrame.  Queries
 that write files write below a fresh folder inside ``spark.checkpoint.dir``
-and return what they wrote, read back.
+and return what they wrote, read back.  Where a second table is written beside
+the result, ``out`` names its folder.
 """
 
 from __future__ import annotations
@@ -73,11 +74,11 @@ def load_edges_csv(spark: SparkSession, tables: str) -> DataFrame:
     return ex.load_edges_csv(_link_rows(spark, tables))
 
 
-def scan_json_parts(spark: SparkSession, tables: str) -> DataFrame:
+def scan_json_parts(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
     """Edge records of the JSON-line part files; malformed lines are set aside."""
     parts = jobs.part_lines_in(_part_lines(spark, tables), "edges_json")
     records, quarantine = ex.parse_json_parts(parts)
-    quarantine.write.parquet(fresh_output_dir(spark, "malformed_lines"))
+    quarantine.write.parquet(out or fresh_output_dir(spark, "malformed_lines"))
     return records
 
 
@@ -179,18 +180,18 @@ def sample_records(spark: SparkSession, tables: str) -> DataFrame:
     return rec.sample_records(_entries(spark, tables))
 
 
-def graph_tables(spark: SparkSession, tables: str) -> DataFrame:
+def graph_tables(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
     """Nodes shaped as vertices with an attribute struct; the edge table is written beside them."""
     pe = _entries(spark, tables)
     vertices, links = rec.graph_tables(rec.build_nodes(pe), presets.annotation_edges(pe))
-    links.write.parquet(fresh_output_dir(spark, "graph_edges"))
+    links.write.parquet(out or fresh_output_dir(spark, "graph_edges"))
     return vertices
 
 
-def display_labels(spark: SparkSession, tables: str) -> DataFrame:
+def display_labels(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
     """Display label and hover title of every node; the capped edges' labels are written beside them."""
     pe = _entries(spark, tables)
-    rec.edge_labels(presets.capped_annotation_edges(pe)).write.parquet(fresh_output_dir(spark, "edge_labels"))
+    rec.edge_labels(presets.capped_annotation_edges(pe)).write.parquet(out or fresh_output_dir(spark, "edge_labels"))
     return rec.display_labels(rec.build_nodes(pe))
 
 
@@ -286,10 +287,10 @@ def ec_transfer_accuracy(spark: SparkSession, tables: str) -> DataFrame:
     return presets.ec_transfer_accuracy(_entries(spark, tables))
 
 
-def annotation_transfer_report(spark: SparkSession, tables: str) -> DataFrame:
+def annotation_transfer_report(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
     """A proposed EC number with its confidence for each unannotated protein; the calibration is written beside it."""
     report, calibration = presets.annotation_transfer(_entries(spark, tables))
-    calibration.write.parquet(fresh_output_dir(spark, "transfer_calibration"))
+    calibration.write.parquet(out or fresh_output_dir(spark, "transfer_calibration"))
     return report
 
 
@@ -430,18 +431,14 @@ def isolated_nodes(spark: SparkSession, tables: str) -> DataFrame:
     return g.isolated_nodes(vertices, set_graph.link_degrees(links))
 
 
-def high_degree_subgraph(spark: SparkSession, tables: str) -> DataFrame:
+def high_degree_subgraph(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
     """Clustering edges between vertices of degree above 10, which are written with their degrees."""
     _, links = presets.clustering_links(_entries(spark, tables))
     kept = checkpointed(g.high_degree_vertices(set_graph.link_degrees(links)))
-    kept.write.parquet(fresh_output_dir(spark, "high_degree_vertices"))
+    kept.write.parquet(out or fresh_output_dir(spark, "high_degree_vertices"))
     return g.induced_subgraph(sim.pair_edges(links), kept)
 
 
-def _clustering_graph(spark: SparkSession, tables: str) -> tuple[DataFrame, DataFrame]:
-    return presets.clustering_graph(_entries(spark, tables))
-
-
 def connected_components(spark: SparkSession, tables: str) -> DataFrame:
     """Smallest connected id of every clustering vertex."""
     vertices, links = presets.clustering_links(_entries(spark, tables))
@@ -457,14 +454,12 @@ def component_sizes(spark: SparkSession, tables: str) -> DataFrame:
 
 def pagerank(spark: SparkSession, tables: str) -> DataFrame:
     """PageRank of the clustering graph after ten rounds, directed."""
-    vertices, edges = _clustering_graph(spark, tables)
-    return g.pagerank(vertices, edges)
+    return set_graph.pagerank(*presets.clustering_links(_entries(spark, tables)))
 
 
 def pagerank_undirected(spark: SparkSession, tables: str) -> DataFrame:
     """PageRank of the clustering graph with edges followed both ways."""
-    vertices, edges = _clustering_graph(spark, tables)
-    return g.pagerank(vertices, edges, undirected=True)
+    return set_graph.pagerank(*presets.clustering_links(_entries(spark, tables)), undirected=True)
 
 
 def neighbourhood(spark: SparkSession, tables: str) -> DataFrame:
@@ -474,12 +469,12 @@ def neighbourhood(spark: SparkSession, tables: str) -> DataFrame:
     return set_graph.neighbourhood(seeds, vertices, links, hops=2)
 
 
-def sampled_subgraph(spark: SparkSession, tables: str) -> DataFrame:
+def sampled_subgraph(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
     """Capped annotation edges whose two ends are in the 5% node sample, which is written with its labels."""
     pe = _entries(spark, tables)
     nodes = rec.build_nodes(pe)
     sample = rec.sample_records(nodes, "id")
-    rec.display_labels(sample).write.parquet(fresh_output_dir(spark, "sampled_nodes"))
+    rec.display_labels(sample).write.parquet(out or fresh_output_dir(spark, "sampled_nodes"))
     return g.induced_subgraph(presets.capped_annotation_edges(pe), sample, "source", "target")
 
 

@@ -119,6 +119,7 @@ def test_compact_parts_skips_bad_files(spark, out_dir):
     rows = [
         ("x/nodes_csv/part-00000", 1, 'P1,"a, b",g,o,IPR1|IPR2,Known'),
         ("x/nodes_csv/part-00000", 2, "P2,n,,o,,Unknown"),
+        ("x/nodes_csv/part-00000", 3, 'P5,"n ""q"""x,g,o,IPR1,Known'),
         ("x/nodes_csv/part-00001", 1, 'P3,"unclosed,g,o,IPR1,Known'),
         ("x/nodes_csv/part-00002", 1, "P4,n,o,IPR1,Known"),
         ("x/nodes_csv/_SUCCESS", 1, "junk"),
@@ -128,7 +129,7 @@ def test_compact_parts_skips_bad_files(spark, out_dir):
     ]
     merged, report = jobs.merge_node_parts(_lines(spark, rows), out_dir)
     got = sorted((r.id, r.name, r.gene, r.domains) for r in merged.collect())
-    assert got == [("P1", "a, b", "g", "IPR1|IPR2"), ("P2", "n", None, None)]
+    assert got == [("P1", "a, b", "g", "IPR1|IPR2"), ("P2", "n", None, None), ("P5", 'n "q"x', "g", "IPR1")]
     skipped = {r.path for r in report.where(~F.col("good")).collect()}
     assert skipped == {"x/nodes_csv/part-00001", "x/nodes_csv/part-00002"}
     records, quarantine = jobs.merge_edge_parts(_lines(spark, rows), out_dir)
@@ -138,6 +139,14 @@ def test_compact_parts_skips_bad_files(spark, out_dir):
     assert [(r.source, r.target) for r in back] == [("P1", "P2")]
 
 
+def test_imported_weights_are_finite_or_missing(spark, out_dir):
+    nodes = spark.createDataFrame([(i, "n", "g", "o", "IPR1", "Known") for i in "ab"], ", ".join(f"{c} string" for c in ex.NODE_COLUMNS))
+    texts = ["0.5", "Infinity", "-Infinity", "1e999", "NaN", "n/a", None]
+    links = spark.createDataFrame([("a", "b", t) for t in texts], "source string, target string, weight string")
+    weights = [r.weight for r in jobs.graph_import_job(nodes, links, out_dir).collect()]
+    assert sorted(map(str, weights)) == ["0.5", "None", "None", "None", "None", "None", "nan"]
+
+
 def test_json_parts_take_whole_objects_only(spark):
     lines = ['{"source": "a", "target": "b", "weight": "0.5"}', ' {"source": "a", "weight": 1} ', '{"source": "a"} x', '{"source": "a"},{"source": "b"}', "[1]", "", "null"]
     records, quarantine = ex.parse_json_parts(_lines(spark, [("p", i, line) for i, line in enumerate(lines)]))

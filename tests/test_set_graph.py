@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+import pytest
+
 from simgraph.operators import graph as g
 from simgraph.operators import set_graph
 from simgraph.operators import similarity as sim
@@ -58,3 +60,19 @@ def test_a_family_costs_its_rows_not_its_edges(spark):
     assert links.pairs.count() == 1
     assert set_graph.spanning_edges(links).count() <= 2 * 2000 + 1
     assert {r.degree for r in set_graph.link_degrees(links).collect()} == {1999}
+
+
+@pytest.mark.parametrize("undirected", [False, True])
+def test_ranks_from_sets_equal_those_over_edges(spark, monkeypatch, undirected):
+    # Stretches of seven ids cut every running sum into many parts.
+    monkeypatch.setattr(set_graph, "STRETCH_IDS", 7)
+    table = _rows(spark, _mixed_rows())
+    vertices = table.select("id").distinct()
+    links = sim.link_sets(table, threshold=0.4, inclusive=True, min_overlap=2)
+    want = dict(g.pagerank(vertices, sim.pair_edges(links), undirected=undirected).collect())
+    assert dict(set_graph.pagerank(vertices, links, undirected=undirected).collect()) == pytest.approx(want, rel=1e-12)
+
+
+def test_ranks_of_an_empty_table(spark):
+    table = _rows(spark, [])
+    assert set_graph.pagerank(table.select("id"), sim.link_sets(table, threshold=0.4)).count() == 0

@@ -9,7 +9,10 @@ from pyspark.sql import functions as F
 
 from simgraph.llm import language_model, personal_data, pieces, quality, toxicity
 from simgraph.llm.decontamination import contamination
+from simgraph.llm.filter_audit import audit_filters
+from simgraph.llm.quality_rules import apply_rules
 from simgraph.llm.repeated_lines import drop_repeated_lines
+from simgraph.llm.resampling import resample
 from simgraph.llm.simhash import near_duplicates
 from simgraph.llm.tables import remainder
 from simgraph.llm.vector_graph import linked_vectors
@@ -90,3 +93,18 @@ def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
 def embedding_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Links between near-duplicate embeddings of a label, and the one to keep of each group."""
     return linked_vectors(read_table(spark, tables_dir, "embeddings"), threshold=0.98)
+
+
+def filter_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each of five text filters removes at every step of every order, per language."""
+    return audit_filters(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"))
+
+
+def benchmark_like_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A tenth of the longer documents, drawn so that their words resemble the benchmark's."""
+    return resample(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+
+
+def rule_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Measures of every document, and whether rules with a bounded share of false rejections keep it."""
+    return apply_rules(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"))

@@ -13,6 +13,14 @@ SLICE_ROWS = 256
 
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
+#: Bytes that continue a character in UTF-8; all others start one.
+CONTINUATION = bytes(range(0x80, 0xC0))
+
+
+def occurrences(text: bytes, members: bytes) -> int:
+    """How many bytes of ``text`` are among ``members``."""
+    return len(text) - len(text.translate(None, members))
+
 
 def slices(batches: Iterator[pa.RecordBatch], rows: int = SLICE_ROWS) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of at most ``rows``."""

@@ -29,6 +29,8 @@ SPACE = b" \t\n\r\x0b\f"
 #: Largest share of the good documents of a stratum that may be rejected, and the chance that this fails anywhere.
 ALLOWED_SHARE = 0.05
 ERROR_CHANCE = 0.05
+#: Bad documents that have to go for every good one that a level rejects, or a looser level is taken.
+GOOD_DOCUMENT_WORTH = 10
 
 #: Cutoffs of each rule by level, loosest first.  A text fails a level when any measure is above the level's cutoff.
 CUTOFFS = {
@@ -118,7 +120,7 @@ def usable(rejected: int, good: int, tests: int, allowed: float = ALLOWED_SHARE,
 def choose_levels(measured: DataFrame, labels: DataFrame, allowed: float = ALLOWED_SHARE, error: float = ERROR_CHANCE) -> DataFrame:
     """The level to use in every stratum with labels: ``stratum, level``, null where none is usable.
 
-    Of the usable levels, the one that rejects most bad documents less good ones, ties by the looser.
+    Of the usable levels, the one that rejects most bad documents, less ten times the good ones; ties by the looser.
     """
     marked = labels.where("quality is not null").groupBy("doc_id").agg(F.min("quality").alias("quality"))
     judged = measured.where(~base_failed()).join(marked, "doc_id").select("stratum", failed_level().alias("level"), (F.col("quality") == 1).alias("good"))
@@ -134,7 +136,7 @@ def choose_levels(measured: DataFrame, labels: DataFrame, allowed: float = ALLOW
                 for row in found:
                     tally[row["level"]] = row["good"], row["bad"]
                 total, rejected = int(tally[:, 0].sum()), np.cumsum(tally, axis=0)
-                gain = {level: int(rejected[level, 1] - rejected[level, 0]) for level in range(1, LEVELS + 1)
+                gain = {level: int(rejected[level, 1] - GOOD_DOCUMENT_WORTH * rejected[level, 0]) for level in range(1, LEVELS + 1)
                         if usable(int(rejected[level, 0]), total, tests, allowed, error)}
                 levels.append(max(gain, key=lambda level: (gain[level], -level)) if gain else None)
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(levels, pa.int32())], ["stratum", "level"])

@@ -36,8 +36,9 @@ GOOD_DOCUMENT_WORTH = 10
 CUTOFFS = {
     "word_length": (14.0, 12.0, 11.0, 10.0, 9.0, 8.5, 8.0, 7.5),
     "symbols_per_word": (3.0, 2.0, 1.5, 1.0, 0.7, 0.5, 0.3, 0.2),
-    "repeated_lines": (0.9, 0.8, 0.7, 0.6, 0.5, 0.4, 0.3, 0.2),
-    "repeated_words": (0.5, 0.45, 0.4, 0.35, 0.3, 0.25, 0.2, 0.15),
+    # Good short texts often say one line twice, so these stay loose.
+    "repeated_lines": (0.9, 0.85, 0.8, 0.75, 0.7, 0.65, 0.6, 0.55),
+    "repeated_words": (0.5, 0.48, 0.46, 0.44, 0.42, 0.4, 0.38, 0.36),
 }
 LEVELS = len(CUTOFFS["word_length"])
 

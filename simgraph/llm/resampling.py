@@ -171,7 +171,8 @@ def resample(docs: DataFrame, target: DataFrame, percent: int = 10, min_words: i
     noise = F.floor(-1000 * F.log(-F.log((F.conv(digits, 16, 10).cast("double") + 0.5) / 4294967296.0)))
     scored = text_weights(docs, gains, shortest, longest).withColumn("score", F.col("weight") + noise)
     scored = scored.withColumn("fit", F.col("n_words") >= min_words)
-    placed = ranked(scored, F.desc("fit"), F.desc("score"), F.asc_nulls_last("doc_id"))
+    # Written first, because a range partitioning reads its input twice.
+    placed = ranked(checkpointed(scored), F.desc("fit"), F.desc("score"), F.asc_nulls_last("doc_id"))
     drawn = placed.where("fit").count() * percent // 100
     rank = F.when(F.col("fit") & (F.col("place") <= drawn), F.col("place"))
     return placed.select("doc_id", "n_features", "weight", "score", rank.alias("rank"))

@@ -87,38 +87,45 @@ def best_segmentations(vocabulary: Vocabulary, text: str, n: int) -> list[tuple[
     A character that is no piece becomes its UTF-8 bytes.  Of equal scores the
     one found first by the search comes first, which is the same on every run.
     """
-    pieces = vocabulary.pieces
-    size = len(text)
+    find, size = vocabulary.pieces.get, len(text)
     ahead = [0.0] + [-np.inf] * size
     into: list[list[tuple[float, int, tuple[int, ...]]]] = [[] for _ in range(size + 1)]
     for i in range(size):
-        here = ahead[i]
-        for j in range(i + 1, size + 1):
-            part = text[i:j]
-            if part not in pieces:
-                break
-            if found := pieces[part]:
-                into[j].append((found[0], i, found[1]))
-                if here + found[0] > ahead[j]:
-                    ahead[j] = here + found[0]
-        if not pieces.get(text[i]):
-            octets = tuple(vocabulary.bytes_first + b for b in text[i].encode())
+        here, end = ahead[i], i + 1
+        found = find(text[i], False)
+        if not found:
+            octets = tuple([vocabulary.bytes_first + b for b in text[i].encode()])
             score = vocabulary.byte_score * len(octets)
-            into[i + 1].append((score, i, octets))
-            ahead[i + 1] = max(ahead[i + 1], here + score)
+            into[end].append((score, i, octets))
+            if here + score > ahead[end]:
+                ahead[end] = here + score
+        while found is not False:  # None: only the beginning of pieces
+            if found:
+                score = found[0]
+                into[end].append((score, i, found[1]))
+                if here + score > ahead[end]:
+                    ahead[end] = here + score
+            end += 1
+            if end > size:
+                break
+            found = find(text[i:end], False)
     order, done = 0, []
     heap: list[tuple] = [(-ahead[size], 0, size, 0.0, None)]
     while heap and len(done) < n:
         cost, _, at, behind, rest = heapq.heappop(heap)
         while at:  # the best way on is followed at once, the others wait
-            ways = [(behind + score + ahead[before], score, before, own) for score, before, own in into[at]]
-            chosen = max(ways) if len(ways) > 1 else ways[0]
-            if n > 1:
-                for way in ways:
-                    if way is not chosen:
-                        order += 1
-                        heapq.heappush(heap, (-way[0], order, way[2], behind + way[1], (way[3], rest)))
-            _, score, at, own = chosen
+            ways = into[at]
+            if len(ways) == 1:
+                score, at, own = ways[0]
+            else:
+                ways = [(behind + score + ahead[before], score, before, own) for score, before, own in ways]
+                chosen = max(ways)
+                if n > 1:
+                    for way in ways:
+                        if way is not chosen:
+                            order += 1
+                            heapq.heappush(heap, (-way[0], order, way[2], behind + way[1], (way[3], rest)))
+                _, score, at, own = chosen
             behind += score
             rest = own, rest
         ids: list[int] = []
@@ -137,10 +144,12 @@ class Encoder:
         self.parts = re.compile(vocabulary.part_pattern).findall
         self.known = _KNOWN.setdefault((vocabulary.name, n), {})
 
-    def _part(self, part: str) -> tuple[bytes, float, float]:
-        """Ids as 32-bit numbers, score, and how much the second best segmentation loses."""
-        found = best_segmentations(self.vocabulary, part, min(self.n, 2))
-        entry = array("i", found[0][1]).tobytes(), found[0][0], found[0][0] - found[1][0] if len(found) > 1 else np.inf
+    def _part(self, part: str) -> tuple[bytes, float, float, bool, list[tuple[float, list[int]]]]:
+        """Ids as 32-bit numbers, score, loss of the second best segmentation, whether the ids give the part again, and the others."""
+        (score, ids), *others = best_segmentations(self.vocabulary, part, self.n)
+        exact = b"".join(map(self.vocabulary.surface.__getitem__, ids)) == part.encode()
+        losses = [(score - other, changed) for other, changed in others]
+        entry = array("i", ids).tobytes(), score, losses[0][0] if losses else np.inf, exact, losses
         if len(part) <= 40:
             if len(self.known) >= KEPT_WORDS:
                 self.known.clear()
@@ -149,27 +158,32 @@ class Encoder:
 
     def encode(self, text: str) -> tuple[np.ndarray, float, list[dict]]:
         """Ids and score of the best segmentation, and the next best ones as changes to it."""
+        return self.segment(text)[:3]
+
+    def segment(self, text: str) -> tuple[np.ndarray, float, list[dict], bool]:
+        """As :meth:`encode`, and whether decoding the ids gives the text again."""
         if not text:
-            return np.empty(0, np.int32), 0.0, []
+            return np.empty(0, np.int32), 0.0, [], True
         parts, known = self.parts(" " + text), self.known.get
         entries = [known(part) or self._part(part) for part in parts]
-        ids = np.frombuffer(b"".join([e[0] for e in entries]), np.int32)
-        score = sum([e[1] for e in entries])
-        return ids, score, self._alternatives(parts, entries, score) if self.n > 1 else []
+        octets, scores, losses, exact, _ = zip(*entries, strict=True)
+        ids, score = np.frombuffer(b"".join(octets), np.int32), sum(scores)
+        return ids, score, self._alternatives(entries, np.array(losses), score) if self.n > 1 else [], all(exact)
 
-    def _alternatives(self, parts: list[str], entries: list[tuple[bytes, float, float]], score: float) -> list[dict]:
+    def _alternatives(self, entries: list[tuple], losses: np.ndarray, score: float) -> list[dict]:
         # Only the parts that lose least can differ in the n best segmentations of the whole.
-        losses = np.array([e[2] for e in entries])
         few = np.sort(np.argsort(losses, kind="stable")[: self.n - 1]) if len(losses) < 64 else np.sort(np.argpartition(losses, self.n - 2)[: self.n - 1])
         best: list[tuple[float, list[tuple[int, list[int]]]]] = [(0.0, [])]
         for k in few[np.isfinite(losses[few])].tolist():
-            options = best_segmentations(self.vocabulary, parts[k], self.n)
-            own = [(0.0, [])] + [(options[0][0] - s, [(k, ids)]) for s, ids in options[1:]]
+            own = [(0.0, [])] + [(loss, [(k, ids)]) for loss, ids in entries[k][4]]
             best = sorted(((a + b, x + y) for a, x in best for b, y in own), key=lambda o: o[0])[: self.n]
         places = {}
         if len(best) > 1:
-            ends = np.cumsum([len(e[0]) // 4 for e in entries])
-            places = {k: (int(ends[k]) - len(entries[k][0]) // 4, len(entries[k][0]) // 4) for k in few.tolist()}
+            start, done = 0, 0
+            for k in few.tolist():
+                start += sum([len(e[0]) for e in entries[done:k]]) // 4
+                places[k] = start, len(entries[k][0]) // 4
+                done, start = k + 1, start + places[k][1]
         change = lambda k, ids: {"start": places[k][0], "length": places[k][1], "ids": ids}
         return [{"score": score - loss, "changes": [change(k, ids) for k, ids in changed]} for loss, changed in best[1:]]
 
@@ -201,11 +215,10 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, n: int = 2) -> DataFrame:
         encoder = Encoder(vocabulary, n)
         for batch in slices(batches):
             texts = [text or "" for text in batch.column(at).to_pylist()]
-            found = [encoder.encode(text) for text in texts]
+            found = [encoder.segment(text) for text in texts]
             offsets = np.concatenate([[0], np.cumsum([len(f[0]) for f in found])]).astype(np.int32)
             ids = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate([f[0] for f in found])))
-            exact = [vocabulary.decode(f[0].tolist()) == text for f, text in zip(found, texts, strict=True)]
-            new = [ids, pa.array([float(f[1]) for f in found]), pa.array([f[2] for f in found], alternative), pa.array(exact)]
+            new = [ids, pa.array([float(f[1]) for f in found]), pa.array([f[2] for f in found], alternative), pa.array([f[3] for f in found])]
             yield pa.RecordBatch.from_arrays([*batch.columns, *new], names)
 
     return docs.mapInArrow(run, schema)

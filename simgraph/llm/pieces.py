@@ -113,6 +113,7 @@ def best_segmentations(vocabulary: Vocabulary, text: str, n: int) -> list[tuple[
     heap: list[tuple] = [(-ahead[size], 0, size, 0.0, None)]
     while heap and len(done) < n:
         cost, _, at, behind, rest = heapq.heappop(heap)
+        wanted = n - len(done) - 1
         while at:  # the best way on is followed at once, the others wait
             ways = into[at]
             if len(ways) == 1:
@@ -120,9 +121,10 @@ def best_segmentations(vocabulary: Vocabulary, text: str, n: int) -> list[tuple[
             else:
                 ways = [(behind + score + ahead[before], score, before, own) for score, before, own in ways]
                 chosen = max(ways)
-                if n > 1:
+                if wanted:
                     for way in ways:
-                        if way is not chosen:
+                        # For one more segmentation only the best of all waiting ways counts.
+                        if way is not chosen and (wanted > 1 or not heap or -way[0] < heap[0][0]):
                             order += 1
                             heapq.heappush(heap, (-way[0], order, way[2], behind + way[1], (way[3], rest)))
                 _, score, at, own = chosen
@@ -144,11 +146,12 @@ class Encoder:
         self.parts = re.compile(vocabulary.part_pattern).findall
         self.known = _KNOWN.setdefault((vocabulary.name, n), {})
 
-    def _part(self, part: str) -> tuple[bytes, float, float, bool, list[tuple[float, list[int]]]]:
+    def _part(self, part: str) -> tuple[bytes, float, float, bool, tuple[tuple[float, bytes], ...]]:
         """Ids as 32-bit numbers, score, loss of the second best segmentation, whether the ids give the part again, and the others."""
         (score, ids), *others = best_segmentations(self.vocabulary, part, self.n)
         exact = b"".join(map(self.vocabulary.surface.__getitem__, ids)) == part.encode()
-        losses = [(score - other, changed) for other, changed in others]
+        # Numbers as bytes, because the garbage collector would look through lists again and again.
+        losses = tuple([(score - other, array("i", changed).tobytes()) for other, changed in others])
         entry = array("i", ids).tobytes(), score, losses[0][0] if losses else np.inf, exact, losses
         if len(part) <= 40:
             if len(self.known) >= KEPT_WORDS:
@@ -175,7 +178,7 @@ class Encoder:
         few = np.sort(np.argsort(losses, kind="stable")[: self.n - 1]) if len(losses) < 64 else np.sort(np.argpartition(losses, self.n - 2)[: self.n - 1])
         best: list[tuple[float, list[tuple[int, list[int]]]]] = [(0.0, [])]
         for k in few[np.isfinite(losses[few])].tolist():
-            own = [(0.0, [])] + [(loss, [(k, ids)]) for loss, ids in entries[k][4]]
+            own = [(0.0, [])] + [(loss, [(k, array("i", ids).tolist())]) for loss, ids in entries[k][4]]
             best = sorted(((a + b, x + y) for a, x in best for b, y in own), key=lambda o: o[0])[: self.n]
         places = {}
         if len(best) > 1:

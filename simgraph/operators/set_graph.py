@@ -208,6 +208,39 @@ def _both_ways(pairs: DataFrame) -> DataFrame:
         apart.select(F.col("set_b").alias("key"), F.col("set_a").alias("other"), "weight"))
 
 
+def core_numbers(vertices: DataFrame, links: SetLinks) -> DataFrame:
+    """How deep each id sits in its family: ``id, core``, for a table linked with itself.
+
+    The core number is the largest ``k`` for which the id belongs to a group whose
+    members each have ``k`` neighbours inside it.  Every id starts with its number
+    of neighbours and then, round by round, takes the largest ``k`` for which ``k``
+    of them have at least ``k``, until nothing changes (Lü et al., 2016).  Ids with
+    the same sets have the same neighbours and one number, so rounds run over
+    such profiles; a family of equal sets is one of them.
+    """
+    held = links.left.groupBy("id").agg(F.array_sort(F.collect_set("key")).alias("sets"))
+    profiles = checkpointed(held.groupBy("sets").agg(F.count(F.lit(1)).alias("n")).withColumn("profile", F.monotonically_increasing_id()))
+    keys = profiles.select("profile", "n", F.explode("sets").alias("key"))
+    selves = links.pairs.where("set_a = set_b").select(F.col("set_a").alias("key"), F.col("set_b").alias("other"))
+    ways = _both_ways(links.pairs).select("key", "other").unionByName(selves)
+    near = keys.select("profile", "key").join(ways, "key").select("profile", "other").distinct()
+    near = near.join(keys.select(F.col("profile").alias("neighbour"), "n", F.col("key").alias("other")), "other")
+    # An id is no neighbour of its own.
+    others = F.col("n") - (F.col("profile") == F.col("neighbour")).cast("int")
+    near = checkpointed(near.select("profile", "neighbour", others.alias("n")).distinct().where("n > 0"))
+
+    cores = checkpointed(near.groupBy("profile").agg(F.sum("n").alias("core")))
+    total, last = cores.agg(F.sum("core")).first()[0], None
+    downwards = Window.partitionBy("profile").orderBy(F.desc("core"))
+    while total != last:
+        heard = near.join(cores.withColumnRenamed("profile", "neighbour"), "neighbour").groupBy("profile", "core").agg(F.sum("n").alias("n"))
+        reached = heard.select("profile", F.least("core", F.sum("n").over(downwards)).alias("core"))
+        cores = checkpointed(reached.groupBy("profile").agg(F.max("core").alias("core")))
+        total, last = cores.agg(F.sum("core")).first()[0], total
+    members = held.join(profiles.join(cores, "profile").select("sets", "core"), "sets").select("id", "core")
+    return vertices.join(members, "id", "left").select("id", F.coalesce("core", F.lit(0)).cast("bigint").alias("core"))
+
+
 def communities(links: SetLinks, rounds: int = 10) -> DataFrame:
     """Label propagation over a table of unique ids linked with itself: ``id, community, size``.
 

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from simgraph.functions import domain_set, is_present, split_domains
 from simgraph.operators import enzyme_class
 from simgraph.operators import graph as g
 from simgraph.operators import records as rec
@@ -148,6 +149,36 @@ def graph_import_job(node_rows: DataFrame, link_rows: DataFrame, root: str) -> D
     return written.select("source", "target", "weight", "type")
 
 
+def export_repair_job(node_rows: DataFrame, link_rows: DataFrame, root: str) -> DataFrame:
+    """Turn node and edge exports that several runs appended to each other into one clean graph.
+
+    Every id keeps one node, the smallest of its rows, and every pair of two
+    different nodes one link, whose weight is computed anew from their domains.
+    Writes ``nodes`` and ``links``, and sets aside what cannot be imported:
+    ``unusable_nodes`` without an id, and ``unusable_links`` with the reason.  A
+    rerun replaces all four.  Returns the links ``source, target, weight``.
+    """
+    spark, root = node_rows.sparkSession, root.rstrip("/")
+    rest = [c for c in ex.NODE_COLUMNS if c != "id"]
+    named = is_present("id")
+    nodes = node_rows.where(named).groupBy("id").agg(F.min(F.struct(*rest)).alias("node")).select("id", "node.*")
+    nodes.write.mode("overwrite").parquet(f"{root}/nodes")
+    node_rows.where(~named).select(*ex.NODE_COLUMNS).write.mode("overwrite").parquet(f"{root}/unusable_nodes")
+
+    tokens = domain_set(split_domains("domains", separator=ex.NODE_DOMAIN_SEPARATOR))
+    sets = spark.read.parquet(f"{root}/nodes").select("id", tokens.alias("set"))
+    links = link_rows.select("source", "target").distinct()
+    for end in ("source", "target"):
+        links = links.join(sets.select(F.col("id").alias(end), F.col("set").alias(f"{end}_set")), end, "left")
+    dangling = F.col("source_set").isNull() | F.col("target_set").isNull()
+    reason = F.when(dangling, "dangling").when(F.col("source") == F.col("target"), "self-link")
+    scored = sim.jaccard_scores(links, "source_set", "target_set")
+    checked = stored(scored.select("source", "target", F.col("jaccard").alias("weight"), reason.alias("reason")), "checked_links")
+    checked.where("reason is null").drop("reason").write.mode("overwrite").parquet(f"{root}/links")
+    checked.where("reason is not null").drop("weight").write.mode("overwrite").parquet(f"{root}/unusable_links")
+    return spark.read.parquet(f"{root}/links")
+
+
 def graph_update_job(records: DataFrame, tsv_lines: DataFrame, root: str) -> DataFrame:
     """Apply a newer TSV export to protein records and bring the annotation graph up to date.
 

@@ -21,6 +21,7 @@ from simgraph.operators import set_graph
 from simgraph.operators import similarity as sim
 from simgraph.operators import sinks
 from simgraph.operators import stats
+from simgraph.operators.names import name_variants
 from simgraph.plans import jobs, presets
 from simgraph.session import checkpointed, fresh_output_dir, read_table
 from simgraph.sources import exports as ex
@@ -362,6 +363,12 @@ def top_organisms(spark: SparkSession, tables: str) -> DataFrame:
     return stats.top_organisms(stats.organism_counts(rec.build_nodes(_entries(spark, tables))))
 
 
+def organism_name_variants(spark: SparkSession, tables: str) -> DataFrame:
+    """Organism names that differ from a more common one by a typing error and so split its counts."""
+    named = _entries(spark, tables).where(fn.is_present("organism"))
+    return name_variants(named.groupBy(F.col("organism").alias("name")).agg(F.count(F.lit(1)).alias("rows")))
+
+
 def sequence_length_stats(spark: SparkSession, tables: str) -> DataFrame:
     """Count, mean, population deviation, max and min of curated sequence lengths."""
     return stats.sequence_length_stats(rec.curate_records(_entries(spark, tables)))
@@ -452,6 +459,11 @@ def component_sizes(spark: SparkSession, tables: str) -> DataFrame:
     return g.component_sizes(components, set_graph.link_degrees(links))
 
 
+def core_numbers(spark: SparkSession, tables: str) -> DataFrame:
+    """How deep each clustering vertex sits in its family."""
+    return set_graph.core_numbers(*presets.clustering_links(_entries(spark, tables)))
+
+
 def pagerank(spark: SparkSession, tables: str) -> DataFrame:
     """PageRank of the clustering graph after ten rounds, directed."""
     return set_graph.pagerank(*presets.clustering_links(_entries(spark, tables)))
@@ -597,6 +609,11 @@ def graph_import_job(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+def export_repair_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Links of one clean graph made from node and edge exports that were appended to each other."""
+    return jobs.export_repair_job(_node_rows(spark, tables), _link_rows(spark, tables), fresh_output_dir(spark, "repaired"))
+
+
 def part_merge_job(spark: SparkSession, tables: str) -> DataFrame:
     """Node CSV parts and edge JSON parts merged per folder."""
     return jobs.part_merge_job(_part_lines(spark, tables), fresh_output_dir(spark, "part_merge"))

@@ -8,6 +8,8 @@ so such a family costs ``m`` rows here.
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -208,16 +210,20 @@ def _both_ways(pairs: DataFrame) -> DataFrame:
         apart.select(F.col("set_b").alias("key"), F.col("set_a").alias("other"), "weight"))
 
 
-def core_numbers(vertices: DataFrame, links: SetLinks) -> DataFrame:
-    """How deep each id sits in its family: ``id, core``, for a table linked with itself.
+class Profiles(NamedTuple):
+    """The graph of a table linked with itself, with ids of the same sets drawn together.
 
-    The core number is the largest ``k`` for which the id belongs to a group whose
-    members each have ``k`` neighbours inside it.  Every id starts with its number
-    of neighbours and then, round by round, takes the largest ``k`` for which ``k``
-    of them have at least ``k``, until nothing changes (Lü et al., 2016).  Ids with
-    the same sets have the same neighbours and one number, so rounds run over
-    such profiles; a family of equal sets is one of them.
+    Such ids have the same neighbours.  ``members``: ``id, profile``.  ``near``:
+    ``profile, neighbour, n``, the ``n`` ids of one profile that are neighbours of
+    each id of the other; ids of one profile that are neighbours are listed too.
     """
+
+    members: DataFrame
+    near: DataFrame
+
+
+def linked_profiles(links: SetLinks) -> Profiles:
+    """The :class:`Profiles` of linked sets, written once."""
     held = links.left.groupBy("id").agg(F.array_sort(F.collect_set("key")).alias("sets"))
     profiles = checkpointed(held.groupBy("sets").agg(F.count(F.lit(1)).alias("n")).withColumn("profile", F.monotonically_increasing_id()))
     keys = profiles.select("profile", "n", F.explode("sets").alias("key"))
@@ -228,7 +234,19 @@ def core_numbers(vertices: DataFrame, links: SetLinks) -> DataFrame:
     # An id is no neighbour of its own.
     others = F.col("n") - (F.col("profile") == F.col("neighbour")).cast("int")
     near = checkpointed(near.select("profile", "neighbour", others.alias("n")).distinct().where("n > 0"))
+    return Profiles(held.join(profiles.select("sets", "profile"), "sets").select("id", "profile"), near)
+
+
+def core_numbers(vertices: DataFrame, links: SetLinks) -> DataFrame:
+    """How deep each id sits in its family: ``id, core``, for a table linked with itself.
 
+    The core number is the largest ``k`` for which the id belongs to a group whose
+    members each have ``k`` neighbours inside it.  Every id starts with its number
+    of neighbours and then, round by round, takes the largest ``k`` for which ``k``
+    of them have at least ``k``, until nothing changes (Lü et al., 2016).  Rounds
+    run over :class:`Profiles`, so a family of equal sets is one row.
+    """
+    members, near = linked_profiles(links)
     cores = checkpointed(near.groupBy("profile").agg(F.sum("n").alias("core")))
     total, last = cores.agg(F.sum("core")).first()[0], None
     downwards = Window.partitionBy("profile").orderBy(F.desc("core"))
@@ -237,8 +255,47 @@ def core_numbers(vertices: DataFrame, links: SetLinks) -> DataFrame:
         reached = heard.select("profile", F.least("core", F.sum("n").over(downwards)).alias("core"))
         cores = checkpointed(reached.groupBy("profile").agg(F.max("core").alias("core")))
         total, last = cores.agg(F.sum("core")).first()[0], total
-    members = held.join(profiles.join(cores, "profile").select("sets", "core"), "sets").select("id", "core")
-    return vertices.join(members, "id", "left").select("id", F.coalesce("core", F.lit(0)).cast("bigint").alias("core"))
+    return vertices.join(members.join(cores, "profile"), "id", "left").select("id", F.coalesce("core", F.lit(0)).cast("bigint").alias("core"))
+
+
+def clustering_coefficients(vertices: DataFrame, links: SetLinks) -> DataFrame:
+    """How closely each id's neighbours are linked: ``id, neighbours, triangles, coefficient``.
+
+    For a table linked with itself.  ``triangles`` counts the pairs of neighbours
+    that are neighbours of each other, and ``coefficient`` is their share of all
+    pairs, null with fewer than two neighbours.  Triangles of three
+    :class:`Profiles` are found once each, from the corner with the fewest
+    neighbouring profiles, so a hub never pairs all of its neighbours; those
+    with two or three corners in one profile follow from its size.
+    """
+    members, near = linked_profiles(links)
+    inside = near.where("profile = neighbour").select("profile", F.col("n").alias("own"))
+    apart = near.where("profile != neighbour")
+    # Neighbours in both profiles of an edge: two in the other one, or one in each.
+    edges = apart.join(inside, "profile", "left").join(inside.select(F.col("profile").alias("neighbour"), F.lit(1).alias("linked")), "neighbour", "left")
+    pairs_there = F.when(F.col("linked").isNotNull(), F.col("n") * (F.col("n") - 1) / 2).otherwise(0)
+    counts = edges.select("profile", (pairs_there + F.coalesce(F.col("own") * F.col("n"), F.lit(0))).cast("bigint").alias("t"))
+    counts = counts.unionByName(inside.select("profile", (F.col("own") * (F.col("own") - 1) / 2).cast("bigint").alias("t")))
+
+    place = apart.groupBy("profile").agg(F.count(F.lit(1)).alias("_d")).select("profile", F.struct("_d", "profile").alias("place"))
+    placed = apart.join(place, "profile").join(place.select(F.col("profile").alias("neighbour"), F.col("place").alias("then")), "neighbour")
+    # The size of each end comes from the row that leads to it.
+    sizes = apart.select(F.col("neighbour").alias("profile"), "n").distinct()
+    up = checkpointed(placed.where("place < then").join(sizes.withColumnRenamed("n", "m"), "profile").select("profile", "neighbour", "m", "n", "then"))
+    b = up.select("profile", F.col("neighbour").alias("b"), "m", F.col("n").alias("n_b"), F.col("then").alias("then_b"))
+    c = up.select("profile", F.col("neighbour").alias("c"), F.col("n").alias("n_c"), F.col("then").alias("then_c"))
+    closing = up.select(F.col("profile").alias("b"), F.col("neighbour").alias("c"))
+    found = b.join(c, "profile").where("then_b < then_c").join(closing, ["b", "c"])
+    corners = F.array(
+        F.struct("profile", (F.col("n_b") * F.col("n_c")).alias("t")),
+        F.struct(F.col("b").alias("profile"), (F.col("m") * F.col("n_c")).alias("t")),
+        F.struct(F.col("c").alias("profile"), (F.col("m") * F.col("n_b")).alias("t")),
+    )
+    triangles = counts.unionByName(found.select(F.explode(corners).alias("x")).select("x.*")).groupBy("profile").agg(F.sum("t").alias("triangles"))
+    known = near.groupBy("profile").agg(F.sum("n").alias("neighbours")).join(triangles, "profile")
+    rows = vertices.join(members.join(known, "profile"), "id", "left").fillna(0, ["neighbours", "triangles"])
+    all_pairs = F.col("neighbours") * (F.col("neighbours") - 1) / 2
+    return rows.select("id", "neighbours", "triangles", F.try_divide(F.col("triangles").cast("double"), all_pairs).alias("coefficient"))
 
 
 def communities(links: SetLinks, rounds: int = 10) -> DataFrame:

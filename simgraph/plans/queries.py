@@ -459,6 +459,11 @@ def component_sizes(spark: SparkSession, tables: str) -> DataFrame:
     return g.component_sizes(components, set_graph.link_degrees(links))
 
 
+def clustering_coefficients(spark: SparkSession, tables: str) -> DataFrame:
+    """How closely the neighbours of each clustering vertex are linked; bridges between families have low values."""
+    return set_graph.clustering_coefficients(*presets.clustering_links(_entries(spark, tables)))
+
+
 def core_numbers(spark: SparkSession, tables: str) -> DataFrame:
     """How deep each clustering vertex sits in its family."""
     return set_graph.core_numbers(*presets.clustering_links(_entries(spark, tables)))

@@ -147,6 +147,20 @@ def test_imported_weights_are_finite_or_missing(spark, out_dir):
     assert sorted(map(str, weights)) == ["0.5", "None", "None", "None", "None", "None", "nan"]
 
 
+def test_repair_sets_unusable_rows_aside(spark, out_dir):
+    rows = [("a", "n", None, "o", "IPR1|IPR2", "Known"), ("a", "m", "g", "o", "IPR1", None), ("b", "n", "g", "o", "IPR1||IPR1", "Known"), ("", "n", "g", "o", "IPR1", "Known")]
+    nodes = spark.createDataFrame(rows + rows, ", ".join(f"{c} string" for c in ex.NODE_COLUMNS))
+    pairs = [("a", "b"), ("b", "a"), ("a", "a"), ("a", "gone"), (None, "b"), ("a", "b")]
+    links = spark.createDataFrame([(s, t, "0.1") for s, t in pairs], "source string, target string, weight string")
+    for _ in range(2):  # a rerun replaces every output
+        found = jobs.export_repair_job(nodes, links, out_dir)
+    assert sorted(map(tuple, found.collect())) == [("a", "b", 1.0), ("b", "a", 1.0)]
+    read = lambda name: spark.read.parquet(f"{out_dir}/{name}").collect()
+    assert sorted((r.id, r.name) for r in read("nodes")) == [("a", "m"), ("b", "n")]
+    assert len(read("unusable_nodes")) == 2
+    assert sorted((str(r.source), r.target, r.reason) for r in read("unusable_links")) == [("None", "b", "dangling"), ("a", "a", "self-link"), ("a", "gone", "dangling")]
+
+
 def test_json_parts_take_whole_objects_only(spark):
     lines = ['{"source": "a", "target": "b", "weight": "0.5"}', ' {"source": "a", "weight": 1} ', '{"source": "a"} x', '{"source": "a"},{"source": "b"}', "[1]", "", "null"]
     records, quarantine = ex.parse_json_parts(_lines(spark, [("p", i, line) for i, line in enumerate(lines)]))

@@ -76,3 +76,32 @@ def test_ranks_from_sets_equal_those_over_edges(spark, monkeypatch, undirected):
 def test_ranks_of_an_empty_table(spark):
     table = _rows(spark, [])
     assert set_graph.pagerank(table.select("id"), sim.link_sets(table, threshold=0.4)).count() == 0
+
+
+def _neighbours(rows):
+    near = {ia: set() for ia, _ in rows}
+    for ia, a in rows:
+        for ib, b in rows:
+            if a and b and ia != ib and len(set(a) & set(b)) >= 2 and 10 * len(set(a) & set(b)) >= 4 * len(set(a) | set(b)):
+                near[ia].add(ib)
+    return near
+
+
+def test_cores_and_triangles_equal_a_plain_count(spark):
+    rows = _mixed_rows()
+    table, near = _rows(spark, rows), _neighbours(rows)
+    vertices, links = table.select("id").distinct(), sim.link_sets(table, threshold=0.4, inclusive=True, min_overlap=2)
+
+    cores, left, k = {}, set(near), 0
+    while left:
+        out = {i for i in left if len(near[i] & left) <= k}
+        cores |= dict.fromkeys(out, k)
+        left -= out
+        k += not out
+    assert dict(set_graph.core_numbers(vertices, links).collect()) == cores and max(cores.values()) > 5
+
+    for i, neighbours, triangles, coefficient in set_graph.clustering_coefficients(vertices, links).collect():
+        closed = sum(b in near[a] for a in near[i] for b in near[i] if a < b)
+        pairs = len(near[i]) * (len(near[i]) - 1) // 2
+        assert (neighbours, triangles) == (len(near[i]), closed)
+        assert coefficient == (pytest.approx(closed / pairs) if pairs else None)

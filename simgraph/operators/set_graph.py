@@ -258,6 +258,29 @@ def core_numbers(vertices: DataFrame, links: SetLinks) -> DataFrame:
     return vertices.join(members.join(cores, "profile"), "id", "left").select("id", F.coalesce("core", F.lit(0)).cast("bigint").alias("core"))
 
 
+#: Precision of the distinct-count sketches: 2^12 registers, a standard error of 1.6 %.
+SKETCH_PRECISION = 12
+
+
+def reach(vertices: DataFrame, links: SetLinks, hops: int = 2) -> DataFrame:
+    """About how many ids lie within ``hops`` edges of each id, itself included: ``id, reach``.
+
+    For a table linked with itself.  Every one of the :class:`Profiles` starts
+    with a distinct-count sketch of its ids and takes over those of its
+    neighbours in each hop, so no neighbourhood is ever listed.  Small numbers
+    are exact; the standard error of large ones is 1.6 %.
+    """
+    members, near = linked_profiles(links)
+    linked = near.select("profile").distinct()
+    known = checkpointed(members.join(linked, "profile", "left_semi").groupBy("profile").agg(F.hll_sketch_agg("id", SKETCH_PRECISION).alias("ids")))
+    ways = near.select("profile", "neighbour").unionByName(linked.withColumn("neighbour", F.col("profile"))).distinct()
+    for _ in range(hops):
+        heard = ways.join(known.withColumnRenamed("profile", "neighbour"), "neighbour")
+        known = checkpointed(heard.groupBy("profile").agg(F.hll_union_agg("ids").alias("ids")))
+    counted = members.join(known.select("profile", F.hll_sketch_estimate("ids").cast("double").alias("reach")), "profile")
+    return vertices.join(counted, "id", "left").select("id", F.coalesce("reach", F.lit(1.0)).alias("reach"))
+
+
 def clustering_coefficients(vertices: DataFrame, links: SetLinks) -> DataFrame:
     """How closely each id's neighbours are linked: ``id, neighbours, triangles, coefficient``.
 

@@ -464,6 +464,11 @@ def clustering_coefficients(spark: SparkSession, tables: str) -> DataFrame:
     return set_graph.clustering_coefficients(*presets.clustering_links(_entries(spark, tables)))
 
 
+def protein_reach(spark: SparkSession, tables: str) -> DataFrame:
+    """About how many clustering vertices lie within two links of each, to rank hubs."""
+    return set_graph.reach(*presets.clustering_links(_entries(spark, tables)))
+
+
 def core_numbers(spark: SparkSession, tables: str) -> DataFrame:
     """How deep each clustering vertex sits in its family."""
     return set_graph.core_numbers(*presets.clustering_links(_entries(spark, tables)))

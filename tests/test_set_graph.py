@@ -105,3 +105,16 @@ def test_cores_and_triangles_equal_a_plain_count(spark):
         pairs = len(near[i]) * (len(near[i]) - 1) // 2
         assert (neighbours, triangles) == (len(near[i]), closed)
         assert coefficient == (pytest.approx(closed / pairs) if pairs else None)
+
+
+def test_reach_is_close_to_the_number_of_ids_within_two_links(spark):
+    rows = _mixed_rows() + [(f"m{i:05d}", ["A", "B", "M"]) for i in range(3000)]
+    table = _rows(spark, rows)
+    vertices, links = table.select("id").distinct(), sim.link_sets(table, threshold=0.4, inclusive=True, min_overlap=2)
+    got = dict(set_graph.reach(vertices, links).collect())
+    near = _neighbours(_mixed_rows() + rows[-1:])
+    # All of the large family stand for one id here.
+    size = lambda ids: len(ids) + 2999 * (rows[-1][0] in ids)
+    for i in near:
+        assert got[i] == pytest.approx(size({i} | near[i] | {b for a in near[i] for b in near[a]}), rel=0.05)
+    assert got["e"] == got["n"] == 1

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from simgraph.llm.tables import let, lower_ascii
+from simgraph.llm.tables import by_key, let, lower_ascii, without
 from simgraph.session import checkpointed
 
 WINDOW_WORDS = 10
@@ -119,6 +119,8 @@ def contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The rows of ``docs`` in which no benchmark window occurs, with all their columns."""
-    hit = contamination(docs, benchmark).where("n_hit > 0").select("doc_id").distinct()
-    return docs.join(hit, "doc_id", "left_anti").select(*docs.columns)
+    """The rows of ``docs`` in which no benchmark window occurs, with all their columns.
+
+    Each text is judged by itself, also where rows share an id or have none.
+    """
+    return without(docs, contamination(by_key(docs), benchmark).where("n_hit > 0"))

@@ -44,6 +44,9 @@ _CANDIDATE = "|".join([
 ])
 
 _SPANS = "array<struct<start:int,end:int,text:string,before:string>>"
+#: Matches, and characters, of a very long text that are worked on at a time: arrays and texts are copied at every change.
+_MATCH_BLOCK = 256
+_TEXT_BLOCK = 4096
 
 
 def _matches(text: Column, pattern: str) -> Column:
@@ -51,7 +54,6 @@ def _matches(text: Column, pattern: str) -> Column:
 
     def placed(hits: Column) -> Column:
         gaps = F.split(text, pattern, -1)
-        begin = F.struct(F.lit(0).alias("at"), F.array().cast(_SPANS).alias("spans"))
 
         def add(seen: Column, pair: Column) -> Column:
             start = seen["at"] + F.length(pair["gap"])
@@ -59,8 +61,16 @@ def _matches(text: Column, pattern: str) -> Column:
             span = F.struct(start.alias("start"), end.alias("end"), pair["hit"].alias("text"), pair["gap"].alias("before"))
             return F.struct(end.alias("at"), F.array_append(seen["spans"], span).alias("spans"))
 
+        def add_block(seen: Column, block: Column) -> Column:
+            begin = F.struct(seen["at"].alias("at"), F.array().cast(_SPANS).alias("spans"))
+            extend = lambda done: F.struct(done["at"].alias("at"), F.array_append(seen["blocks"], done["spans"]).alias("blocks"))
+            return let(F.aggregate(block, begin, add), extend)
+
         pairs = F.zip_with(F.slice(gaps, F.lit(1), F.size(hits)), hits, lambda g, h: F.struct(g.alias("gap"), h.alias("hit")))
-        return F.when(F.size(hits) == 0, F.array().cast(_SPANS)).otherwise(F.aggregate(pairs, begin, add, lambda seen: seen["spans"]))
+        cut = lambda p: F.transform(F.sequence(F.lit(1), F.size(p), F.lit(_MATCH_BLOCK)), lambda i: F.slice(p, i, F.lit(_MATCH_BLOCK)))
+        begin = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{_SPANS}>").alias("blocks"))
+        found = F.aggregate(let(pairs, cut), begin, add_block, lambda seen: F.flatten(seen["blocks"]))
+        return F.when(F.size(hits) == 0, F.array().cast(_SPANS)).otherwise(found)
 
     return let(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), placed)
 
@@ -89,6 +99,25 @@ def _last_words(text: Column) -> Column:
     return F.nullif(F.lower(F.regexp_extract(F.substr(text, F.greatest(F.lit(1), F.length(text) - 79), F.lit(80)), r"(\S+(?:\s+\S+)?)\s*$", 1)), F.lit(""))
 
 
+def _hidden(text: Column, spans: Column) -> Column:
+    """``text`` with ``_FIRST`` at the start of every span and ``_REST`` on what else they cover."""
+
+    def cover(block: Column, i: Column) -> Column:
+        low, high = i * _TEXT_BLOCK, (i + 1) * _TEXT_BLOCK
+
+        def hide(shown: Column, s: Column) -> Column:
+            start = F.greatest(s["start"], low)
+            length = F.least(s["end"], high) - start
+            mark = F.when(s["start"] >= low, F.lit(_FIRST)).otherwise(F.lit(_REST))
+            return F.overlay(shown, F.rpad(mark, length, F.lit(_REST)), start - low + 1, length)
+
+        return F.aggregate(F.filter(spans, lambda s: (s["start"] < high) & (s["end"] > low)), block, hide)
+
+    own = F.when(text.contains(_FIRST) | text.contains(_REST), F.translate(text, _FIRST + _REST, "\ufffd\ufffd")).otherwise(text)
+    blocks = F.regexp_extract_all(own, F.lit(f"(?s).{{1,{_TEXT_BLOCK}}}"), F.lit(0))
+    return F.when(F.size(spans) == 0, own).otherwise(F.array_join(F.transform(blocks, cover), ""))
+
+
 def fixed_forms(docs: DataFrame) -> DataFrame:
     """``row, doc_id, spans, candidates``: identifiers of fixed form, and these with what could be others.
 
@@ -102,18 +131,18 @@ def fixed_forms(docs: DataFrame) -> DataFrame:
         found = F.filter(_matches(text, _PATTERNS[kind]), lambda m: _holds(kind, m["text"]))
         return F.transform(found, lambda m: F.struct(m["start"].alias("start"), F.lit(KINDS.index(kind)).alias("kind_at"), m["end"].alias("end"), m["text"].alias("text")))
 
-    def candidate(m: Column) -> Column:
-        seed = F.when(m["text"].startswith(_FIRST), F.get(F.filter("spans", lambda s: s["start"] == m["start"]), F.lit(0)))
-        written = F.lower(F.coalesce(seed["text"], m["text"]))
-        return F.struct(m["start"].alias("start"), m["end"].alias("end"), written.alias("text"), _last_words(m["before"]).alias("before"), seed["kind_at"].alias("kind_at"))
+    def candidate(m: Column, written: Column, kind_at: Column) -> Column:
+        return F.struct(m["start"].alias("start"), m["end"].alias("end"), F.lower(written).alias("text"), _last_words(m["before"]).alias("before"), kind_at.alias("kind_at"))
 
-    def hide(shown: Column, s: Column) -> Column:
-        length = s["end"] - s["start"]
-        return F.overlay(shown, F.rpad(F.lit(_FIRST), length, F.lit(_REST)), s["start"] + 1, length)
+    def with_seeds(found: Column) -> Column:
+        # Every hidden match is a seed: the first span that starts there, in the same order.
+        seeds = F.filter("spans", lambda s, i: (i == 0) | (s["start"] != F.get("spans", i - 1)["start"]))
+        hidden = F.filter(found, lambda m: m["text"].startswith(_FIRST))
+        others = F.filter(found, lambda m: ~m["text"].startswith(_FIRST))
+        known = F.zip_with(hidden, seeds, lambda m, s: candidate(m, s["text"], s["kind_at"]))
+        return F.concat(known, F.transform(others, lambda m: candidate(m, m["text"], F.lit(None).cast("int"))))
 
-    hidden = F.aggregate("spans", text, hide)
-    candidates = F.transform(let(hidden, lambda t: _matches(t, _CANDIDATE)), candidate)
-    candidates = F.filter(candidates, lambda c: ~c["text"].startswith(_FIRST))
+    candidates = let(let(_hidden(text, F.col("spans")), lambda t: _matches(t, _CANDIDATE)), with_seeds)
     found = docs.select("doc_id", "text", F.array_sort(F.concat(*map(of_kind, KINDS))).alias("spans"))
     return found.select("doc_id", "spans", candidates.alias("candidates")).withColumn("row", F.monotonically_increasing_id())
 

@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from simgraph.llm.tables import let, like_documents
 
 WINDOW_LINES = 3
+#: Parts that the occurrences of one window are spread over.
+SALTS = 32
 #: Where a piece begins: at a line break, at the space after a sentence, or right after a full-width stop.
 _CUTS = r"(?=\n)|(?<=[.!?])(?=\x20)|(?<=[。！？])(?=.)"
 
@@ -31,21 +33,33 @@ def _bare(piece: Column) -> Column:
 
 
 def line_windows(docs: DataFrame, size: int = WINDOW_LINES) -> DataFrame:
-    """``doc_id, start, h1, h2``: a 96-bit hash of every run of ``size`` pieces, or of all where there are fewer."""
+    """``doc_id, at, h1, h2``: a 96-bit hash of every run of ``size`` pieces, or of all where there are fewer.
+
+    ``at`` is the first piece, from 1, in its low 32 bits; above them stands a
+    hash of the text, which tells texts apart that share an id.
+    """
     starts = F.expr(f"sequence(1, greatest(1, size(lines) - {size - 1}))")
     hashed = lambda i: [F.get("lines", i - 1 + k) for k in range(size)]
-    windows = F.transform(starts, lambda i: F.struct(i.alias("start"), F.xxhash64(*hashed(i)).alias("h1"), F.hash(*hashed(i)).alias("h2")))
-    lines = docs.where("text != ''").select("doc_id", F.transform(_pieces(F.col("text")), _bare).alias("lines"))
-    return lines.select("doc_id", F.explode(windows).alias("w")).select("doc_id", "w.start", "w.h1", "w.h2")
+    windows = F.transform(starts, lambda i: F.struct((F.col("text_bits") + i).alias("at"), F.xxhash64(*hashed(i)).alias("h1"), F.hash(*hashed(i)).alias("h2")))
+    text_bits = F.shiftleft(F.hash("text").cast("bigint"), 32).alias("text_bits")
+    lines = docs.where("text != ''").select("doc_id", text_bits, F.transform(_pieces(F.col("text")), _bare).alias("lines"))
+    return lines.select("doc_id", F.explode(windows).alias("w")).select("doc_id", "w.at", "w.h1", "w.h2")
 
 
 def later_occurrences(docs: DataFrame, size: int = WINDOW_LINES) -> DataFrame:
-    """``doc_id, starts``: sorted first pieces (from 1) of the windows that stand earlier too."""
-    windows = line_windows(docs, size)
-    place = F.struct("doc_id", "start")
-    repeated = windows.groupBy("h1", "h2").agg(F.count(F.lit(1)).alias("times"), F.min(place).alias("first")).where("times > 1")
-    later = windows.join(repeated.select("h1", "h2", "first"), ["h1", "h2"]).where(place > F.col("first"))
-    return later.groupBy("doc_id").agg(F.sort_array(F.collect_set("start")).alias("starts"))
+    """``doc_id, text_hash, starts``: sorted first pieces (from 1) of the windows that stand earlier too.
+
+    The occurrences of a window are spread over ``SALTS`` keys, and
+    its first place is copied to those keys that hold any.
+    """
+    windows = line_windows(docs, size).withColumn("salt", F.pmod(F.hash("doc_id", "at"), F.lit(SALTS)))
+    place = F.struct("doc_id", "at")
+    salts = F.bit_or(F.expr("shiftleft(1L, salt)")).alias("salts")
+    repeated = windows.groupBy("h1", "h2").agg(F.count(F.lit(1)).alias("times"), F.min(place).alias("first"), salts).where("times > 1")
+    used = F.filter(F.sequence(F.lit(0), F.lit(SALTS - 1)), lambda i: F.getbit("salts", i) == 1)
+    later = windows.join(repeated.select("h1", "h2", F.explode(used).alias("salt"), "first"), ["h1", "h2", "salt"]).where(place > F.col("first"))
+    start = F.col("at").bitwiseAND(F.lit(2**32 - 1)).cast("int")
+    return later.groupBy("doc_id", F.shiftright("at", 32).cast("int").alias("text_hash")).agg(F.sort_array(F.collect_set(start)).alias("starts"))
 
 
 def drop_repeated_lines(docs: DataFrame, size: int = WINDOW_LINES) -> DataFrame:
@@ -53,12 +67,12 @@ def drop_repeated_lines(docs: DataFrame, size: int = WINDOW_LINES) -> DataFrame:
 
     ``n_chars``, where present, is the new length; a sentence counts as a line
     of its own in ``removed_lines``.  A null text stays.  A document cut whole
-    keeps its row with an empty text.  Rows that repeat an id count as one
-    occurrence and are cut alike; a row without an id counts as earliest and is
-    never cut.
+    keeps its row with an empty text.  Rows that repeat both id and text count as
+    one occurrence and are cut alike; a row without an id counts as earliest and
+    is never cut.
     """
-    found = later_occurrences(docs, size).select(F.col("doc_id").alias("_cut_id"), F.col("starts").alias("_starts"))
-    joined = docs.join(found, docs["doc_id"] == found["_cut_id"], "left")
+    found = later_occurrences(docs, size).select(F.col("doc_id").alias("_cut_id"), F.col("text_hash").alias("_cut_hash"), F.col("starts").alias("_starts"))
+    joined = docs.join(found, (docs["doc_id"] == found["_cut_id"]) & (F.hash(docs["text"]) == found["_cut_hash"]), "left")
 
     def kept(lines: Column) -> Column:
         # Between one window's start and the next, what lies beyond the first window's lines stays.

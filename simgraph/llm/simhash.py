@@ -4,7 +4,7 @@ The fingerprint of a text has a bit set where more than half of its shingle
 hashes have it set.  Two documents link when their fingerprints differ in at
 most ``max_bits`` bits.  Equal fingerprints form one class, so copies are never
 paired with each other.  Candidate classes come from an equi-join: cut into
-``max_bits + 2`` blocks, two linked fingerprints agree in at least two blocks.
+``max_bits + 3`` blocks, two linked fingerprints agree in at least three blocks.
 Every class carries a table of its Hamming distances to reference fingerprints
 (pivots).  By the triangle inequality two linked fingerprints lie at distances
 to each pivot that differ by at most ``max_bits``, so a pair with a larger
@@ -23,7 +23,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from simgraph.llm.tables import slices, utf8
+from simgraph.llm.tables import by_key, slices, utf8, without
 from simgraph.operators.graph import connected_components
 from simgraph.session import checkpointed
 
@@ -70,11 +70,11 @@ def fingerprints(docs: DataFrame, shingle: int = 3) -> DataFrame:
 
 
 def _block_masks(blocks: int) -> list[int]:
-    """The 64 bits cut into runs of almost equal length, as signed masks of each two runs together."""
+    """The 64 bits cut into runs of almost equal length, as signed masks of each three runs together."""
     cuts = [64 * i // blocks for i in range(blocks + 1)]
     runs = [(1 << high) - (1 << low) for low, high in zip(cuts, cuts[1:], strict=False)]
-    both = [a | b for a, b in combinations(runs, 2)]
-    return [mask - (1 << 64) if mask >> 63 else mask for mask in both]
+    joined = [a | b | c for a, b, c in combinations(runs, 3)]
+    return [mask - (1 << 64) if mask >> 63 else mask for mask in joined]
 
 
 def _distance_table(fingerprint: Column) -> Column:
@@ -91,7 +91,7 @@ def _within_reach(a: Column, b: Column, max_bits: int) -> Column:
 
 def linked_fingerprints(classes: DataFrame, max_bits: int = 3) -> DataFrame:
     """Pairs ``src, dst`` of different fingerprints in ``classes`` that differ in at most ``max_bits`` bits."""
-    masks = _block_masks(max_bits + 2)
+    masks = _block_masks(max_bits + 3)
     keys = F.array(*[F.struct(F.lit(i).alias("blocks"), F.col("fingerprint").bitwiseAND(F.lit(mask)).alias("bits")) for i, mask in enumerate(masks)])
     rows = classes.select("fingerprint", _distance_table(F.col("fingerprint")).alias("distances"), F.explode(keys).alias("key"))
     rows = rows.select("key.blocks", "key.bits", "fingerprint", "distances")
@@ -129,11 +129,9 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 3) -> Dat
 def drop_near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 3) -> DataFrame:
     """Keep the document with the smallest id of every near-duplicate group, with all its columns.
 
-    Of rows that repeat a kept id one stays.  Rows without an id belong to no
-    group here and all stay.
+    Different texts that share an id are grouped one by one, and of rows that
+    repeat both id and text one stays.  A row without an id stays only where its
+    group has none with an id.
     """
-    groups = near_duplicates(docs, shingle, max_bits)
-    dropped = groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id").distinct()
-    unnamed = F.when(F.col("doc_id").isNull(), F.monotonically_increasing_id())
-    kept = docs.join(dropped, "doc_id", "left_anti").withColumn("_row", unnamed)
-    return kept.dropDuplicates(["doc_id", "_row"]).select(*docs.columns)
+    groups = near_duplicates(by_key(docs), shingle, max_bits)
+    return without(docs, groups.where(F.col("doc_id") != F.col("component_id"))).dropDuplicates(["doc_id", "text"])

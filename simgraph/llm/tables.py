@@ -50,6 +50,22 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), body), F.lit(0))
 
 
+def row_key(docs: DataFrame) -> Column:
+    """Equal only where both id and text are, so it tells texts apart that share an id or have none; those without come last."""
+    return F.struct(docs["doc_id"].isNull().alias("unnamed"), docs["doc_id"].alias("id"), F.xxhash64(docs["text"]).alias("text_hash"))
+
+
+def by_key(docs: DataFrame) -> DataFrame:
+    """The texts of ``docs`` with their ``row_key`` as ``doc_id``."""
+    return docs.select(row_key(docs).alias("doc_id"), docs["text"])
+
+
+def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose ``row_key`` is no ``doc_id`` of ``rejected``, with all their columns."""
+    keys = rejected.select(F.col("doc_id").alias("rejected")).distinct()
+    return docs.join(keys, row_key(docs) == keys["rejected"], "left_anti")
+
+
 def like_documents(docs: DataFrame, text: Column) -> list[Column]:
     """The columns of ``docs`` in their order, with a new text and, where there is one, its length."""
     new = {"text": text, "n_chars": F.length(text).cast(dict(docs.dtypes).get("n_chars", "bigint"))}

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from simgraph.llm.tables import sampled, slices, utf8
+from simgraph.llm.tables import by_key, sampled, slices, utf8, without
 
 #: Labelled documents that the weights are fitted on, at most.
 TRAINING_DOCS = 6000
@@ -169,9 +169,8 @@ def _located(text: bytes, scores: np.ndarray) -> list[dict]:
 def drop_toxic(docs: DataFrame, labels: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """The rows of ``docs`` that score below ``threshold``, with all their columns.
 
-    The model is trained on the labelled rows among them.  A row without an id
-    can't be traced back from its score and stays.
+    The model is trained on the labelled rows among them.  Each text is judged by
+    itself, also where rows share an id or have none.
     """
-    scored = score(docs, train(docs, labels, F.lit(True)))
-    rejected = scored.where(F.col("score") >= threshold).select("doc_id").distinct()
-    return docs.join(rejected, "doc_id", "left_anti").select(*docs.columns)
+    scored = score(by_key(docs), train(docs, labels, F.lit(True)))
+    return without(docs, scored.where(F.col("score") >= threshold))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from simgraph.llm import chat, language_model, personal_data, pieces, quality, toxicity
 from simgraph.llm.decontamination import contamination, drop_contaminated
 from simgraph.llm.repeated_lines import drop_repeated_lines
-from simgraph.llm.simhash import drop_near_duplicates, near_duplicates, text_fingerprint
+from simgraph.llm.simhash import drop_near_duplicates, linked_fingerprints, near_duplicates, text_fingerprint
 from simgraph.llm.tables import sampled
 from simgraph.llm.vector_graph import linked_vectors
 
@@ -105,6 +105,40 @@ def test_contexts_reveal_numbers_written_in_groups(spark):
     assert [texts[r["doc_id"]][s["start"] : s["end"]] for r in rows for s in r["added"]] == ["(0155) 5010 77-12"]
 
 
+def plain_spans(text):
+    """The identifiers of fixed form, found by plain patterns and checks."""
+    digits = lambda m: re.sub("[^0-9]", "", m)
+    luhn = lambda d: sum(sum(divmod(int(c) * (1 + i % 2), 10)) for i, c in enumerate(reversed(d))) % 10 == 0
+    rules = {
+        "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda m: True),
+        "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda m: all(int(n) <= 255 for n in m.split("."))),
+        "card": (r"[0-9]([\x20-]?[0-9])+", lambda m: 14 <= len(digits(m)) <= 19 and luhn(digits(m))),
+        "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda m: 10 <= len(digits(m)) <= 15),
+    }
+    return sorted((m.start(), personal_data.KINDS.index(kind), m.end()) for kind, (pattern, holds) in rules.items() for m in re.finditer(pattern, text) if holds(m[0]))
+
+
+def test_base_spans_match_plain_patterns(spark):
+    draw = random.Random(7)
+    # Made-up identifiers and fragments of them, run together at random.
+    parts = ["a.b@c.de", "@", ".", "+1 (555) 010-9999", "1.2.3.4", "4111 1111 1111 1111", "4111-1111-1111-1111", "+", " ", " ", "é", "x", "\n", "-", "300", "7", "(", ")", "\ue000", "日本"]
+    texts = ["".join(draw.choices(parts, k=draw.choice([5, 20, 60]))) for _ in range(400)]
+    texts.append("".join(draw.choices(parts, k=6000)))
+    rows = {r["doc_id"]: r["base"] for r in personal_data.find_personal_data(documents(spark, texts)).collect()}
+    for i, text in enumerate(texts):
+        assert [tuple(s) for s in rows[i]] == plain_spans(text), text[:300]
+    assert personal_data.find_personal_data(documents(spark, [])).count() == 0
+
+
+def test_seeds_keep_their_contexts_in_long_texts(spark):
+    # Made-up addresses; the long text reaches over several blocks of matches and characters.
+    text = "".join(f" hôte {'x' * (i % 7)} 10.0.{i // 250}.{i % 250}" for i in range(1200))
+    row = personal_data.fixed_forms(documents(spark, [text])).first()
+    assert [(c["start"], c["text"], c["kind_at"]) for c in row["candidates"]] == [(s["start"], s["text"], s["kind_at"]) for s in row["spans"]]
+    assert len(row["spans"]) == 1200
+    assert [c["before"] for c in row["candidates"]] == [f"hôte {'x' * (i % 7)}".strip() for i in range(1200)]
+
+
 # Quality and toxicity
 
 
@@ -236,6 +270,19 @@ def test_later_passages_go_inside_lines_and_from_short_texts(spark):
     assert [r["removed_lines"] for r in rows] == [0, 3, 3, 0, 1, 0, 0, 0, 3]
 
 
+def test_texts_that_share_an_id_are_cut_one_by_one(spark):
+    texts = ["a\nb\nc", "x\ny\nz\nu", "a\nb\nc\nv", "a\nb\nc\nv"]
+    rows = drop_repeated_lines(documents(spark, texts, [1, 2, 2, 2])).collect()
+    assert sorted(r["text"] for r in rows) == ["a\nb\nc", "v", "v", "x\ny\nz\nu"]
+
+
+def test_a_very_frequent_window_keeps_its_first_place(spark):
+    docs = documents(spark, [f"own {i}\nh1\nh2\nh3" for i in range(3000)])
+    rows = {r["doc_id"]: r["text"] for r in drop_repeated_lines(docs).collect()}
+    assert rows.pop(0) == "own 0\nh1\nh2\nh3"
+    assert rows == {i: f"own {i}" for i in range(1, 3000)}
+
+
 # Benchmark passages
 
 
@@ -281,3 +328,35 @@ def test_near_duplicates_match_brute_force(spark):
     kept = drop_near_duplicates(docs.unionByName(docs))
     assert sorted(r["doc_id"] for r in kept.collect()) == sorted(set(smallest.values()))
     assert near_duplicates(docs.limit(0)).count() == 0
+
+
+def test_block_join_finds_every_close_pair(spark):
+    draw = random.Random(8)
+    base = [draw.getrandbits(64) for _ in range(60)]
+    flipped = [b ^ sum(1 << i for i in draw.sample(range(64), k)) for b in base for k in (1, 2, 3, 4)]
+    marks = [m - (1 << 64) if m >> 63 else m for m in {*base, *flipped, 0, 1, 2**64 - 1}]
+    links = linked_fingerprints(spark.createDataFrame([(m,) for m in marks], "fingerprint bigint"), 3)
+    expected = {(a, b) for a in marks for b in marks if a < b and ((a ^ b) & (2**64 - 1)).bit_count() <= 3}
+    assert {tuple(r) for r in links.collect()} == expected
+
+
+# Texts that share an id or have none
+
+
+def test_filters_judge_each_text_by_itself(spark):
+    draw = random.Random(9)
+    passage, clean = prose(draw, 40), [prose(draw, 60) for _ in range(4)]
+    benchmark = spark.createDataFrame([(1, passage)], "item_id bigint, text string")
+    docs = documents(spark, [clean[0], passage, clean[1], passage, None], [5, 5, None, None, None]).withColumn("rejected", F.lit("clash"))
+    kept = drop_contaminated(docs, benchmark)
+    assert kept.columns == docs.columns
+    assert sorted((r["text"] or "" for r in kept.collect())) == sorted([clean[0], clean[1], ""])
+
+    texts, ids = [clean[0], clean[1], clean[1], clean[2], clean[2], clean[3], clean[3]], [5, 5, 6, None, 7, None, None]
+    kept = drop_near_duplicates(documents(spark, texts, ids).withColumn("_row", F.lit(1)))
+    assert sorted((r["doc_id"] or 0, r["text"], r["_row"]) for r in kept.collect()) == sorted([(5, clean[0], 1), (5, clean[1], 1), (7, clean[2], 1), (0, clean[3], 1)])
+
+    toxic = [t + ". You vile fool! " + t if i % 4 == 0 else t for i, t in enumerate(prose(draw, 60) for _ in range(200))]
+    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(200)], "doc_id bigint, toxic int")
+    docs = documents(spark, [*toxic, clean[0], clean[1] + ". You vile fool! "], [*range(200), 0, None])
+    assert sorted(r["text"] for r in toxicity.drop_toxic(docs, labels).collect()) == sorted([*(t for i, t in enumerate(toxic) if i % 4), clean[0]])

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from collections import Counter
+from pathlib import Path
 from fractions import Fraction
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from simgraph.operators import similarity as sim
+from simgraph.session import shared_dir
 
 TOKENS = [f"IPR{i}" for i in range(8)] + ["", " IPR1"]
 SETTINGS = settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
@@ -158,3 +160,16 @@ def test_grid_expansion_equals_brute_force(spark, monkeypatch, rows, right, t):
             if _passes(i, u, t, False, 1):
                 want_b[(ia, ib, round(i / u, 12))] += 1
     assert got_b == want_b
+
+
+def test_links_of_a_frequent_token_are_not_written_on_the_way(spark):
+    # 1,200 different sets share two tokens: 719,400 edges from 1,200 rows.
+    table = _table(spark, [(f"r{i:04d}", ["H0", "H1", f"T{i}"]) for i in range(1200)]).localCheckpoint()
+
+    def written() -> int:
+        folder = Path(shared_dir(spark).removeprefix("file:"))
+        return sum(file.stat().st_size for file in folder.rglob("*") if file.is_file())
+
+    before = written()
+    assert sim.ordered_pair_edges(table, threshold=0.2, min_overlap=2).count() == 1200 * 1199 // 2
+    assert written() - before < 1_000_000

@@ -206,6 +206,13 @@ def test_language_model_scores(spark):
     assert all(rows[i]["score"] > rows[i]["base_score"] + 20 for i in range(150, 200))
 
 
+def test_language_model_learns_from_every_text(spark):
+    docs = documents(spark, ["one text among many"] * 1800 + [" ".join(["long"] * 111)] * 200)
+    ranks = language_model.Symbols.load(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
+    model, _ = language_model.train(docs, F.lit(True), ranks)
+    assert model.seen == 1800 + 200 * 2
+
+
 def test_attention_gradients():
     draw = np.random.default_rng(0)
     model = language_model.Attention.start(np.full(language_model.SYMBOLS, 1 / language_model.SYMBOLS))

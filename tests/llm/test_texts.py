@@ -213,6 +213,22 @@ def test_language_model_learns_from_every_text(spark):
     assert model.seen == 1800 + 200 * 2
 
 
+def test_words_encoded_together_keep_their_symbols():
+    ranks = language_model.Symbols.load(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
+    words = [w.encode() for w in ["the", "don't", "'s", "$$$", "12a", "\u00a0", "\u00a0b", "a\u00a0", "\u3000x", "\u6f22\u5b57", "z" * 99, "\u00e9" * 40, "end"]]
+    assert ranks.leading_subwords(words) == [ranks.leading_subwords([w])[0] for w in words]
+    assert ranks.of_text(words) == [*(ranks.of_text([w])[0] for w in words), language_model.END]
+
+
+def test_scores_of_extreme_weights_stay_finite():
+    model = language_model.Attention.start(np.full(language_model.SYMBOLS, 1 / language_model.SYMBOLS))
+    model.weights = {name: w * 40 for name, w in model.weights.items()}
+    inputs, targets = np.random.default_rng(0).integers(0, 64, (2, 3, language_model.WINDOW))
+    assert np.isfinite(model.log_probabilities(inputs, targets)).all()
+    every = np.stack([model.log_probabilities(inputs, np.full_like(inputs, s)) for s in range(language_model.SYMBOLS)])
+    assert np.exp(every).sum(0) == pytest.approx(np.ones(inputs.shape), rel=1e-3)
+
+
 def test_attention_gradients():
     draw = np.random.default_rng(0)
     model = language_model.Attention.start(np.full(language_model.SYMBOLS, 1 / language_model.SYMBOLS))

op2_personal_data: search only texts that can hold personal data

Symptom: finding personal data took over 1000 CPU seconds per GB of text, nearly all in one stage.
Evidence: the pattern for possible identifiers costs most of that stage and ran over every text, though most texts of the measured table have neither an at sign nor four digits near each other.
Fix: one cheap pattern looks for these signs first; texts without them are not searched, and texts without an at sign are not searched for e-mail addresses.
Effect: at 0.6 GB of input CPU 1366 -> 297 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 107 -> 20 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 11590 -> 1405 s, shuffle 0.19 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 261 -> 33 s, peak JVM execution memory of a task 76 -> 76 MB; with hot keys, at 0.6 GB of input CPU 460 -> 214 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 41 -> 13 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -43,6 +43,9 @@ _CANDIDATE = "|".join([
     rf"(?<![^\s{_FIRST}{_REST}])(?=[^\s@{_FIRST}]*+@|(?:[^\s0-9{_FIRST}]*+[0-9]){{4}})[^\s{_FIRST}]++",
 ])
 
+#: What a text with an identifier or a candidate has: an at sign, or four digits in one word or joined as in numbers.
+_HINT = r"@|[0-9](?:(?:[^\s0-9]*+|[\x20()./-]*+)[0-9]){3}"
+
 _SPANS = "array<struct<start:int,end:int,text:string,before:string>>"
 #: Matches, and characters, of a very long text that are worked on at a time: arrays and texts are copied at every change.
 _MATCH_BLOCK = 256
@@ -125,10 +128,13 @@ def fixed_forms(docs: DataFrame) -> DataFrame:
     ``text``; ``candidates`` also ``before``, the last words before it, and no
     ``kind_at`` where the form does not tell it.
     """
-    text = F.coalesce("text", F.lit(""))
+    text = F.col("text")
+    # Most of the work is in the patterns, so a text without a hint counts as empty, and one without an at sign has no address.
+    hinted = docs.select("doc_id", F.when(text.rlike(_HINT), text).otherwise("").alias("text"))
 
     def of_kind(kind: str) -> Column:
-        found = F.filter(_matches(text, _PATTERNS[kind]), lambda m: _holds(kind, m["text"]))
+        searched = F.when(text.contains("@"), text).otherwise("") if kind == "email" else text
+        found = F.filter(_matches(searched, _PATTERNS[kind]), lambda m: _holds(kind, m["text"]))
         return F.transform(found, lambda m: F.struct(m["start"].alias("start"), F.lit(KINDS.index(kind)).alias("kind_at"), m["end"].alias("end"), m["text"].alias("text")))
 
     def candidate(m: Column, written: Column, kind_at: Column) -> Column:
@@ -143,7 +149,7 @@ def fixed_forms(docs: DataFrame) -> DataFrame:
         return F.concat(known, F.transform(others, lambda m: candidate(m, m["text"], F.lit(None).cast("int"))))
 
     candidates = let(let(_hidden(text, F.col("spans")), lambda t: _matches(t, _CANDIDATE)), with_seeds)
-    found = docs.select("doc_id", "text", F.array_sort(F.concat(*map(of_kind, KINDS))).alias("spans"))
+    found = hinted.select("doc_id", "text", F.array_sort(F.concat(*map(of_kind, KINDS))).alias("spans"))
     return found.select("doc_id", "spans", candidates.alias("candidates")).withColumn("row", F.monotonically_increasing_id())
 
 

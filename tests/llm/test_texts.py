@@ -130,6 +130,20 @@ def test_base_spans_match_plain_patterns(spark):
     assert personal_data.find_personal_data(documents(spark, [])).count() == 0
 
 
+def test_only_texts_with_hints_are_searched(spark):
+    draw = random.Random(8)
+    # Made-up fragments of identifiers and of what only looks like one.
+    parts = ["12", "3", "4/5", "+1", "1.2", "a", "b7", "@", ".", "-", " ", " ", "(", ")", "\n", "é", "\ue000"]
+    docs = documents(spark, ["".join(draw.choices(parts, k=draw.choice([4, 8, 12]))) for _ in range(2000)])
+    found, hinted = F.col("text").rlike(personal_data._CANDIDATE.replace("\ue000", "\ue002")), F.col("text").rlike(personal_data._HINT)
+    assert docs.where(found & ~hinted).count() == 0 and docs.where(~hinted).count() > 100
+
+    odd = documents(spark, [None, "", "in 20 or 30 days", "nr. 12-34"], [1, None, 2, 2])
+    rows = personal_data.fixed_forms(odd)
+    assert "RLIKE(text" in rows._jdf.queryExecution().optimizedPlan().toString()
+    assert sorted((r["doc_id"] or 0, len(r["spans"]), [c["text"] for c in r["candidates"]]) for r in rows.collect()) == [(0, 0, []), (1, 0, []), (2, 0, []), (2, 0, ["12-34"])]
+
+
 def test_seeds_keep_their_contexts_in_long_texts(spark):
     # Made-up addresses; the long text reaches over several blocks of matches and characters.
     text = "".join(f" hôte {'x' * (i % 7)} 10.0.{i // 250}.{i % 250}" for i in range(1200))

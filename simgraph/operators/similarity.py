graph_update_job: read both inputs once and link old and new records in one join

Symptom: applying an export reduced the old records twice, parsed the export twice and ran three similarity joins, 118 stages in all.
Evidence: on ten times sf0.1 the second reduction of the old records alone shuffled 140 of 581 MB, and each of the joins ordered and keyed nearly the same domain sets again.
Fix: old and new records meet once and are stored with a mark for the graphs they belong to; one similarity join finds the edges of both graphs, and the marks of the two ends tell them apart.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1053 -> 617 s, shuffle 6.10 -> 2.97 GB, spill 0.00 -> 0.00 GB, read 3.32 -> 4.01 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 176 -> 176 MB; at 6 GB of input CPU 3531 -> 1922 s, shuffle 36.00 -> 17.51 GB, spill 0.00 -> 0.00 GB, read 19.88 -> 24.03 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 487 -> 437 MB; with hot keys, at 1 GB of input CPU 999 -> 559 s, shuffle 6.09 -> 2.96 GB, spill 0.00 -> 0.00 GB, read 3.32 -> 4.01 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 176 -> 176 MB.

@@ -345,16 +345,19 @@ def expand_pairs(pairs: DataFrame, left: DataFrame, right: DataFrame, group_rows
 
 
 def bipartite_edges(
-    sources: DataFrame, targets: DataFrame, *, threshold: float, inclusive: bool = False, min_overlap: int = 1
+    sources: DataFrame, targets: DataFrame, *, threshold: float, inclusive: bool = False, min_overlap: int = 1,
+    carry: Sequence[str] = (),
 ) -> DataFrame:
     """Edges from every ``sources`` row to every ``targets`` row whose sets pass the threshold.
 
     Both inputs hold ``id`` and ``set`` (distinct, sorted tokens).  Repeated
-    rows repeat edges.  Returns ``source, target, weight``.
+    rows repeat edges.  Returns ``source, target, weight``, plus each ``carry``
+    column of the two rows as ``source_<c>`` and ``target_<c>``.
     """
-    sources, targets = sources.select("id", SET), targets.select("id", SET)
+    sources, targets = sources.select("id", SET, *carry), targets.select("id", SET, *carry)
     pairs = similar_rows(sources, targets, threshold=threshold, inclusive=inclusive, min_overlap=min_overlap)
-    return pairs.select(F.col("a.id").alias("source"), F.col("b.id").alias("target"), "weight")
+    carried = [F.col(f"{row}.{c}").alias(f"{end}_{c}") for c in carry for row, end in (("a", "source"), ("b", "target"))]
+    return pairs.select(F.col("a.id").alias("source"), F.col("b.id").alias("target"), "weight", *carried)
 
 
 def capped_bipartite_edges(

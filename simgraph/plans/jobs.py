@@ -184,10 +184,9 @@ def graph_update_job(records: DataFrame, tsv_lines: DataFrame, root: str) -> Dat
 
     Both inputs are reduced to one complete record per entry; records without
     an entry are left out.  A new record replaces the old one of its entry.
-    Only edges at records whose domain set or status changed are linked anew;
-    all others are taken over.  Writes the updated ``records`` and ``edges``,
-    replacing both, and the changed edges, which are returned: ``source,
-    target, change, old_weight, new_weight``.
+    Records that did not change are linked once for both graphs.  Writes the
+    updated ``records`` and ``edges``, replacing both, and the changed edges,
+    which are returned: ``source, target, change, old_weight, new_weight``.
     """
     spark = records.sparkSession
     root = root.rstrip("/")
@@ -197,29 +196,30 @@ def graph_update_job(records: DataFrame, tsv_lines: DataFrame, root: str) -> Dat
         unique = rec.dedupe_entries(rec.drop_incomplete(rows.select(*columns), rec.CURATION_REQUIRED))
         return unique.where(F.col("entry") != "").select(*columns)
 
-    old = one_per_entry(records)
-    new = one_per_entry(tsv.parse_records(tsv.scan_tsv_lines(tsv_lines)))
-    new.unionByName(old.join(new, "entry", "left_anti").select(*columns)).write.mode("overwrite").parquet(f"{root}/records")
-    updated = spark.read.parquet(f"{root}/records")
-
-    before, after = checkpointed(presets.annotation_sets(old)), checkpointed(presets.annotation_sets(updated))
-    same = before.select("id", F.col("set").alias("_set"), F.col("status").alias("_status"))
-    touched = checkpointed(after.join(same, "id", "left").where(
-        ~F.col("set").eqNullSafe(F.col("_set")) | ~F.col("status").eqNullSafe(F.col("_status"))
-    ).select("id"))
-
-    old_edges = checkpointed(presets.edges_between(before, before))
-    fresh = after.join(touched, "id", "left_semi")
-    kept = after.join(touched, "id", "left_anti")
-    new_edges = checkpointed(presets.edges_between(fresh, after).unionByName(presets.edges_between(kept, fresh)))
-    untouched = old_edges
-    for end in ("source", "target"):
-        untouched = untouched.join(touched.withColumnRenamed("id", end), end, "left_anti").select(*old_edges.columns)
-    untouched = checkpointed(untouched)
-    untouched.unionByName(new_edges).write.mode("overwrite").parquet(f"{root}/edges")
+    rest = F.struct(*[c for c in columns if c != "entry"])
+    old = one_per_entry(records).select("entry", rest.alias("old"))
+    new = one_per_entry(tsv.parse_records(tsv.scan_tsv_lines(tsv_lines))).select("entry", rest.alias("new"))
+    # The record that holds now, and the one it replaces if their edges may differ; stored, so both inputs are read once.
+    replaced = F.col("old").isNotNull() & F.col("new").isNotNull() & (
+        ~F.col("old.interpro").eqNullSafe(F.col("new.interpro")) | (is_present("old.ec_number") != is_present("new.ec_number"))
+    )
+    holds = F.struct(F.coalesce("new", "old").alias("record"), (F.col("old").isNotNull() & ~replaced).alias("before"), F.lit(True).alias("after"))
+    past = F.struct(F.col("old").alias("record"), F.lit(True).alias("before"), F.lit(False).alias("after"))
+    versions = old.join(new, "entry", "full").select("entry", F.explode(F.when(replaced, F.array(holds, past)).otherwise(F.array(holds))).alias("v"))
+    versions = stored(versions.select("entry", "v.record.*", "v.before", "v.after"), "record_versions")
+    versions.where("after").select(*columns).write.mode("overwrite").parquet(f"{root}/records")
+
+    # Old and new edges come from one join: an edge belongs to a graph if both of its ends do.
+    sets = checkpointed(presets.annotation_sets(versions, "before", "after"))
+    edges = presets.edges_between(sets, sets, carry=["before", "after"]).select(
+        "source", "target", "weight", *[(F.col(f"source_{c}") & F.col(f"target_{c}")).alias(c) for c in ("before", "after")]
+    )
+    edges = checkpointed(edges.where("before or after"))
+    edges.where("after").select("source", "target", "weight").write.mode("overwrite").parquet(f"{root}/edges")
 
-    gone = old_edges.join(untouched, ["source", "target"], "left_anti").withColumnRenamed("weight", "old_weight")
-    both = gone.join(new_edges.withColumnRenamed("weight", "new_weight"), ["source", "target"], "full")
+    both = edges.where("not (before and after)").groupBy("source", "target").agg(
+        F.max(F.when(F.col("before"), F.col("weight"))).alias("old_weight"), F.max(F.when(F.col("after"), F.col("weight"))).alias("new_weight")
+    )
     change = F.when(F.col("old_weight").isNull(), "added").when(F.col("new_weight").isNull(), "removed").otherwise("changed")
     both.where(~F.col("old_weight").eqNullSafe(F.col("new_weight"))).select(
         "source", "target", change.alias("change"), "old_weight", "new_weight"

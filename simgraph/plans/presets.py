@@ -68,18 +68,18 @@ def _annotation_sides(records: DataFrame, keep_empty: bool,
     return unknown, known
 
 
-def annotation_sets(records: DataFrame) -> DataFrame:
-    """Domain set and status of complete records: ``id, set, status``."""
+def annotation_sets(records: DataFrame, *carry: str) -> DataFrame:
+    """Domain set and status of complete records: ``id, set, status`` and the carried columns."""
     complete = rec.drop_incomplete(records, rec.ANNOTATION_REQUIRED)
     return complete.select(
-        F.col("entry").alias("id"), domain_set(split_domains("interpro")).alias(sim.SET), rec.status().alias("status")
+        F.col("entry").alias("id"), domain_set(split_domains("interpro")).alias(sim.SET), rec.status().alias("status"), *carry
     )
 
 
-def edges_between(sources: DataFrame, targets: DataFrame) -> DataFrame:
+def edges_between(sources: DataFrame, targets: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """Annotation edges from the Unknown rows of one table of sets to the Known rows of another."""
     unknown, known = sources.where(F.col("status") == rec.UNKNOWN), targets.where(F.col("status") == rec.KNOWN)
-    return sim.bipartite_edges(unknown, known, threshold=ANNOTATION_THRESHOLD)
+    return sim.bipartite_edges(unknown, known, threshold=ANNOTATION_THRESHOLD, carry=carry)
 
 
 def annotation_edges(records: DataFrame, keep_empty: bool = False,

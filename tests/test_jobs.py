@@ -7,7 +7,8 @@ from pathlib import Path
 import pytest
 from hand_rows import HAND_ROWS
 
-from simgraph.plans import jobs
+from simgraph.operators.records import RECORD_COLUMNS
+from simgraph.plans import jobs, presets
 
 HEADER = "Entry\tEntry Name\tProtein names\tGene Names\tOrganism\tSequence\tEC number\tInterPro"
 
@@ -57,3 +58,33 @@ def test_cluster_job_refuses_to_overwrite(spark, hand_table, tmp_path: Path):
     assert sum(r.pagerank for r in result.values()) == pytest.approx(8.0)
     with pytest.raises(Exception):
         jobs.cluster_analysis_job(hand_table, root)
+
+
+def test_update_job_links_once_and_gives_both_graphs(spark, tmp_path: Path, monkeypatch):
+    linked = []
+    edges_between = presets.edges_between
+    monkeypatch.setattr(presets, "edges_between", lambda *a, **b: linked.append(1) or edges_between(*a, **b))
+    rows = [*HAND_ROWS, ("e11", None, "Mouse", "AC", None, "IPR1;IPR2;"), ("e12", "", "Mouse", "AC", "1.1.1.1", "IPR1;IPR2;")]
+    records = spark.createDataFrame(
+        [(entry, name, None, None, org, seq, ec, ipr) for name, entry, org, seq, ec, ipr in rows], ", ".join(f"{c} string" for c in RECORD_COLUMNS)
+    )
+    # K1 has its domains in another order, K2 loses its number, U1 and U4 other domains, U3 has no sequence, K4 is new and comes twice.
+    news = _export(spark, [
+        ("e01", "K1", "Mouse", "ACDE", "1.1.1.2", "IPR4;IPR3;IPR2;IPR1;"), ("e02", "K2", "Mouse", "ACDEF", None, "IPR1;IPR2;IPR3;"),
+        ("e03", "U1", "Mouse", "ACD", None, "IPR1;IPR2;IPR3;IPR4;IPR5;"), ("e05", "U3", "Human", None, "1.1.1.1", "IPR7;"),
+        ("e07", "U4", "Yeast", "MM", None, "IPR8;IPR9;PF1;"), ("e13", "K4", "Human", "MK", "1.1.1.1", "IPR1;IPR2;"), ("e13", "K4", "Human", "MK", "1.1.1.1", "IPR1;IPR2;"),
+    ])
+    root = str(tmp_path / "update")
+    changes = {tuple(r) for r in jobs.graph_update_job(records, news, root).collect()}
+    assert len(linked) == 1
+    assert changes == {
+        ("U1", "K1", "changed", 1.0, 0.8), ("U1", "K2", "removed", 0.75, None), ("K2", "K1", "added", None, 0.75),
+        ("U4", "K3", "added", None, 1.0), ("U2", "K4", "added", None, 1.0),
+    }
+    updated = spark.read.parquet(f"{root}/records")
+    assert updated.columns == RECORD_COLUMNS
+    assert sorted(r["entry"] for r in updated.collect()) == ["K1", "K2", "K3", "K4", "U1", "U2", "U3", "U4"]
+    written = sorted(tuple(r) for r in spark.read.parquet(f"{root}/edges").collect())
+    assert written == sorted(tuple(r) for r in presets.annotation_edges(updated).collect()) and len(written) == 4
+    # The same export changes nothing in records that it was applied to.
+    assert jobs.graph_update_job(updated, news, str(tmp_path / "again")).count() == 0

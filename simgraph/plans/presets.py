@@ -364,33 +364,36 @@ def threshold_report(curated: DataFrame, thresholds: Sequence[float] = REPORT_TH
     def side(table: DataFrame, end: str) -> DataFrame:
         return table.select([F.col(c).alias("set_" + end if c == "key" else f"{c}_{end}") for c in table.columns])
 
+    def row_pairs(a: str, b: str) -> Column:
+        # Within one set, each pair came twice and each row met itself.
+        a, b = F.col(a), F.col(b)
+        return F.when(F.col("set_a") != F.col("set_b"), a * b).otherwise(F.floor(a * (a - 1) / 2))
+
+    def counted(pairs: DataFrame, name: str, times: Column) -> DataFrame:
+        return pairs.select("weight", *[(times if c == name else F.lit(0)).cast("bigint").alias(c) for c in _LINK_COUNTS])
+
+    pairs = links.pairs.select("set_a", "set_b", "weight")
+    annotated = sets.where("annotated > 0").select("key", "annotated")
+    both = pairs.join(side(annotated, "a"), "set_a").join(side(annotated, "b"), "set_b")
     # Two rows with several EC numbers in common meet at the smallest one.
     by_number = groups.select("key", "numbers", "n", F.explode("numbers").alias("ec"))
     agreeing = (
-        links.pairs.select("set_a", "set_b").join(side(by_number, "a"), "set_a")
+        pairs.join(side(by_number, "a"), "set_a")
         .join(side(by_number, "b").withColumnRenamed("ec_b", "ec_a"), ["set_b", "ec_a"])
         .where(F.col("ec_a") == F.array_min(F.array_intersect("numbers_a", "numbers_b")))
-        .groupBy("set_a", "set_b").agg(F.sum(F.col("n_a") * F.col("n_b")).alias("agreeing"))
-    )
-    pairs = (
-        links.pairs.select("set_a", "set_b", "weight").join(side(sets, "a"), "set_a").join(side(sets, "b"), "set_b")
-        .join(agreeing, ["set_a", "set_b"], "left")
     )
+    # Of one set, groups of rows with different numbers meet twice.
+    once = F.when((F.col("set_a") == F.col("set_b")) & (F.col("numbers_a") < F.col("numbers_b")), F.col("n_a") * F.col("n_b"))
+    once = once.when((F.col("set_a") != F.col("set_b")) | (F.col("numbers_a") == F.col("numbers_b")), row_pairs("n_a", "n_b")).otherwise(0)
+    # Thresholds only need the sums per weight, of which there are few.
+    counts = counted(links.pairs, "links", row_pairs("rows_a", "rows_b")).unionByName(
+        counted(both, "annotated_links", row_pairs("annotated_a", "annotated_b"))).unionByName(counted(agreeing, "agreeing_links", once))
+    counts = checkpointed(counts.groupBy("weight").agg(*[F.sum(c).alias(c) for c in _LINK_COUNTS]))
 
-    def row_pairs(ordered: Column, selves: str) -> Column:
-        # Within one set, each pair came twice and each row met itself.
-        return F.when(F.col("set_a") != F.col("set_b"), ordered).otherwise(F.floor((ordered - F.col(selves)) / 2))
-
-    pairs = checkpointed(pairs.select(
-        "set_a", "set_b", "weight",
-        row_pairs(F.col("n_a") * F.col("n_b"), "n_a").alias("links"),
-        row_pairs(F.col("annotated_a") * F.col("annotated_b"), "annotated_a").alias("annotated_links"),
-        row_pairs(F.coalesce("agreeing", F.lit(0)), "annotated_a").alias("agreeing_links"),
-    ))
     report = None
     for threshold in thresholds:
-        linked = pairs.where(F.col("weight") > threshold)
-        edges = linked.select(F.col("set_a").alias("src"), F.col("set_b").alias("dst"))
+        linked = counts.where(F.col("weight") > threshold)
+        edges = pairs.where(F.col("weight") > threshold).select(F.col("set_a").alias("src"), F.col("set_b").alias("dst"))
         components = g.connected_components(sets.select(F.col("key").alias("id")), edges)
         sizes = components.join(sets.select(F.col("key").alias("id"), "n"), "id").groupBy("component").agg(F.sum("n").alias("n"))
         parts = sizes.select(F.lit("part").alias("kind"), "n", *[F.lit(0).alias(c) for c in _LINK_COUNTS])

@@ -100,3 +100,21 @@ def test_min_overlap_and_inclusive_threshold(spark):
                         "interpro")
     got = {(r.src, r.dst, r.weight) for r in presets.clustering_edges(full).collect()}
     assert got == {("A", "B", 0.2)}
+
+
+def test_threshold_report_sums_links_per_weight(spark, monkeypatch):
+    written = []
+    checkpointed = presets.checkpointed
+    monkeypatch.setattr(presets, "checkpointed", lambda df: written.append(checkpointed(df)) or written[-1])
+    sets, numbers = ["AB", "AB", "AB", "ABC", "ABC", "ABCD", "E", "AB", "E"], ["1;2", "2; 1", "3;1", None, "1", " ;3;", "", "1;2", None]
+    rows = [(f"P{i}", list(s), n) for i, (s, n) in enumerate(zip(sets, numbers, strict=True))]
+    report = presets.threshold_report(spark.createDataFrame(rows, "entry string, domains array<string>, ec_number string"), (0.4, 0.7))
+    found = {r["threshold"]: (r["links"], r["annotated_links"], r["agreeing_links"]) for r in report.collect()}
+
+    own = [{x.strip() for x in (n or "").split(";")} - {""} for n in numbers]
+    pairs = [(i, j) for j in range(len(rows)) for i in range(j)]
+    for threshold, counts in found.items():
+        near = [(i, j) for i, j in pairs if len({*sets[i]} & {*sets[j]}) / len({*sets[i]} | {*sets[j]}) > threshold]
+        assert counts == (len(near), sum(bool(own[i] and own[j]) for i, j in near), sum(bool(own[i] & own[j]) for i, j in near))
+    counts = [t for t in written if "agreeing_links" in t.columns]
+    assert [t.count() for t in counts] == [t.select("weight").distinct().count() for t in counts] == [4]
